@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailpulse.config import DEFAULT, MonitorConfig
@@ -217,3 +217,58 @@ def fan_out_recipients(
         html_body(F.col("body")).alias("body"),
         "sender",
     )
+
+
+def alert_transitions(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Runs whose set of fired (rule, severity) pairs differs from the previous run's.
+
+    ``history`` holds ``run_id, position, rule, severity`` rows.  Runs are
+    ordered by (as_of, run_id); the run table is bounded by the schedule, so
+    ordering it in one window is cheap.
+    """
+    per_run = history.groupBy("run_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "rule", "severity"))).alias("fired")
+    )
+    empty = F.array().cast("array<struct<position:bigint,rule:string,severity:string>>")
+    states = runs.select("run_id", "as_of").join(per_run, "run_id", "left").withColumn(
+        "fired", F.coalesce("fired", empty)
+    )
+    w = Window.orderBy("as_of", "run_id")
+    with_prev = states.withColumn("prev", F.coalesce(F.lag("fired").over(w), empty))
+    raised = F.transform(
+        F.filter("fired", lambda a: ~F.exists("prev", lambda b: (b["rule"] == a["rule"]) & (b["severity"] == a["severity"]))),
+        lambda a: a["rule"],
+    )
+    cleared = F.transform(
+        F.filter("prev", lambda b: ~F.exists("fired", lambda a: a["rule"] == b["rule"])),
+        lambda b: b["rule"],
+    )
+    return with_prev.where(F.col("fired") != F.col("prev")).select("run_id", "as_of", raised.alias("raised"), cleared.alias("cleared"))
+
+
+def subscriber_coverage(events: DataFrame, subscriptions: DataFrame, alerting_groups: DataFrame) -> DataFrame:
+    """Per known project: in the events, its recipient count, and whether it alerts."""
+    in_events = events.where(F.col("project_id").isNotNull()).select("project_id").distinct().withColumn(
+        "in_events", F.lit(True)
+    )
+    recipients = (
+        recipient_lists(subscriptions.where(F.col("project_id").isNotNull()))
+        .groupBy("project_id")
+        .agg(F.count(F.lit(1)).alias("recipients"))
+    )
+    subscribed = subscriptions.where(F.col("project_id").isNotNull()).select("project_id").distinct()
+    alerting_ids = alerting_groups.where(F.col("project_id").isNotNull()).select("project_id").withColumn(
+        "alerting", F.lit(True)
+    )
+    projects = in_events.select("project_id").unionByName(subscribed).distinct()
+    return (
+        projects.join(in_events, "project_id", "left")
+        .join(recipients, "project_id", "left")
+        .join(alerting_ids, "project_id", "left")
+        .select(
+            "project_id",
+            F.coalesce("in_events", F.lit(False)).alias("in_events"),
+            F.coalesce("recipients", F.lit(0)).cast("bigint").alias("recipients"),
+            F.coalesce("alerting", F.lit(False)).alias("alerting"),
+        )
+    )

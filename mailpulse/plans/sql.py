@@ -126,3 +126,95 @@ WHERE position <= 20
 BOUNCE_EVENT_ROWS_SQL = "SELECT * FROM mail_events WHERE name = 'email.bounce'"
 
 TRAILING_WINDOW_ROWS_SQL = f"SELECT * FROM mail_events WHERE timestamp >= {AS_OF} - INTERVAL 7 DAY"
+
+# Poll events flattened from the landed JSON bodies (object elements only).
+FLAT_POLLS_CTE = """
+arr AS (SELECT poll_id, landed_at, json_extract(body, '$.events') AS a FROM poll_files
+        WHERE json_type(json_extract(body, '$.events')) = 'ARRAY'),
+els AS (SELECT poll_id, landed_at, a, unnest(range(json_array_length(a)::BIGINT)) AS pos FROM arr),
+elem AS (SELECT poll_id, landed_at, pos, json_extract(a, '$[' || pos || ']') AS el FROM els),
+flat AS (SELECT poll_id, landed_at, pos,
+           json_extract_string(el, '$.id') AS id, json_extract_string(el, '$.name') AS name,
+           json_extract_string(el, '$.projectId') AS project_id,
+           json_extract_string(el, '$.emailId') AS email_id,
+           CAST(json_extract_string(el, '$.createdAt') AS TIMESTAMPTZ) AS timestamp
+         FROM elem WHERE json_type(el) = 'OBJECT')
+"""
+
+# The event table as every run saw it: stored rows merged with the polls landed by its as_of.
+RUN_TABLES_CTE = FLAT_POLLS_CTE + """,
+pe AS (SELECT r.run_id, r.as_of, f.* FROM monitor_runs r JOIN flat f ON f.landed_at <= r.as_of),
+ranked AS (SELECT *,
+    row_number() OVER (PARTITION BY run_id, id ORDER BY landed_at DESC, poll_id DESC, pos DESC) AS rl,
+    row_number() OVER (PARTITION BY run_id, id ORDER BY landed_at, poll_id, pos) AS rf
+  FROM pe WHERE id IS NOT NULL),
+lastv AS (SELECT run_id, id, name, email_id FROM ranked WHERE rl = 1),
+firstv AS (SELECT run_id, id, project_id, timestamp FROM ranked WHERE rf = 1),
+tbl AS (
+  SELECT r.run_id, r.as_of, s.project_id, s.timestamp,
+         CASE WHEN l.id IS NOT NULL THEN l.name ELSE s.name END AS name,
+         CASE WHEN l.id IS NOT NULL THEN l.email_id ELSE s.email_id END AS email_id
+  FROM monitor_runs r CROSS JOIN mail_events s
+  LEFT JOIN lastv l ON l.run_id = r.run_id AND l.id = s.id
+  UNION ALL
+  SELECT r.run_id, r.as_of, f.project_id, f.timestamp, l.name, l.email_id
+  FROM firstv f JOIN lastv l ON l.run_id = f.run_id AND l.id = f.id
+  JOIN monitor_runs r ON r.run_id = f.run_id
+  WHERE f.id NOT IN (SELECT id FROM mail_events WHERE id IS NOT NULL)
+  UNION ALL
+  SELECT run_id, as_of, project_id, timestamp, name, email_id FROM pe WHERE id IS NULL)
+"""
+
+_RUN_COUNTS = """
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.sent' AND timestamp >= as_of - INTERVAL 7 DAY) AS sent_7d,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce' AND timestamp >= as_of - INTERVAL 7 DAY) AS bounced_7d,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent_all,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced_all,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce' AND timestamp >= as_of - INTERVAL 16 MINUTE)
+    AS bounced_16m
+"""
+
+_RATES = """
+  sent_7d, bounced_7d, CASE WHEN sent_7d > 0 THEN bounced_7d / sent_7d ELSE 0.0 END AS rate_7d,
+  sent_all, bounced_all, CASE WHEN sent_all > 0 THEN bounced_all / sent_all ELSE 0.0 END AS rate_all,
+  bounced_16m
+"""
+
+MONITOR_RUNS_REPLAY_SQL = f"""
+WITH {RUN_TABLES_CTE},
+c AS (SELECT run_id, any_value(as_of) AS as_of, {_RUN_COUNTS} FROM tbl GROUP BY run_id),
+m AS (SELECT run_id, as_of, {_RATES} FROM c)
+SELECT *, (rate_7d > 0.05 OR rate_all > 0.04 OR bounced_16m > 0) AS alerted FROM m
+"""
+
+PROJECT_RUNS_REPLAY_SQL = f"""
+WITH {RUN_TABLES_CTE},
+c AS (SELECT run_id, project_id, {_RUN_COUNTS} FROM tbl
+      WHERE name IN ('email.sent', 'email.bounce') AND email_id IS NOT NULL GROUP BY run_id, project_id),
+m AS (SELECT run_id, project_id, {_RATES} FROM c)
+SELECT *, (rate_7d > 0.05 OR rate_all > 0.04 OR bounced_16m > 0) AS alerted FROM m
+"""
+
+
+def _alert_rows(metrics_sql: str, keys: str) -> str:
+    return f"""
+WITH m AS ({metrics_sql})
+SELECT {keys}, 1::BIGINT AS position, '7d' AS rule,
+  CASE WHEN rate_7d > 0.075 THEN 'CRITICAL' ELSE 'WARNING' END AS severity,
+  CASE WHEN rate_7d > 0.075 THEN 'CRITICAL' ELSE 'WARNING' END || ': 7-Day Bounce Rate is '
+    || printf('%.2f', rate_7d * 100) || '% (> ' || CASE WHEN rate_7d > 0.075 THEN '7.5' ELSE '5.0' END || '%)' AS message
+FROM m WHERE rate_7d > 0.05
+UNION ALL
+SELECT {keys}, 2, 'all',
+  CASE WHEN rate_all > 0.06 THEN 'CRITICAL' ELSE 'WARNING' END,
+  CASE WHEN rate_all > 0.06 THEN 'CRITICAL' ELSE 'WARNING' END || ': All-Time Bounce Rate is '
+    || printf('%.2f', rate_all * 100) || '% (> ' || CASE WHEN rate_all > 0.06 THEN '6.0' ELSE '4.0' END || '%)'
+FROM m WHERE rate_all > 0.04
+UNION ALL
+SELECT {keys}, 3, 'recent', 'INFO', 'INFO: ' || bounced_16m || ' bounce(s) detected in last 16 minutes.'
+FROM m WHERE bounced_16m > 0
+"""
+
+
+ALERT_HISTORY_SQL = _alert_rows(MONITOR_RUNS_REPLAY_SQL, "run_id")
+PROJECT_ALERT_HISTORY_SQL = _alert_rows(PROJECT_RUNS_REPLAY_SQL, "run_id, project_id")
