@@ -1,0 +1,101 @@
+"""The streamed event store: the stored base table plus a folded delta of polled events.
+
+Rewriting the whole event table per micro-batch would make every poll cost a
+full-table write.  Instead each micro-batch writes a new version of the
+*delta*: one row per polled id (plus NULL-id events) holding its first-seen
+kept columns and last-seen mutable columns, with the poll order keys that
+decided them.  Folding is order-aware, so the delta does not depend on how
+polls are grouped into micro-batches or in which order they arrive.  The
+current table is ``merge_events(base, delta)``, computed by readers (a join
+whose small side is the delta); :func:`compact` writes it out in full.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mailpulse.operators.flatten import flatten_events
+from mailpulse.operators.merge import merge_events
+from mailpulse.schema import EVENT_COLUMNS, KEPT_COLUMNS, UPDATED_COLUMNS
+from mailpulse.sources.writers import write_event_table
+
+ORDER_COLUMNS = ("landed_at", "poll_id", "position")
+
+
+def order_key():
+    """The poll order of an event: landing time, then poll id, then array position."""
+    return F.struct(*ORDER_COLUMNS)
+
+
+def delta_rows(polls: DataFrame) -> DataFrame:
+    """Flattened poll events with their order key as both first and last key."""
+    flat = flatten_events(polls, "landed_at")
+    return flat.select(*EVENT_COLUMNS, order_key().alias("first_key"), order_key().alias("last_key"))
+
+
+def fold_delta(rows: DataFrame) -> DataFrame:
+    """Fold delta rows per id: kept columns by least first key, mutable ones by greatest last key."""
+    keyed = (
+        rows.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.min_by(F.struct(*KEPT_COLUMNS), F.col("first_key")).alias("k"),
+            F.max_by(F.struct(*UPDATED_COLUMNS), F.col("last_key")).alias("u"),
+            F.min("first_key").alias("first_key"),
+            F.max("last_key").alias("last_key"),
+        )
+        .select(
+            "id",
+            *[F.col(f"k.{c}").alias(c) for c in KEPT_COLUMNS],
+            *[F.col(f"u.{c}").alias(c) for c in UPDATED_COLUMNS],
+            "first_key",
+            "last_key",
+        )
+        .select(*EVENT_COLUMNS, "first_key", "last_key")
+    )
+    loose = rows.where(F.col("id").isNull()).dropDuplicates(["first_key"])
+    return keyed.unionByName(loose)
+
+
+class EventStore:
+    """Versioned delta files under ``root``; version ``k`` is written by micro-batch ``k``."""
+
+    def __init__(self, spark: SparkSession, base: DataFrame, root: str):
+        self.spark = spark
+        self.base = base
+        self.root = root.rstrip("/")
+
+    def delta_path(self, version: int) -> str:
+        return f"{self.root}/delta/v={version:012d}"
+
+    def read_delta(self, version: int | None) -> DataFrame | None:
+        if version is None or version < 0:
+            return None
+        return self.spark.read.parquet(self.delta_path(version))
+
+    def write_delta(self, previous: DataFrame | None, polls: DataFrame, version: int) -> DataFrame:
+        """Fold ``polls`` into the previous delta and write it as ``version`` (overwrite)."""
+        rows = delta_rows(polls)
+        if previous is not None:
+            rows = previous.unionByName(rows)
+        fold_delta(rows).write.mode("overwrite").parquet(self.delta_path(version))
+        return self.read_delta(version)
+
+    def table(self, delta: DataFrame | None) -> DataFrame:
+        """The event table as of a delta version (the base alone for ``None``)."""
+        if delta is None:
+            return self.base.select(*EVENT_COLUMNS)
+        return merge_events(self.base, delta.select(*EVENT_COLUMNS))
+
+
+def compact(store: EventStore, delta: DataFrame | None, path: str, source_paths=()) -> None:
+    """Write the full current table, partitioned by event date, to a new location."""
+    write_event_table(store.table(delta), path, source_paths=tuple(source_paths))
+
+
+def latest_delta(spark: SparkSession, root: str) -> DataFrame:
+    """The newest delta version under ``root``, chosen inside the query plan."""
+    versions = spark.read.parquet(f"{root.rstrip('/')}/delta")
+    newest = versions.select(F.max("v")).scalar()
+    return versions.where(F.col("v") == newest).drop("v")
