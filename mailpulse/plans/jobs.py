@@ -437,3 +437,15 @@ def orphan_bounces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contact_engagement_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open and click sessions per contact."""
     return _eng().contact_engagement_sessions(Tables(spark, tables_dir).events)
+
+
+def incremental_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rates of the stored table, then updated for the landed polls day by day."""
+    from mailpulse.plans import daily
+
+    t = Tables(spark, tables_dir)
+    path = work_path(spark, "daily_rates")
+    daily.write_daily_rates(t.events, path)
+    batch = mg.fold_polls(flatten_events(t.polls, "landed_at"))
+    daily.update_daily_rates(t.events, batch, path)
+    return daily.read_daily_rates(spark, path)

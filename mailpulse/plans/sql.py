@@ -218,3 +218,230 @@ FROM m WHERE bounced_16m > 0
 
 ALERT_HISTORY_SQL = _alert_rows(MONITOR_RUNS_REPLAY_SQL, "run_id")
 PROJECT_ALERT_HISTORY_SQL = _alert_rows(PROJECT_RUNS_REPLAY_SQL, "run_id, project_id")
+
+DAILY_BOUNCE_RATES_SQL = """
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced,
+  CASE WHEN count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') > 0
+       THEN count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce')
+            / count(DISTINCT email_id) FILTER (WHERE name = 'email.sent')
+       ELSE 0.0 END AS rate
+FROM mail_events
+WHERE timestamp IS NOT NULL AND name IN ('email.sent', 'email.bounce') AND email_id IS NOT NULL
+GROUP BY 1
+"""
+
+# The daily table after merging every landed poll (brute force over the merged table).
+MERGED_DAILY_RATES_SQL = "WITH " + FLAT_POLLS_CTE + """,
+ranked AS (SELECT *,
+    row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, poll_id DESC, pos DESC) AS rl,
+    row_number() OVER (PARTITION BY id ORDER BY landed_at, poll_id, pos) AS rf
+  FROM flat WHERE id IS NOT NULL),
+lastv AS (SELECT id, name, email_id FROM ranked WHERE rl = 1),
+firstv AS (SELECT id, timestamp FROM ranked WHERE rf = 1),
+merged AS (
+  SELECT s.timestamp, CASE WHEN l.id IS NOT NULL THEN l.name ELSE s.name END AS name,
+         CASE WHEN l.id IS NOT NULL THEN l.email_id ELSE s.email_id END AS email_id
+  FROM mail_events s LEFT JOIN lastv l ON l.id = s.id
+  UNION ALL
+  SELECT f.timestamp, l.name, l.email_id FROM firstv f JOIN lastv l ON l.id = f.id
+  WHERE f.id NOT IN (SELECT id FROM mail_events WHERE id IS NOT NULL)
+  UNION ALL
+  SELECT timestamp, name, email_id FROM flat WHERE id IS NULL)
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced,
+  CASE WHEN count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') > 0
+       THEN count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce')
+            / count(DISTINCT email_id) FILTER (WHERE name = 'email.sent')
+       ELSE 0.0 END AS rate
+FROM merged
+WHERE timestamp IS NOT NULL AND name IN ('email.sent', 'email.bounce') AND email_id IS NOT NULL
+GROUP BY 1
+"""
+
+ENGAGEMENT_FUNNEL_SQL = """
+WITH c AS (
+  SELECT project_id,
+    count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent,
+    count(DISTINCT email_id) FILTER (WHERE name = 'email.delivery') AS delivered,
+    count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced,
+    count(DISTINCT email_id) FILTER (WHERE name = 'email.open') AS opened,
+    count(DISTINCT email_id) FILTER (WHERE name = 'email.click') AS clicked,
+    count(DISTINCT email_id) FILTER (WHERE name = 'email.complaint') AS complained
+  FROM mail_events GROUP BY project_id)
+SELECT *, CASE WHEN sent > 0 THEN delivered / sent ELSE 0.0 END AS delivery_rate,
+  CASE WHEN sent > 0 THEN opened / sent ELSE 0.0 END AS open_rate,
+  CASE WHEN sent > 0 THEN clicked / sent ELSE 0.0 END AS click_rate,
+  CASE WHEN sent > 0 THEN complained / sent ELSE 0.0 END AS complaint_rate
+FROM c WHERE sent > 0
+"""
+
+HOURLY_EVENT_COUNTS_SQL = """
+SELECT date_trunc('hour', timestamp) AS hour, name, count(*) AS rows,
+       count(DISTINCT email_id) AS emails, count(DISTINCT contact_id) AS contacts
+FROM mail_events WHERE timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+DUPLICATE_EVENT_IDS_SQL = """
+SELECT id, count(*) AS copies, count(DISTINCT (id, name, project_id, contact_id, email_id, created_at, timestamp,
+  data_from, data_subject, data_template_id, data_message_id, data_bounced_at, data_bounce_type, contact_email,
+  raw_json)) AS variants,
+  count(DISTINCT (id, name, project_id, contact_id, email_id, created_at, timestamp,
+  data_from, data_subject, data_template_id, data_message_id, data_bounced_at, data_bounce_type, contact_email,
+  raw_json)) > 1 AS conflicting
+FROM mail_events WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+ORPHAN_BOUNCES_SQL = """
+SELECT email_id, min(project_id) AS project_id, min(timestamp) AS first_bounce, count(*) AS rows
+FROM mail_events b WHERE name = 'email.bounce' AND email_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM mail_events s WHERE s.name = 'email.sent' AND s.email_id = b.email_id)
+GROUP BY email_id
+"""
+
+TEMPLATE_BOUNCE_RATES_SQL = """
+SELECT project_id, data_template_id,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced,
+  CASE WHEN count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') > 0
+       THEN count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce')
+            / count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') ELSE 0.0 END AS rate
+FROM mail_events WHERE name IN ('email.sent', 'email.bounce') AND email_id IS NOT NULL
+GROUP BY project_id, data_template_id
+"""
+
+HARD_BOUNCE_SUPPRESSIONS_SQL = r"""
+SELECT lower(regexp_replace(contact_email, '^\s+|\s+$', '', 'g')) AS email,
+  count(DISTINCT email_id) AS bounces, min(timestamp) AS first_bounce, max(timestamp) AS last_bounce,
+  count(DISTINCT project_id) AS projects
+FROM mail_events
+WHERE name = 'email.bounce' AND data_bounce_type = 'Permanent'
+  AND lower(regexp_replace(contact_email, '^\s+|\s+$', '', 'g')) <> ''
+GROUP BY 1
+"""
+
+CONTACT_ADDRESS_VARIANTS_SQL = r"""
+SELECT lower(regexp_replace(contact_email, '^\s+|\s+$', '', 'g')) AS email,
+  count(DISTINCT contact_email) AS spellings, count(DISTINCT contact_id) AS contacts, count(*) AS rows
+FROM mail_events
+WHERE contact_id IS NOT NULL AND lower(regexp_replace(contact_email, '^\s+|\s+$', '', 'g')) <> ''
+GROUP BY 1 HAVING count(DISTINCT contact_email) >= 2 OR count(DISTINCT contact_id) >= 2
+"""
+
+FUTURE_STAMPED_EVENTS_SQL = f"""
+SELECT project_id, name, count(*) AS rows, count(DISTINCT email_id) AS emails,
+  max(epoch_us(timestamp) - epoch_us({AS_OF})) / 1e6 AS max_ahead_s
+FROM mail_events WHERE timestamp > {AS_OF} GROUP BY project_id, name
+"""
+
+BOUNCE_TYPE_BREAKDOWN_SQL = """
+WITH t AS (SELECT project_id, data_bounce_type, count(DISTINCT email_id) AS messages, count(*) AS rows
+           FROM mail_events WHERE name = 'email.bounce' GROUP BY ALL),
+p AS (SELECT project_id, count(DISTINCT email_id) AS total FROM mail_events WHERE name = 'email.bounce' GROUP BY ALL)
+SELECT t.project_id, data_bounce_type, messages, rows,
+       CASE WHEN total > 0 THEN messages / total ELSE 0.0 END AS share
+FROM t JOIN p ON t.project_id IS NOT DISTINCT FROM p.project_id
+"""
+
+_DOMAIN = r"lower(regexp_replace(split_part(contact_email, '@', -1), '^\s+|\s+$', '', 'g'))"
+
+RECIPIENT_DOMAIN_BOUNCE_RATES_SQL = f"""
+SELECT {_DOMAIN} AS domain,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced,
+  CASE WHEN count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') > 0
+       THEN count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce')
+            / count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') ELSE 0.0 END AS rate
+FROM mail_events
+WHERE contact_email LIKE '%@%' AND {_DOMAIN} <> '' AND name IN ('email.sent', 'email.bounce') AND email_id IS NOT NULL
+GROUP BY 1
+"""
+
+TOP_BOUNCE_DOMAINS_SQL = f"""
+SELECT row_number() OVER (ORDER BY bounced DESC, domain) AS rank, domain, bounced FROM (
+  SELECT {_DOMAIN} AS domain, count(DISTINCT email_id) AS bounced
+  FROM mail_events WHERE contact_email LIKE '%@%' AND {_DOMAIN} <> '' AND name = 'email.bounce'
+    AND email_id IS NOT NULL
+  GROUP BY 1)
+ORDER BY rank LIMIT 20
+"""
+
+SENDER_BOUNCE_RATES_SQL = rf"""
+SELECT lower(regexp_replace(data_from, '^\s+|\s+$', '', 'g')) AS sender,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent_7d,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced_7d,
+  CASE WHEN count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') > 0
+       THEN count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce')
+            / count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') ELSE 0.0 END AS rate_7d
+FROM mail_events
+WHERE timestamp >= {AS_OF} - INTERVAL 7 DAY AND lower(regexp_replace(data_from, '^\s+|\s+$', '', 'g')) <> ''
+  AND name IN ('email.sent', 'email.bounce') AND email_id IS NOT NULL
+GROUP BY 1
+"""
+
+MESSAGE_STATUS_SQL = """
+SELECT email_id, min(project_id) AS project_id,
+  CASE WHEN bool_or(name = 'email.complaint') THEN 'complained'
+       WHEN bool_or(name = 'email.bounce') THEN 'bounced'
+       WHEN bool_or(name = 'email.click') THEN 'clicked'
+       WHEN bool_or(name = 'email.open') THEN 'opened'
+       WHEN bool_or(name = 'email.delivery') THEN 'delivered'
+       ELSE 'sent' END AS status,
+  min(timestamp) FILTER (WHERE name = 'email.sent') AS sent_at,
+  count(*) FILTER (WHERE name IN ('email.sent', 'email.delivery', 'email.bounce', 'email.open', 'email.click',
+                                  'email.complaint')) AS events
+FROM mail_events WHERE email_id IS NOT NULL GROUP BY email_id
+HAVING count(*) FILTER (WHERE name IN ('email.sent', 'email.delivery', 'email.bounce', 'email.open', 'email.click',
+                                       'email.complaint')) > 0
+"""
+
+REPEAT_BOUNCE_CONTACTS_SQL = """
+SELECT contact_id,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent,
+  count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced,
+  CASE WHEN count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') > 0
+       THEN count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce')
+            / count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') ELSE 0.0 END AS rate,
+  max(timestamp) FILTER (WHERE name = 'email.bounce') AS last_bounce
+FROM mail_events WHERE contact_id IS NOT NULL GROUP BY contact_id
+HAVING count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') >= 2
+"""
+
+ROLLING_7D_BOUNCE_RATE_SQL = """
+WITH days AS (
+  SELECT unnest(range(min(CAST(timezone('UTC', timestamp) AS DATE)),
+                      max(CAST(timezone('UTC', timestamp) AS DATE)) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d
+  FROM mail_events WHERE timestamp IS NOT NULL),
+c AS (
+  SELECT CAST(d AS DATE) AS day,
+    (SELECT count(DISTINCT email_id) FROM mail_events e WHERE e.name = 'email.sent'
+       AND e.timestamp >= timezone('UTC', d + INTERVAL 1 DAY - INTERVAL 7 DAY)
+       AND e.timestamp < timezone('UTC', d + INTERVAL 1 DAY)) AS sent_7d,
+    (SELECT count(DISTINCT email_id) FROM mail_events e WHERE e.name = 'email.bounce'
+       AND e.timestamp >= timezone('UTC', d + INTERVAL 1 DAY - INTERVAL 7 DAY)
+       AND e.timestamp < timezone('UTC', d + INTERVAL 1 DAY)) AS bounced_7d
+  FROM days)
+SELECT day, sent_7d, bounced_7d, CASE WHEN sent_7d > 0 THEN bounced_7d / sent_7d ELSE 0.0 END AS rate_7d FROM c
+"""
+
+BOUNCE_DELAY_BY_TYPE_SQL = """
+WITH s AS (SELECT email_id, min(timestamp) AS sent_at FROM mail_events
+           WHERE name = 'email.sent' AND email_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY email_id),
+p AS (SELECT b.data_bounce_type, (epoch_us(b.timestamp) - epoch_us(s.sent_at)) / 1e6 AS d
+      FROM mail_events b JOIN s ON s.email_id = b.email_id
+      WHERE b.name = 'email.bounce' AND b.timestamp IS NOT NULL)
+SELECT data_bounce_type, count(*) AS pairs, avg(d) AS mean_s, quantile_disc(d, 0.5) AS median_s, max(d) AS max_s
+FROM p GROUP BY data_bounce_type
+"""
+
+EVENT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM mail_events"
+    for c in (
+        "id", "name", "project_id", "contact_id", "email_id", "created_at", "timestamp", "data_from",
+        "data_subject", "data_template_id", "data_message_id", "data_bounced_at", "data_bounce_type",
+        "contact_email", "raw_json",
+    )
+)

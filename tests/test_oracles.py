@@ -24,6 +24,25 @@ CASES = [
     (jobs.project_runs_replay, ref.PROJECT_RUNS_REPLAY_SQL),
     (jobs.alert_history, ref.ALERT_HISTORY_SQL),
     (jobs.project_alert_history, ref.PROJECT_ALERT_HISTORY_SQL),
+    (jobs.daily_bounce_rates, ref.DAILY_BOUNCE_RATES_SQL),
+    (jobs.incremental_daily_rates, ref.MERGED_DAILY_RATES_SQL),
+    (jobs.engagement_funnel, ref.ENGAGEMENT_FUNNEL_SQL),
+    (jobs.hourly_event_counts, ref.HOURLY_EVENT_COUNTS_SQL),
+    (jobs.duplicate_event_ids, ref.DUPLICATE_EVENT_IDS_SQL),
+    (jobs.orphan_bounces, ref.ORPHAN_BOUNCES_SQL),
+    (jobs.template_bounce_rates, ref.TEMPLATE_BOUNCE_RATES_SQL),
+    (jobs.hard_bounce_suppressions, ref.HARD_BOUNCE_SUPPRESSIONS_SQL),
+    (jobs.contact_address_variants, ref.CONTACT_ADDRESS_VARIANTS_SQL),
+    (jobs.future_stamped_events, ref.FUTURE_STAMPED_EVENTS_SQL),
+    (jobs.bounce_type_breakdown, ref.BOUNCE_TYPE_BREAKDOWN_SQL),
+    (jobs.recipient_domain_bounce_rates, ref.RECIPIENT_DOMAIN_BOUNCE_RATES_SQL),
+    (jobs.top_bounce_domains, ref.TOP_BOUNCE_DOMAINS_SQL),
+    (jobs.sender_bounce_rates, ref.SENDER_BOUNCE_RATES_SQL),
+    (jobs.message_status, ref.MESSAGE_STATUS_SQL),
+    (jobs.repeat_bounce_contacts, ref.REPEAT_BOUNCE_CONTACTS_SQL),
+    (jobs.rolling_7d_bounce_rate, ref.ROLLING_7D_BOUNCE_RATE_SQL),
+    (jobs.bounce_delay_by_type, ref.BOUNCE_DELAY_BY_TYPE_SQL),
+    (jobs.event_column_profile, ref.EVENT_COLUMN_PROFILE_SQL),
 ]
 
 
