@@ -9,6 +9,7 @@ from mailpulse.config import BOUNCE, DEFAULT, SENT
 from mailpulse.functions.addresses import mail_domain, normalized_email
 from mailpulse.operators.alerts import null_safe_join
 from mailpulse.operators.metrics import cutoff, filter_event_name, rate
+from mailpulse.session import reliable_checkpoint
 
 
 def sent_and_bounced(events: DataFrame, keys: list[str]) -> DataFrame:
@@ -138,14 +139,51 @@ def send_bounce_delays(events: DataFrame) -> DataFrame:
     )
 
 
+def exact_percentile_disc(df: DataFrame, keys: list[str], value: str, q: float) -> DataFrame:
+    """Exact discrete percentile per group without gathering a group in one task.
+
+    Returns ``*keys, value`` holding the smallest value whose rank reaches
+    ``ceil(q * n)`` (the lower middle value for q = 0.5 and even n).  Rows are
+    range-partitioned on (keys, value), so a large group spans many tasks;
+    per-partition counts (a small table) locate the one partition holding the
+    wanted rank of each group, and only that partition is ranked locally.
+    The partitioned rows are checkpointed so both passes see the same split.
+    """
+    rows = df.select(*keys, value).where(F.col(value).isNotNull())
+    ranged = reliable_checkpoint(
+        rows.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
+    )
+    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    by_key = Window.partitionBy(*keys)
+    before = F.coalesce(
+        F.sum("_c").over(by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    target = F.ceil(F.sum("_c").over(by_key) * F.lit(q)).cast("bigint")
+    located = (
+        counts.select("_pid", *keys, "_c", before.alias("_before"), target.alias("_r"))
+        .where((F.col("_before") < F.col("_r")) & (F.col("_r") <= F.col("_before") + F.col("_c")))
+        .drop("_c")
+    )
+    candidates = null_safe_join(ranged, located, ["_pid", *keys])
+    local = F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(value))
+    ranked = candidates.withColumn("_rank", F.col("_before") + local)
+    return ranked.where(F.col("_rank") == F.col("_r")).select(*keys, value)
+
+
 def bounce_delay_by_type(events: DataFrame) -> DataFrame:
     """Exact count, mean, lower median and maximum send-to-bounce delay per bounce type."""
-    return send_bounce_delays(events).groupBy("data_bounce_type").agg(
+    delays = send_bounce_delays(events)
+    summary = delays.groupBy("data_bounce_type").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.avg("delay_s").alias("mean_s"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay_s)").alias("median_s"),
         F.max("delay_s").alias("max_s"),
     )
+    median = exact_percentile_disc(delays, ["data_bounce_type"], "delay_s", 0.5).withColumnRenamed(
+        "delay_s", "median_s"
+    )
+    return null_safe_join(summary, median, ["data_bounce_type"], "left").select(
+        "data_bounce_type", "pairs", "mean_s", "median_s", "max_s"
+    )
 
 
 def approx_bounce_delay_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -32,3 +32,14 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     """
     path = "/".join([checkpoint_root(spark), "mailpulse", *parts])
     return f"{path}/{uuid.uuid4().hex}" if unique else path
+
+
+def reliable_checkpoint(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the data survives the loss of executors.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/mailpulse/rdd")
+    return df.checkpoint(eager=True)

@@ -43,9 +43,9 @@ def norm(v):
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(UTC).replace(tzinfo=None)
-        return v.isoformat()
+        if v.tzinfo is None:
+            v = v.astimezone()
+        return v.astimezone(UTC).replace(tzinfo=None).isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
