@@ -166,13 +166,19 @@ def render_reports(
 
 
 def _single_row_join(fired: DataFrame, alert_lines: DataFrame, bounce_lines: DataFrame) -> DataFrame:
-    """Attach the one-row alert and bounce arrays to the one-row global metrics."""
-    k = "_one"
-    one = F.lit(1).alias(k)
-    joined = fired.select("*", one).join(alert_lines.select("*", one), k).join(
-        bounce_lines.select("*", one), k, "left"
-    )
-    return joined.drop(k)
+    """Combine the one-row global metrics, alert lines and bounce lines without a join.
+
+    The three inputs hold at most one row each; they are stacked and folded
+    with ``max`` (NULL-padded columns lose), which keeps a cross product out
+    of the plan.  No row results when no rule fired.
+    """
+    parts = [fired, alert_lines, bounce_lines]
+    schema = {f.name: f.dataType for p in parts for f in p.schema.fields}
+    padded = [p.select(*[F.col(c) if c in p.columns else F.lit(None).cast(t).alias(c) for c, t in schema.items()])
+              for p in parts]
+    stacked = padded[0].unionByName(padded[1]).unionByName(padded[2])
+    folded = stacked.agg(*[F.max(c).alias(c) for c in schema])
+    return folded.where(F.col("alert_count").isNotNull() & F.col("alert_lines").isNotNull())
 
 
 def recipient_lists(subscriptions: DataFrame) -> DataFrame:
@@ -206,9 +212,12 @@ def fan_out_recipients(
     elif keys:
         matched = null_safe_join(reports, recipients.select("project_id", "recipient", "sender"), keys)
     else:
-        one = F.lit(1).alias("_one")
-        matched = reports.select("*", one).join(
-            recipients.where(F.col("project_id").isNull()).select("recipient", "sender", one), "_one"
+        # A global report is a single row: attach its body as a scalar subquery.
+        body = reports.select("body").scalar()
+        matched = (
+            recipients.where(F.col("project_id").isNull())
+            .select("recipient", "sender", body.alias("body"))
+            .where(F.col("body").isNotNull())
         )
     return matched.select(
         *keys,

@@ -67,3 +67,8 @@ def flatten_events(polls: DataFrame, *keep: str) -> DataFrame:
         *keep,
         *event_columns(F.col("value")),
     )
+
+
+def unnest_event_batch(batches: DataFrame, column: str) -> DataFrame:
+    """Rows of an array-of-struct column of already typed events, one per element."""
+    return batches.select(F.inline(column))

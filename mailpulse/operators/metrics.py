@@ -52,8 +52,16 @@ def filter_event_name(events: DataFrame, *names: str) -> DataFrame:
 
 
 def filter_trailing_window(events: DataFrame, as_of, span: timedelta) -> DataFrame:
-    """Rows with ``timestamp >= as_of - span``; no upper bound, NULL timestamps dropped."""
-    return events.where(F.col("timestamp") >= cutoff(as_of, span))
+    """Rows with ``timestamp >= as_of - span``; no upper bound, NULL timestamps dropped.
+
+    On a table partitioned by ``event_date`` the matching date predicate is
+    added too, so whole older partitions are pruned before the scan.
+    """
+    bound = cutoff(as_of, span)
+    cond = F.col("timestamp") >= bound
+    if "event_date" in events.columns:
+        cond = (F.col("event_date") >= F.to_date(bound)) & cond
+    return events.where(cond)
 
 
 def latest_per_message(events: DataFrame, by=()) -> DataFrame:
@@ -107,6 +115,11 @@ def distinct_emails(events: DataFrame, name: str, by=()) -> DataFrame:
     return rows.groupBy(*by).agg(F.count_distinct("email_id").alias("emails"))
 
 
+def distinct_emails_7d(events: DataFrame, name: str, as_of, by=(), span: timedelta = DEFAULT.span_7d) -> DataFrame:
+    """Distinct non-NULL email_id among rows named ``name`` in the trailing window, per group."""
+    return distinct_emails(filter_trailing_window(events, as_of, span), name, by)
+
+
 def distinct_emails_by_name(events: DataFrame) -> DataFrame:
     """Per non-NULL name: distinct non-NULL messages and rows."""
     return (

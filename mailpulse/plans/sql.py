@@ -445,3 +445,60 @@ EVENT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
         "contact_email", "raw_json",
     )
 )
+
+_TS_TEXT = """coalesce(strftime(timezone('UTC', data_bounced_at), '%Y-%m-%d %H:%M:%S')
+  || CASE WHEN epoch_us(data_bounced_at) % 1000000 <> 0
+          THEN '.' || lpad(CAST(epoch_us(data_bounced_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+  || '+00:00', 'None')"""
+
+_GLOBAL_ALERTS = _alert_rows(f"SELECT 1 AS g, * FROM ({BOUNCE_METRICS_SQL})", "g")
+
+ALERT_REPORT_SQL = f"""
+WITH m AS ({BOUNCE_METRICS_SQL}),
+a AS ({_GLOBAL_ALERTS}),
+b AS ({RECENT_BOUNCES_SQL}),
+al AS (SELECT list(message ORDER BY position) AS lines, count(*) AS n FROM a),
+bl AS (SELECT coalesce(list({_TS_TEXT} || ' | ' || coalesce(contact_email, 'None') || ' | '
+                            || coalesce(data_subject, 'None') ORDER BY position), []) AS lines FROM b)
+SELECT array_to_string(
+  ['ACHTUNG: Email Bounce-Rate Warnung/Critical', ''] || al.lines ||
+  ['', '--- Metrics ---',
+   '7 Days: ' || printf('%.2f', m.rate_7d * 100) || '% (' || m.bounced_7d || '/' || m.sent_7d || ')',
+   'All Time: ' || printf('%.2f', m.rate_all * 100) || '% (' || m.bounced_all || '/' || m.sent_all || ')',
+   'Recent 16min Bounces: ' || m.bounced_16m, '', '--- Recent Bounces ---'] || bl.lines,
+  chr(10)) AS body,
+  al.n AS alert_count
+FROM m, al, bl WHERE al.n > 0
+"""
+
+PROJECT_ALERT_REPORTS_SQL = f"""
+WITH m AS ({PROJECT_BOUNCE_METRICS_SQL}),
+a AS ({ALERT_MESSAGES_SQL}),
+b AS ({PROJECT_RECENT_BOUNCES_SQL}),
+al AS (SELECT project_id, list(message ORDER BY position) AS lines FROM a GROUP BY project_id),
+bl AS (SELECT project_id, list({_TS_TEXT} || ' | ' || coalesce(contact_email, 'None') || ' | '
+                            || coalesce(data_subject, 'None') ORDER BY position) AS lines FROM b GROUP BY project_id)
+SELECT m.project_id, array_to_string(
+  ['ACHTUNG: Email Bounce-Rate Warnung/Critical', ''] || al.lines ||
+  ['', '--- Metrics ---',
+   '7 Days: ' || printf('%.2f', m.rate_7d * 100) || '% (' || m.bounced_7d || '/' || m.sent_7d || ')',
+   'All Time: ' || printf('%.2f', m.rate_all * 100) || '% (' || m.bounced_all || '/' || m.sent_all || ')',
+   'Recent 16min Bounces: ' || m.bounced_16m, '', '--- Recent Bounces ---'] || coalesce(bl.lines, []),
+  chr(10)) AS body
+FROM m JOIN al ON al.project_id IS NOT DISTINCT FROM m.project_id
+LEFT JOIN bl ON bl.project_id IS NOT DISTINCT FROM m.project_id
+"""
+
+_HTML = "replace(replace(replace(body, '&', '&amp;'), '<', '&lt;'), chr(10), '<br>')"
+
+PROJECT_ALERT_OUTBOX_SQL = f"""
+WITH r AS ({PROJECT_ALERT_REPORTS_SQL}), s AS ({RECIPIENT_LISTS_SQL})
+SELECT r.project_id, s.recipient, 'Email Alert: Bounce Rates Exceeded' AS subject, {_HTML} AS body, s.sender
+FROM r JOIN s ON s.project_id IS NOT DISTINCT FROM r.project_id
+"""
+
+GLOBAL_ALERT_OUTBOX_SQL = f"""
+WITH r AS ({ALERT_REPORT_SQL}), s AS ({RECIPIENT_LISTS_SQL})
+SELECT s.recipient, 'Email Alert: Bounce Rates Exceeded' AS subject, {_HTML} AS body, s.sender
+FROM r, s WHERE s.project_id IS NULL
+"""

@@ -54,12 +54,16 @@ def evaluate_batch(
                 "<br>",
             ).alias("body")
         )
-        recipients = recipient_lists(subscriptions.where(F.col("project_id").isNull())).select("recipient", "sender")
-        one = F.lit(1).alias("_one")
+        # The global recipient list is bounded by the subscription table; it is
+        # attached to every alerting run as one array instead of a cross join.
+        recipients = (
+            recipient_lists(subscriptions.where(F.col("project_id").isNull()))
+            .select(F.collect_list(F.struct("recipient", "sender")))
+            .scalar()
+        )
         outbox = (
-            texts.select("*", one)
-            .join(recipients.select("*", one), "_one")
-            .select("run_id", "recipient", F.lit(config.subject).alias("subject"), "body", "sender")
+            texts.select("run_id", "body", F.explode(recipients).alias("to"))
+            .select("run_id", "to.recipient", F.lit(config.subject).alias("subject"), "body", "to.sender")
         )
         outbox.write.mode("overwrite").parquet(f"{out}/outbox/batch={batch_id:012d}")
         store.write_delta(previous, polls, batch_id)

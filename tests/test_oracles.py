@@ -43,6 +43,10 @@ CASES = [
     (jobs.rolling_7d_bounce_rate, ref.ROLLING_7D_BOUNCE_RATE_SQL),
     (jobs.bounce_delay_by_type, ref.BOUNCE_DELAY_BY_TYPE_SQL),
     (jobs.event_column_profile, ref.EVENT_COLUMN_PROFILE_SQL),
+    (jobs.alert_report, ref.ALERT_REPORT_SQL),
+    (jobs.project_alert_reports, ref.PROJECT_ALERT_REPORTS_SQL),
+    (jobs.project_alert_outbox, ref.PROJECT_ALERT_OUTBOX_SQL),
+    (jobs.global_alert_outbox, ref.GLOBAL_ALERT_OUTBOX_SQL),
 ]
 
 
