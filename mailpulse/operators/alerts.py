@@ -42,47 +42,49 @@ def _rate_message(sev: Column, period: str, rate: Column, warning: float, critic
     return F.concat(sev, F.lit(f": {period} Bounce Rate is "), percent(rate), F.lit("% (> "), limit, F.lit("%)"))
 
 
+def _rules(config: MonitorConfig):
+    """(position, rule, severity, message) expressions of the three rules, in order."""
+    sev_7d = severity(F.col("rate_7d"), config.rate_7d_warning, config.rate_7d_critical)
+    sev_all = severity(F.col("rate_all"), config.rate_all_warning, config.rate_all_critical)
+    sev_recent = F.when(F.col("bounced_16m") > 0, F.lit("INFO"))
+    minutes = int(config.span_recent.total_seconds() // 60)
+    return [
+        (1, "7d", sev_7d,
+         _rate_message(sev_7d, "7-Day", F.col("rate_7d"), config.rate_7d_warning, config.rate_7d_critical)),
+        (2, "all", sev_all,
+         _rate_message(sev_all, "All-Time", F.col("rate_all"), config.rate_all_warning, config.rate_all_critical)),
+        (3, "recent", sev_recent,
+         F.concat(F.lit("INFO: "), F.col("bounced_16m").cast("string"),
+                  F.lit(f" bounce(s) detected in last {minutes} minutes."))),
+    ]
+
+
 def alert_messages(metrics: DataFrame, keys=(), config: MonitorConfig = DEFAULT) -> DataFrame:
     """One row per fired rule: ``*keys, position, rule, severity, message``.
 
     Rules in order: '7d' (position 1), 'all' (2), 'recent' (3, INFO when the
     recent bounce count is positive).
     """
-    sev_7d = severity(F.col("rate_7d"), config.rate_7d_warning, config.rate_7d_critical)
-    sev_all = severity(F.col("rate_all"), config.rate_all_warning, config.rate_all_critical)
-    sev_recent = F.when(F.col("bounced_16m") > 0, F.lit("INFO"))
-    minutes = int(config.span_recent.total_seconds() // 60)
     rules = F.array(
-        F.struct(
-            F.lit(1).cast("bigint").alias("position"),
-            F.lit("7d").alias("rule"),
-            sev_7d.alias("severity"),
-            _rate_message(sev_7d, "7-Day", F.col("rate_7d"), config.rate_7d_warning, config.rate_7d_critical).alias(
-                "message"
-            ),
-        ),
-        F.struct(
-            F.lit(2).cast("bigint").alias("position"),
-            F.lit("all").alias("rule"),
-            sev_all.alias("severity"),
-            _rate_message(
-                sev_all, "All-Time", F.col("rate_all"), config.rate_all_warning, config.rate_all_critical
-            ).alias("message"),
-        ),
-        F.struct(
-            F.lit(3).cast("bigint").alias("position"),
-            F.lit("recent").alias("rule"),
-            sev_recent.alias("severity"),
-            F.concat(
-                F.lit("INFO: "),
-                F.col("bounced_16m").cast("string"),
-                F.lit(f" bounce(s) detected in last {minutes} minutes."),
-            ).alias("message"),
-        ),
+        *[
+            F.struct(
+                F.lit(pos).cast("bigint").alias("position"),
+                F.lit(rule).alias("rule"),
+                sev.alias("severity"),
+                msg.alias("message"),
+            )
+            for pos, rule, sev, msg in _rules(config)
+        ]
     )
     return metrics.select(*keys, F.inline(rules)).where(F.col("severity").isNotNull())
 
 
+def alert_lines(config: MonitorConfig = DEFAULT) -> Column:
+    """The messages of the fired rules of a metrics row, in rule order, as an array."""
+    fired = F.array(*[F.when(sev.isNotNull(), msg) for _, _, sev, msg in _rules(config)])
+    return F.filter(fired, lambda m: m.isNotNull())
+
+
 def alert_count(config: MonitorConfig = DEFAULT) -> Column:
     """Number of fired rules (0 to 3) of a metrics row."""
     fired = [
@@ -124,13 +126,7 @@ def render_reports(
     ``k`` rows per group and ordered by position.
     """
     keys = list(keys)
-    fired = alerting(metrics, config)
-    alerts = alert_messages(fired, keys, config)
-    alert_lines = alerts.groupBy(*keys).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("position", "message"))), lambda s: s["message"]).alias(
-            "alert_lines"
-        )
-    )
+    fired = alerting(metrics, config).withColumn("alert_lines", alert_lines(config))
     bounce_lines = bounces.groupBy(*keys).agg(
         F.transform(
             F.sort_array(F.collect_list(F.struct("position", bounce_line(F.struct(*bounces.columns)).alias("line")))),
@@ -138,9 +134,9 @@ def render_reports(
         ).alias("bounce_lines")
     )
     if keys:
-        joined = null_safe_join(null_safe_join(fired, alert_lines, keys), bounce_lines, keys, "left")
+        joined = null_safe_join(fired, bounce_lines, keys, "left")
     else:
-        joined = _single_row_join(fired, alert_lines, bounce_lines)
+        joined = _single_row_join(fired, bounce_lines)
     metric_lines = F.array(
         F.lit(""),
         F.lit("--- Metrics ---"),
@@ -165,20 +161,19 @@ def render_reports(
     return joined.select(*keys, F.array_join(lines, "\n").alias("body"), "alert_count")
 
 
-def _single_row_join(fired: DataFrame, alert_lines: DataFrame, bounce_lines: DataFrame) -> DataFrame:
-    """Combine the one-row global metrics, alert lines and bounce lines without a join.
+def _single_row_join(fired: DataFrame, bounce_lines: DataFrame) -> DataFrame:
+    """Attach the one-row bounce list to the (at most) one-row global metrics without a join.
 
-    The three inputs hold at most one row each; they are stacked and folded
-    with ``max`` (NULL-padded columns lose), which keeps a cross product out
-    of the plan.  No row results when no rule fired.
+    Both inputs hold at most one row; they are stacked and folded with
+    ``max`` (NULL-padded columns lose), which keeps a cross product out of the
+    plan.  No row results when no rule fired.
     """
-    parts = [fired, alert_lines, bounce_lines]
+    parts = [fired, bounce_lines]
     schema = {f.name: f.dataType for p in parts for f in p.schema.fields}
     padded = [p.select(*[F.col(c) if c in p.columns else F.lit(None).cast(t).alias(c) for c, t in schema.items()])
               for p in parts]
-    stacked = padded[0].unionByName(padded[1]).unionByName(padded[2])
-    folded = stacked.agg(*[F.max(c).alias(c) for c in schema])
-    return folded.where(F.col("alert_count").isNotNull() & F.col("alert_lines").isNotNull())
+    folded = padded[0].unionByName(padded[1]).agg(*[F.max(c).alias(c) for c in schema])
+    return folded.where(F.col("alert_count").isNotNull())
 
 
 def recipient_lists(subscriptions: DataFrame) -> DataFrame:

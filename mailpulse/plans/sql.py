@@ -502,3 +502,101 @@ WITH r AS ({ALERT_REPORT_SQL}), s AS ({RECIPIENT_LISTS_SQL})
 SELECT s.recipient, 'Email Alert: Bounce Rates Exceeded' AS subject, {_HTML} AS body, s.sender
 FROM r, s WHERE s.project_id IS NULL
 """
+
+POLL_EVENT_COUNTS_SQL = """
+SELECT poll_id, landed_at,
+  coalesce(CASE WHEN json_type(json_extract(body, '$.events')) = 'ARRAY' THEN
+    len(list_filter(CAST(json_extract(body, '$.events') AS JSON[]), lambda x: json_type(x) = 'OBJECT')) END, 0)::BIGINT AS events,
+  coalesce(CASE WHEN json_type(json_extract(body, '$.events')) = 'ARRAY' THEN
+    len(list_filter(CAST(json_extract(body, '$.events') AS JSON[]), lambda x: json_type(x) <> 'OBJECT')) END, 0)::BIGINT AS rejected
+FROM poll_files
+"""
+
+POLL_LATENESS_SQL = "WITH " + FLAT_POLLS_CTE + """,
+firsts AS (SELECT id, min((landed_at, poll_id, pos)) AS f FROM flat WHERE id IS NOT NULL GROUP BY id),
+per AS (SELECT poll_id, count(*) AS events,
+          count(*) FILTER (WHERE f.id IS NOT NULL AND (landed_at, poll_id, pos) > f.f) AS repeated,
+          count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(timestamp) > 3600000000) AS late,
+          max((epoch_us(landed_at) - epoch_us(timestamp)) / 1e6) AS max_lag_s
+        FROM flat LEFT JOIN firsts f USING (id) GROUP BY poll_id)
+SELECT p.poll_id, p.landed_at, coalesce(events, 0)::BIGINT AS events, coalesce(repeated, 0)::BIGINT AS repeated,
+       coalesce(late, 0)::BIGINT AS late, max_lag_s
+FROM poll_files p LEFT JOIN per USING (poll_id)
+"""
+
+MONITOR_CYCLE_SQL = "WITH " + RUN_TABLES_CTE + f""",
+latest AS (SELECT run_id FROM monitor_runs ORDER BY as_of DESC, run_id DESC LIMIT 1),
+c AS (SELECT any_value(as_of) AS as_of, {_RUN_COUNTS} FROM tbl WHERE run_id = (SELECT run_id FROM latest)),
+m AS (SELECT as_of, {_RATES} FROM c),
+g AS (SELECT count(*) AS n FROM ({RECIPIENT_LISTS_SQL}) WHERE project_id IS NULL)
+SELECT m.*, ((rate_7d > 0.05)::INT + (rate_all > 0.04)::INT + (bounced_16m > 0)::INT)::BIGINT AS alert_count,
+  CASE WHEN rate_7d > 0.05 OR rate_all > 0.04 OR bounced_16m > 0 THEN g.n ELSE 0 END::BIGINT AS message_count
+FROM m, g
+"""
+
+PROJECT_MONITOR_CYCLE_SQL = "WITH " + RUN_TABLES_CTE + f""",
+latest AS (SELECT run_id FROM monitor_runs ORDER BY as_of DESC, run_id DESC LIMIT 1),
+c AS (SELECT project_id, {_RUN_COUNTS} FROM tbl
+      WHERE run_id = (SELECT run_id FROM latest) AND name IN ('email.sent', 'email.bounce') AND email_id IS NOT NULL
+      GROUP BY project_id),
+m AS (SELECT project_id, {_RATES} FROM c),
+g AS (SELECT project_id, count(*) AS n FROM ({RECIPIENT_LISTS_SQL}) WHERE project_id IS NOT NULL GROUP BY project_id)
+SELECT m.*, ((rate_7d > 0.05)::INT + (rate_all > 0.04)::INT + (bounced_16m > 0)::INT)::BIGINT AS alert_count,
+  CASE WHEN rate_7d > 0.05 OR rate_all > 0.04 OR bounced_16m > 0 THEN coalesce(g.n, 0) ELSE 0 END::BIGINT
+    AS message_count
+FROM m LEFT JOIN g ON g.project_id = m.project_id
+"""
+
+SUBSCRIBER_COVERAGE_SQL = f"""
+WITH e AS (SELECT DISTINCT project_id FROM mail_events WHERE project_id IS NOT NULL),
+s AS (SELECT DISTINCT project_id FROM alert_subscriptions WHERE project_id IS NOT NULL),
+r AS (SELECT project_id, count(*) AS n FROM ({RECIPIENT_LISTS_SQL}) WHERE project_id IS NOT NULL GROUP BY project_id),
+a AS (SELECT project_id FROM ({ALERTING_PROJECTS_SQL}) WHERE project_id IS NOT NULL)
+SELECT p.project_id, p.project_id IN (SELECT project_id FROM e) AS in_events,
+       coalesce(r.n, 0)::BIGINT AS recipients, p.project_id IN (SELECT project_id FROM a) AS alerting
+FROM (SELECT project_id FROM e UNION SELECT project_id FROM s) p LEFT JOIN r USING (project_id)
+"""
+
+RUN_SCHEDULE_GAPS_SQL = """
+WITH slots AS (SELECT unnest(range(min(scheduled_for), max(scheduled_for) + INTERVAL 1 MICROSECOND,
+                                   INTERVAL 15 MINUTE)) AS slot FROM monitor_runs),
+per AS (SELECT scheduled_for AS slot, count(*) AS runs, min(as_of) AS first_as_of FROM monitor_runs GROUP BY 1)
+SELECT s.slot, coalesce(runs, 0)::BIGINT AS runs, first_as_of,
+       (epoch_us(first_as_of) - epoch_us(s.slot)) / 1e6 AS delay_s
+FROM slots s LEFT JOIN per USING (slot)
+WHERE coalesce(runs, 0) <> 1 OR (epoch_us(first_as_of) - epoch_us(s.slot)) / 1e6 > 60
+"""
+
+DELIVERED_AND_BOUNCED_SQL = """
+SELECT email_id, min(timestamp) FILTER (WHERE name = 'email.delivery') AS first_delivery,
+       min(timestamp) FILTER (WHERE name = 'email.bounce') AS first_bounce,
+       min(timestamp) FILTER (WHERE name = 'email.bounce') < min(timestamp) FILTER (WHERE name = 'email.delivery')
+         AS bounce_first
+FROM mail_events WHERE email_id IS NOT NULL GROUP BY email_id
+HAVING bool_or(name = 'email.delivery') AND bool_or(name = 'email.bounce')
+"""
+
+PROJECT_RATE_OUTLIERS_SQL = """
+WITH r AS (
+  SELECT project_id, count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent_all,
+         count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced_all
+  FROM mail_events WHERE project_id IS NOT NULL GROUP BY project_id),
+p AS (SELECT *, bounced_all / sent_all AS rate FROM r WHERE sent_all >= 20),
+s AS (SELECT avg(rate) AS mean, stddev_pop(rate) AS sd, count(*) AS n FROM p)
+SELECT project_id, sent_all, bounced_all, rate, (rate - mean) / sd AS z
+FROM p, s WHERE n >= 2 AND sd > 0 AND rate > mean + 3 * sd
+"""
+
+ALERT_TRANSITIONS_SQL = f"""
+WITH h AS ({ALERT_HISTORY_SQL}),
+states AS (
+  SELECT r.run_id, r.as_of,
+    coalesce(list(struct_pack(position := h.position, rule := h.rule, severity := h.severity)
+                  ORDER BY h.position) FILTER (WHERE h.rule IS NOT NULL), []) AS fired
+  FROM monitor_runs r LEFT JOIN h USING (run_id) GROUP BY r.run_id, r.as_of),
+w AS (SELECT *, coalesce(lag(fired) OVER (ORDER BY as_of, run_id), []) AS prev FROM states)
+SELECT run_id, as_of,
+  [x.rule FOR x IN fired IF NOT list_contains([(y.rule, y.severity) FOR y IN prev], (x.rule, x.severity))] AS raised,
+  [y.rule FOR y IN prev IF NOT list_contains([x.rule FOR x IN fired], y.rule)] AS cleared
+FROM w WHERE fired <> prev
+"""

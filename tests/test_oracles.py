@@ -47,6 +47,15 @@ CASES = [
     (jobs.project_alert_reports, ref.PROJECT_ALERT_REPORTS_SQL),
     (jobs.project_alert_outbox, ref.PROJECT_ALERT_OUTBOX_SQL),
     (jobs.global_alert_outbox, ref.GLOBAL_ALERT_OUTBOX_SQL),
+    (jobs.poll_event_counts, ref.POLL_EVENT_COUNTS_SQL),
+    (jobs.poll_lateness, ref.POLL_LATENESS_SQL),
+    (jobs.monitor_cycle, ref.MONITOR_CYCLE_SQL),
+    (jobs.project_monitor_cycle, ref.PROJECT_MONITOR_CYCLE_SQL),
+    (jobs.subscriber_coverage, ref.SUBSCRIBER_COVERAGE_SQL),
+    (jobs.run_schedule_gaps, ref.RUN_SCHEDULE_GAPS_SQL),
+    (jobs.delivered_and_bounced, ref.DELIVERED_AND_BOUNCED_SQL),
+    (jobs.project_rate_outliers, ref.PROJECT_RATE_OUTLIERS_SQL),
+    (jobs.alert_transitions, ref.ALERT_TRANSITIONS_SQL),
 ]
 
 
