@@ -57,8 +57,9 @@ def hour_grid(runs_ix: DataFrame) -> DataFrame:
 def with_run_position(times: DataFrame, col: str, runs_ix: DataFrame, total: Column) -> DataFrame:
     """Add ``pos``: the number of runs with ``as_of < t`` (NULL t means minus infinity)."""
     grid = hour_grid(runs_ix)
-    lo = grid.select(F.min("hour")).scalar()
-    hi = grid.select(F.max("hour")).scalar()
+    hour_of = F.floor(F.unix_micros("as_of") / HOUR_US).cast("bigint")
+    lo = runs_ix.select(F.min(hour_of)).scalar()
+    hi = runs_ix.select(F.max(hour_of)).scalar()
     t = F.col(col)
     keyed = times.withColumn("hour", F.floor(t / HOUR_US).cast("bigint"))
     joined = keyed.join(grid, "hour", "left")

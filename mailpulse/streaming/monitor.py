@@ -36,9 +36,10 @@ def evaluate_batch(
 ) -> None:
     """Evaluate the runs this batch affects, write metrics and outbox, then fold the polls."""
     polls = polls.persist()
+    previous = store.read_delta(batch_id - 1)
+    # The replay reads the table's five metric columns several times; keep them cached.
+    table = store.table(previous).select("id", "project_id", "timestamp", "name", "email_id").persist()
     try:
-        previous = store.read_delta(batch_id - 1)
-        table = store.table(previous)
         if batch_id > 0:
             first_landing = polls.select(F.min("landed_at")).scalar()
             runs = runs.where(F.col("as_of") >= first_landing)
@@ -68,6 +69,7 @@ def evaluate_batch(
         outbox.write.mode("overwrite").parquet(f"{out}/outbox/batch={batch_id:012d}")
         store.write_delta(previous, polls, batch_id)
     finally:
+        table.unpersist()
         polls.unpersist()
 
 
