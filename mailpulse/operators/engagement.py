@@ -175,3 +175,35 @@ def contact_engagement_sessions(events: DataFrame, gap: timedelta = timedelta(mi
         F.col("messages").cast("bigint").alias("messages"),
         F.col("clicks").cast("bigint").alias("clicks"),
     )
+
+
+def sends_after_hard_bounce(events: DataFrame) -> DataFrame:
+    """Addresses still mailed after they bounced permanently.
+
+    The suppression point of a normalized address is its first permanent
+    bounce; every later send to it (distinct messages) should have been
+    suppressed.  The bounce side is reduced to one row per address before the
+    join, so a much-mailed address meets a single row.
+    """
+    first_hard = (
+        filter_event_name(events, BOUNCE)
+        .where((F.col("data_bounce_type") == "Permanent") & F.col("timestamp").isNotNull())
+        .withColumn("email", normalized_email(F.col("contact_email")))
+        .where(F.col("email").isNotNull())
+        .groupBy("email")
+        .agg(F.min("timestamp").alias("first_hard_bounce"))
+    )
+    sends = (
+        filter_event_name(events, SENT)
+        .where(F.col("email_id").isNotNull() & F.col("timestamp").isNotNull())
+        .withColumn("email", normalized_email(F.col("contact_email")))
+        .where(F.col("email").isNotNull())
+        .select("email", "email_id", "project_id", "timestamp")
+    )
+    late = sends.join(first_hard, "email").where(F.col("timestamp") > F.col("first_hard_bounce"))
+    return late.groupBy("email").agg(
+        F.first("first_hard_bounce").alias("first_hard_bounce"),
+        F.count_distinct("email_id").alias("later_sends"),
+        F.count_distinct("project_id").alias("projects"),
+        F.max("timestamp").alias("last_send"),
+    )

@@ -449,3 +449,8 @@ def incremental_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = mg.fold_polls(flatten_events(t.polls, "landed_at"))
     daily.update_daily_rates(t.events, batch, path)
     return daily.read_daily_rates(spark, path)
+
+
+def sends_after_hard_bounce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses mailed again after their first permanent bounce."""
+    return _eng().sends_after_hard_bounce(Tables(spark, tables_dir).events)

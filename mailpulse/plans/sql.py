@@ -600,3 +600,19 @@ SELECT run_id, as_of,
   [y.rule FOR y IN prev IF NOT list_contains([x.rule FOR x IN fired], y.rule)] AS cleared
 FROM w WHERE fired <> prev
 """
+
+SENDS_AFTER_HARD_BOUNCE_SQL = r"""
+WITH hard AS (
+  SELECT lower(regexp_replace(contact_email, '^\s+|\s+$', '', 'g')) AS email, min(timestamp) AS first_hard_bounce
+  FROM mail_events
+  WHERE name = 'email.bounce' AND data_bounce_type = 'Permanent' AND timestamp IS NOT NULL
+    AND lower(regexp_replace(contact_email, '^\s+|\s+$', '', 'g')) <> ''
+  GROUP BY 1),
+s AS (
+  SELECT lower(regexp_replace(contact_email, '^\s+|\s+$', '', 'g')) AS email, email_id, project_id, timestamp
+  FROM mail_events WHERE name = 'email.sent' AND email_id IS NOT NULL AND timestamp IS NOT NULL)
+SELECT h.email, any_value(h.first_hard_bounce) AS first_hard_bounce, count(DISTINCT s.email_id) AS later_sends,
+       count(DISTINCT s.project_id) AS projects, max(s.timestamp) AS last_send
+FROM s JOIN hard h ON h.email = s.email AND s.timestamp > h.first_hard_bounce
+GROUP BY h.email
+"""

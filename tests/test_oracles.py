@@ -56,6 +56,7 @@ CASES = [
     (jobs.delivered_and_bounced, ref.DELIVERED_AND_BOUNCED_SQL),
     (jobs.project_rate_outliers, ref.PROJECT_RATE_OUTLIERS_SQL),
     (jobs.alert_transitions, ref.ALERT_TRANSITIONS_SQL),
+    (jobs.sends_after_hard_bounce, ref.SENDS_AFTER_HARD_BOUNCE_SQL),
 ]
 
 
