@@ -29,11 +29,19 @@ FIELD_PATHS = {
 _TIMESTAMP_COLUMNS = {"created_at", "timestamp", "data_bounced_at"}
 
 
-def instant(text: Column, what: str) -> Column:
-    """ISO-8601 text to a UTC timestamp; an unparseable value fails the job."""
-    parsed = text.try_cast("timestamp")
+def instant(text: Column) -> Column:
+    """ISO-8601 text to a UTC timestamp (offsets applied); NULL when unparseable."""
+    return text.try_cast("timestamp")
+
+
+def require_instant(text: Column, what: str) -> Column:
+    """A row predicate that fails the job when ``text`` is set but not a valid instant.
+
+    Kept as a filter rather than inside the column, so that it still runs
+    when a consumer prunes the timestamp columns away (e.g. a row count).
+    """
     error = F.raise_error(F.concat(F.lit(f"invalid {what} timestamp: "), text))
-    return F.when(text.isNotNull(), F.coalesce(parsed, error))
+    return F.when(text.isNotNull() & instant(text).isNull(), error).otherwise(F.lit(True))
 
 
 def event_columns(value: Column) -> list[Column]:
@@ -47,7 +55,7 @@ def event_columns(value: Column) -> list[Column]:
     for name in EVENT_COLUMNS[:-1]:
         text = F.try_variant_get(value, FIELD_PATHS[name], "string")
         if name in _TIMESTAMP_COLUMNS:
-            text = instant(text, FIELD_PATHS[name].removeprefix("$."))
+            text = instant(text)
         cols.append(text.alias(name))
     cols.append(F.to_json(value).alias("raw_json"))
     return cols
@@ -61,7 +69,11 @@ def flatten_events(polls: DataFrame, *keep: str) -> DataFrame:
     are not objects, and missing or null arrays, give no rows.
     """
     elements = explode_elements(parse_bodies(polls), "poll_id", *keep)
-    return elements.where(is_object(F.col("value"))).select(
+    checked = elements.where(is_object(F.col("value")))
+    for path in ("$.createdAt", "$.data.bouncedAt"):
+        text = F.try_variant_get(F.col("value"), path, "string")
+        checked = checked.where(require_instant(text, path.removeprefix("$.")))
+    return checked.select(
         "poll_id",
         F.col("position").cast("bigint").alias("position"),
         *keep,

@@ -47,14 +47,14 @@ def _apply_updates(target: DataFrame, updates: DataFrame, guard=None) -> DataFra
     """Overwrite the mutable columns of target rows whose id matches ``updates``."""
     joined = target.join(updates, on="id", how="left")
     matched = F.col("_matched")
+    if guard is not None:
+        # A filter, not a column, so that it runs even when columns are pruned.
+        error = F.raise_error(F.concat(F.lit("merge cardinality violation: batch carries stored id twice: "), F.col("id")))
+        joined = joined.where(F.when(matched & guard, error).otherwise(F.lit(True)))
     cols = []
     for c in EVENT_COLUMNS:
         if c in UPDATED_COLUMNS:
             cols.append(F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == "id" and guard is not None:
-            cols.append(F.when(matched & guard, F.raise_error(F.concat(
-                F.lit("merge cardinality violation: batch carries stored id twice: "), F.col("id")
-            ))).otherwise(F.col("id")).alias("id"))
         else:
             cols.append(F.col(c))
     return joined.select(*cols)

@@ -72,6 +72,11 @@ def test_invalid_timestamp_fails(spark):
     bad = [(9, "2024-03-30T00:00:00", {"events": [{"id": "x", "createdAt": "yesterday"}]})]
     with pytest.raises((PySparkException, Py4JJavaError)):
         flatten_events(polls_df(spark, bad)).collect()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        flatten_events(polls_df(spark, bad)).count()
+    bounced = [(9, "2024-03-30T00:00:00", {"events": [{"id": "x", "data": {"bouncedAt": "2024-13-45"}}]})]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        flatten_events(polls_df(spark, bounced)).select("id").collect()
 
 
 def test_invalid_json_body_fails(spark):

@@ -61,6 +61,8 @@ def test_strict_merge_fails_on_repeated_stored_id(spark):
     polls = polls_df(spark, [poll(1, "2024-03-30T00:00:00", [{"id": "e2", "name": "a"}, {"id": "e2", "name": "b"}])])
     with pytest.raises((PySparkException, Py4JJavaError)):
         merge_poll_strict(target, flatten_events(polls)).collect()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        merge_poll_strict(target, flatten_events(polls)).count()
 
 
 def test_strict_merge_inserts_repeated_new_ids(spark):
