@@ -616,3 +616,38 @@ SELECT h.email, any_value(h.first_hard_bounce) AS first_hard_bounce, count(DISTI
 FROM s JOIN hard h ON h.email = s.email AND s.timestamp > h.first_hard_bounce
 GROUP BY h.email
 """
+
+POLL_QUARANTINE_SQL = """
+WITH b AS (SELECT poll_id, json_extract(body, '$.events') AS a FROM poll_files),
+missing AS (SELECT poll_id, NULL::BIGINT AS position, 'no_events' AS reason, NULL::VARCHAR AS element
+            FROM b WHERE a IS NULL OR json_type(a) <> 'ARRAY'),
+els AS (SELECT poll_id, a, unnest(range(json_array_length(a)::BIGINT)) AS pos FROM b WHERE json_type(a) = 'ARRAY'),
+bad AS (SELECT poll_id, pos AS position, 'not_object' AS reason, CAST(json_extract(a, '$[' || pos || ']') AS VARCHAR)
+          AS element
+        FROM els WHERE json_type(json_extract(a, '$[' || pos || ']')) <> 'OBJECT')
+SELECT * FROM missing UNION ALL SELECT * FROM bad
+"""
+
+# Bounce windows of the folded poll events (first event's kept columns, last event's mutable ones).
+STREAM_BOUNCE_WINDOWS_SQL = "WITH " + FLAT_POLLS_CTE + """,
+ranked AS (SELECT *,
+    row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, poll_id DESC, pos DESC) AS rl,
+    row_number() OVER (PARTITION BY id ORDER BY landed_at, poll_id, pos) AS rf
+  FROM flat WHERE id IS NOT NULL),
+folded AS (
+  SELECT f.project_id, f.timestamp, l.name, l.email_id
+  FROM ranked f JOIN ranked l ON l.id = f.id AND f.rf = 1 AND l.rl = 1
+  UNION ALL SELECT project_id, timestamp, name, email_id FROM flat WHERE id IS NULL),
+w AS (SELECT project_id, time_bucket(INTERVAL 15 MINUTE, timezone('UTC', timestamp)) AS ws, email_id FROM folded
+      WHERE name = 'email.bounce' AND email_id IS NOT NULL AND timestamp IS NOT NULL)
+SELECT project_id, timezone('UTC', ws) AS window_start, timezone('UTC', ws + INTERVAL 15 MINUTE) AS window_end,
+       count(DISTINCT email_id) AS bounced
+FROM w GROUP BY project_id, ws
+"""
+
+STREAM_ALERT_OUTBOX_SQL = f"""
+WITH m AS ({MONITOR_RUNS_REPLAY_SQL}), s AS ({RECIPIENT_LISTS_SQL})
+SELECT m.run_id, s.recipient, s.sender, 'Email Alert: Bounce Rates Exceeded' AS subject, count(*) AS copies
+FROM m, s WHERE m.alerted AND s.project_id IS NULL
+GROUP BY m.run_id, s.recipient, s.sender
+"""
