@@ -12,14 +12,22 @@ since a later event may rename or re-key a message.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailpulse.config import DEFAULT, MonitorConfig
-from mailpulse.operators.alerts import alert_count, alert_messages, recipient_lists
+from mailpulse.operators.alerts import (
+    alert_count,
+    alert_messages,
+    fan_out_recipients,
+    recipient_lists,
+    render_reports,
+)
 from mailpulse.operators.flatten import flatten_events
+from mailpulse.operators.metrics import bounce_counts, recent_bounces
 from mailpulse.operators.replay import replay_metrics
 from mailpulse.streaming.ingest import read_poll_stream
 from mailpulse.streaming.store import EventStore
@@ -144,22 +152,27 @@ def wall_clock_monitor(
 ) -> StreamingQuery:
     """Monitor on processing time: each micro-batch merges its polls and evaluates at the wall clock.
 
-    ``as_of`` is ``current_timestamp()`` of the batch's job unless a ``clock``
-    is given; the metrics of each batch land under ``out/metrics``.
+    ``as_of`` is the wall clock when the batch runs (fixed once per batch, so
+    every figure of the batch uses the same instant) unless a ``clock`` is
+    given.  Each batch writes its metrics under ``out/metrics`` and, when a
+    rule fires, one message per global recipient under ``out/outbox``.
     """
     store = EventStore(spark, base, f"{out}/store")
 
     def run(polls: DataFrame, batch_id: int) -> None:
-        from mailpulse.operators.metrics import bounce_counts
-
         previous = store.read_delta(batch_id - 1)
         delta = store.write_delta(previous, polls, batch_id)
-        as_of = F.lit(clock()) if clock else F.current_timestamp()
-        metrics = bounce_counts(store.table(delta), as_of, (), config)
-        metrics = metrics.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), as_of.alias("as_of"), "*"
-        ).withColumn("alert_count", alert_count(config))
-        metrics.write.mode("overwrite").parquet(f"{out}/metrics/batch={batch_id:012d}")
+        table = store.table(delta)
+        as_of = F.lit(clock() if clock else datetime.now(timezone.utc))
+        metrics = bounce_counts(table, as_of, (), config).withColumn("alert_count", alert_count(config))
+        path = f"{out}/metrics/batch={batch_id:012d}"
+        metrics.select(F.lit(batch_id).cast("bigint").alias("batch_id"), as_of.alias("as_of"), "*").write.mode(
+            "overwrite"
+        ).parquet(path)
+        written = store.spark.read.parquet(path).drop("batch_id", "as_of")
+        reports = render_reports(written.drop("alert_count"), recent_bounces(table, config.recent_k), (), config)
+        outbox = fan_out_recipients(reports, subscriptions, (), config)
+        outbox.write.mode("overwrite").parquet(f"{out}/outbox/batch={batch_id:012d}")
 
     writer = read_poll_stream(spark, landing).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
