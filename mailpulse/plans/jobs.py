@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from mailpulse.config import DEFAULT
 from mailpulse.operators import alerts as al
+from mailpulse.operators import engagement as eng
 from mailpulse.operators import merge as mg
 from mailpulse.operators import metrics as mt
+from mailpulse.operators import quality as qa
+from mailpulse.operators import rates as rt
 from mailpulse.operators.flatten import flatten_events
+from mailpulse.operators.replay import replay_metrics
+from mailpulse.plans import daily
 from mailpulse.plans import monitor as mon
 from mailpulse.schema import EVENT_COLUMNS
 from mailpulse.session import work_path
@@ -215,8 +220,6 @@ def project_monitor_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, tables_dir: str, by=()) -> DataFrame:
-    from mailpulse.operators.replay import replay_metrics
-
     t = Tables(spark, tables_dir)
     flat = flatten_events(t.polls, "landed_at")
     metrics = replay_metrics(t.events, flat, t.runs, by)
@@ -254,69 +257,51 @@ def alert_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event ids stored more than once, exact repeats versus conflicting events."""
-    from mailpulse.operators.quality import duplicate_event_ids as run
-
-    return run(Tables(spark, tables_dir).events)
+    return qa.duplicate_event_ids(Tables(spark, tables_dir).events)
 
 
 def event_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULLs and distinct values per column of the stored table."""
-    from mailpulse.operators.quality import event_column_profile as run
-
-    return run(Tables(spark, tables_dir).events)
+    return qa.event_column_profile(Tables(spark, tables_dir).events)
 
 
 def poll_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and rejected elements of each landed poll."""
-    from mailpulse.operators.quality import poll_event_counts as run
-
-    return run(Tables(spark, tables_dir).polls)
+    return qa.poll_event_counts(Tables(spark, tables_dir).polls)
 
 
 def poll_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parts of landed polls that cannot become events, written apart from the event table."""
-    from mailpulse.operators.quality import poll_quarantine as run
-
     path = work_path(spark, "quarantine")
-    run(Tables(spark, tables_dir).polls).write.parquet(path)
+    qa.poll_quarantine(Tables(spark, tables_dir).polls).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def raw_event_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level keys and JSON types seen in the provider feed."""
-    from mailpulse.operators.quality import raw_event_key_inventory as run
-
-    return run(Tables(spark, tables_dir).polls)
+    return qa.raw_event_key_inventory(Tables(spark, tables_dir).polls)
 
 
 def poll_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll, how late its events arrive and how much repeats earlier polls."""
-    from mailpulse.operators.quality import poll_lateness as run
-
     t = Tables(spark, tables_dir)
-    return run(flatten_events(t.polls, "landed_at"), t.polls)
+    return qa.poll_lateness(flatten_events(t.polls, "landed_at"), t.polls)
 
 
 def contact_address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses stored under several spellings or shared by several contacts."""
-    from mailpulse.operators.quality import contact_address_variants as run
-
-    return run(Tables(spark, tables_dir).events)
+    return qa.contact_address_variants(Tables(spark, tables_dir).events)
 
 
 def future_stamped_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events stamped after the latest run, per project and name."""
-    from mailpulse.operators.quality import future_stamped_events as run
-
     t = Tables(spark, tables_dir)
-    return run(t.events, t.as_of)
+    return qa.future_stamped_events(t.events, t.as_of)
 
 
 def run_schedule_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missed, retried and late slots of the monitor's schedule."""
-    from mailpulse.operators.quality import run_schedule_gaps as run
-
-    return run(Tables(spark, tables_dir).runs)
+    return qa.run_schedule_gaps(Tables(spark, tables_dir).runs)
 
 
 def subscriber_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,121 +313,107 @@ def subscriber_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- rates and distributions ------------------------------------------------------
 
 
-def _rates():
-    from mailpulse.operators import rates
-
-    return rates
-
-
 def daily_bounce_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sent and bounced messages and bounce rate."""
-    return _rates().daily_bounce_rates(Tables(spark, tables_dir).events)
+    return rt.daily_bounce_rates(Tables(spark, tables_dir).events)
 
 
 def rolling_7d_bounce_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven-day bounce rate at the end of each day of history."""
-    return _rates().rolling_7d_bounce_rate(Tables(spark, tables_dir).events)
+    return rt.rolling_7d_bounce_rate(Tables(spark, tables_dir).events)
 
 
 def bounce_type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounced messages per project and bounce type."""
-    return _rates().bounce_type_breakdown(Tables(spark, tables_dir).events)
+    return rt.bounce_type_breakdown(Tables(spark, tables_dir).events)
 
 
 def recipient_domain_bounce_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounce rates per recipient mail domain."""
-    return _rates().recipient_domain_bounce_rates(Tables(spark, tables_dir).events)
+    return rt.recipient_domain_bounce_rates(Tables(spark, tables_dir).events)
 
 
 def top_bounce_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty domains with the most bounced messages."""
-    return _rates().top_bounce_domains(Tables(spark, tables_dir).events)
+    return rt.top_bounce_domains(Tables(spark, tables_dir).events)
 
 
 def template_bounce_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounce rates per project and template."""
-    return _rates().template_bounce_rates(Tables(spark, tables_dir).events)
+    return rt.template_bounce_rates(Tables(spark, tables_dir).events)
 
 
 def sender_bounce_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day bounce rates per sending address."""
     t = Tables(spark, tables_dir)
-    return _rates().sender_bounce_rates(t.events, t.as_of)
+    return rt.sender_bounce_rates(t.events, t.as_of)
 
 
 def bounce_delay_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Send-to-bounce delay per bounce type: count, mean, median, maximum."""
-    return _rates().bounce_delay_by_type(Tables(spark, tables_dir).events)
+    return rt.bounce_delay_by_type(Tables(spark, tables_dir).events)
 
 
 def approx_bounce_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate delay percentiles per project."""
-    return _rates().approx_bounce_delay_quantiles(Tables(spark, tables_dir).events)
+    return rt.approx_bounce_delay_quantiles(Tables(spark, tables_dir).events)
 
 
 def approx_distinct_emails_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct sent and bounced messages per project and day."""
-    return _rates().approx_distinct_emails_by_project(Tables(spark, tables_dir).events)
+    return rt.approx_distinct_emails_by_project(Tables(spark, tables_dir).events)
 
 
 def project_rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projects whose all-time rate stands far above comparable senders."""
-    return _rates().project_rate_outliers(Tables(spark, tables_dir).events)
+    return rt.project_rate_outliers(Tables(spark, tables_dir).events)
 
 
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event volume per hour and name."""
-    return _rates().hourly_event_counts(Tables(spark, tables_dir).events)
+    return rt.hourly_event_counts(Tables(spark, tables_dir).events)
 
 
 # --- messages and contacts --------------------------------------------------------
 
 
-def _eng():
-    from mailpulse.operators import engagement
-
-    return engagement
-
-
 def message_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current status per message."""
-    return _eng().message_status(Tables(spark, tables_dir).events)
+    return eng.message_status(Tables(spark, tables_dir).events)
 
 
 def delivered_and_bounced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages reported both delivered and bounced."""
-    return _eng().delivered_and_bounced(Tables(spark, tables_dir).events)
+    return eng.delivered_and_bounced(Tables(spark, tables_dir).events)
 
 
 def engagement_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-project delivery funnel with rates."""
-    return _eng().engagement_funnel(Tables(spark, tables_dir).events)
+    return eng.engagement_funnel(Tables(spark, tables_dir).events)
 
 
 def hard_bounce_suppressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses that bounced permanently."""
-    return _eng().hard_bounce_suppressions(Tables(spark, tables_dir).events)
+    return eng.hard_bounce_suppressions(Tables(spark, tables_dir).events)
 
 
 def repeat_bounce_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contacts whose messages keep bouncing."""
-    return _eng().repeat_bounce_contacts(Tables(spark, tables_dir).events)
+    return eng.repeat_bounce_contacts(Tables(spark, tables_dir).events)
 
 
 def orphan_bounces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounced messages with no stored send."""
-    return _eng().orphan_bounces(Tables(spark, tables_dir).events)
+    return eng.orphan_bounces(Tables(spark, tables_dir).events)
 
 
 def contact_engagement_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open and click sessions per contact."""
-    return _eng().contact_engagement_sessions(Tables(spark, tables_dir).events)
+    return eng.contact_engagement_sessions(Tables(spark, tables_dir).events)
 
 
 def incremental_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rates of the stored table, then updated for the landed polls day by day."""
-    from mailpulse.plans import daily
-
     t = Tables(spark, tables_dir)
     path = work_path(spark, "daily_rates")
     daily.write_daily_rates(t.events, path)
@@ -453,4 +424,4 @@ def incremental_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sends_after_hard_bounce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses mailed again after their first permanent bounce."""
-    return _eng().sends_after_hard_bounce(Tables(spark, tables_dir).events)
+    return eng.sends_after_hard_bounce(Tables(spark, tables_dir).events)

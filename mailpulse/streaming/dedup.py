@@ -3,7 +3,9 @@
 Seen ids live in Structured Streaming state (checkpointed), with no time
 limit: ``applyInPandasWithState`` keyed by id emits an id's earliest event of
 the micro-batch (by landed_at, poll_id, position) the first time the id
-appears and remembers it.  Events without an id all pass through.
+appears and remembers it.  Events without an id all pass through.  The state
+grows with the number of distinct ids, so large deployments should run it on
+the RocksDB state store provider.
 """
 
 from __future__ import annotations
