@@ -80,3 +80,63 @@ def test_stream_windows_follow_updates(spark):
     )
     # n1 became a bounce of p1 (kept project) at 01:00; the NULL-id bounce is its own row.
     assert got == [("", "29 00:00", 1), ("", "29 01:00", 1), ("p1", "28 23:45", 1), ("p1", "29 01:00", 1)]
+
+
+def test_stream_monitor_equals_batch_replay(spark):
+    from mailpulse.operators.flatten import flatten_events
+    from mailpulse.operators.replay import replay_metrics
+    from mailpulse.streaming import monitor
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    polls = made_up_polls()
+    base = events_df(spark, STORED)
+    runs = spark.createDataFrame(
+        [(i, ts(t), ts(t)) for i, t in enumerate(
+            ["2024-03-29T23:00:00", "2024-03-30T00:05:00", "2024-03-30T00:15:00", "2024-03-30T00:40:00",
+             "2024-03-30T00:40:00", "2024-03-30T02:00:00"])],
+        "run_id bigint, scheduled_for timestamp, as_of timestamp",
+    )
+    # Made-up subscriptions of global recipients.
+    subs = spark.createDataFrame([(1, None, "a@x.example, b@x.example", "mon@x.example")],
+                                 "subscription_id bigint, project_id string, recipients string, sender string")
+    out = os.path.join(scratch, "out")
+    land(spark, landing, polls[:3])
+    monitor.stream_monitor(spark, base, landing, runs, subs, out, os.path.join(scratch, "ckpt"),
+                           max_files_per_trigger=2).awaitTermination()
+    land(spark, landing, polls[3:])
+    monitor.stream_monitor(spark, base, landing, runs, subs, out, os.path.join(scratch, "ckpt"),
+                           max_files_per_trigger=2).awaitTermination()
+    streamed = monitor.monitor_results(spark, out)
+    batch = replay_metrics(base, flatten_events(polls_df(spark, polls), "landed_at"), runs)
+    cols = ["run_id", "sent_7d", "bounced_7d", "sent_all", "bounced_all", "bounced_16m"]
+    assert rows_of(streamed.select(*cols)) == rows_of(batch.select(*cols))
+    copies = monitor.outbox_summary(monitor.monitor_outbox(spark, out))
+    alerting = streamed.where("alerted").count()
+    assert copies.count() == 2 * alerting
+
+
+def test_wall_clock_monitor_uses_its_clock(spark):
+    import datetime as dt
+
+    from helpers import UTC
+    from mailpulse.operators.metrics import bounce_counts
+    from mailpulse.plans.monitor import ingest_polls
+    from mailpulse.streaming import monitor
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    polls = made_up_polls()
+    land(spark, landing, polls)
+    base = events_df(spark, STORED)
+    subs = spark.createDataFrame([(1, None, "a@x.example", "mon@x.example")],
+                                 "subscription_id bigint, project_id string, recipients string, sender string")
+    clock = dt.datetime(2024, 3, 30, 1, 0, tzinfo=UTC)
+    out = os.path.join(scratch, "out")
+    monitor.wall_clock_monitor(spark, base, landing, subs, out, os.path.join(scratch, "ckpt"),
+                               clock=lambda: clock, available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{out}/metrics").drop("batch", "batch_id", "as_of", "alert_count")
+    expected = bounce_counts(ingest_polls(base, polls_df(spark, polls)), clock)
+    assert rows_of(got) == rows_of(expected)
