@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailpulse.operators.quality import poll_quarantine
 from mailpulse.schema import POLL_SCHEMA
-from mailpulse.streaming.store import EventStore, latest_delta
+from mailpulse.streaming.store import EventStore, newest_version
 
 
 def read_poll_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,8 +28,7 @@ def ingest_batch(store: EventStore, polls: DataFrame, batch_id: int, quarantine:
     try:
         if quarantine:
             poll_quarantine(polls).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:012d}")
-        previous = store.read_delta(batch_id - 1)
-        return store.write_delta(previous, polls, batch_id)
+        return store.commit(batch_id, polls)
     finally:
         polls.unpersist()
 
@@ -44,6 +43,7 @@ def stream_ingest(
     quarantine: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the event store merged as polls land; returns the running query.
 
@@ -51,7 +51,7 @@ def stream_ingest(
     ``batch_id - 1``, so a replayed batch rewrites the same version and a
     restart resumes from the checkpoint without loss or repeats.
     """
-    store = EventStore(spark, base, store_root)
+    store = EventStore(spark, base, store_root, compact_every)
 
     def run(polls: DataFrame, batch_id: int) -> None:
         ingest_batch(store, polls, batch_id, quarantine)
@@ -63,7 +63,9 @@ def stream_ingest(
     return writer.start()
 
 
-def current_table(spark: SparkSession, base: DataFrame, store_root: str) -> DataFrame:
+def current_table(
+    spark: SparkSession, base: DataFrame, store_root: str, compact_every: int | None = None
+) -> DataFrame:
     """The event table after the newest completed micro-batch."""
-    store = EventStore(spark, base, store_root)
-    return store.table(latest_delta(spark, store_root))
+    store = EventStore(spark, base, store_root, compact_every)
+    return store.table_after(newest_version(spark, store_root))

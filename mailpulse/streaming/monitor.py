@@ -44,9 +44,8 @@ def evaluate_batch(
 ) -> None:
     """Evaluate the runs this batch affects, write metrics and outbox, then fold the polls."""
     polls = polls.persist()
-    previous = store.read_delta(batch_id - 1)
     # The replay reads the table's five metric columns several times; keep them cached.
-    table = store.table(previous).select("id", "project_id", "timestamp", "name", "email_id").persist()
+    table = store.table_before(batch_id).select("id", "project_id", "timestamp", "name", "email_id").persist()
     try:
         if batch_id > 0:
             first_landing = polls.select(F.min("landed_at")).scalar()
@@ -75,7 +74,7 @@ def evaluate_batch(
             .select("run_id", "to.recipient", F.lit(config.subject).alias("subject"), "body", "to.sender")
         )
         outbox.write.mode("overwrite").parquet(f"{out}/outbox/batch={batch_id:012d}")
-        store.write_delta(previous, polls, batch_id)
+        store.commit(batch_id, polls)
     finally:
         table.unpersist()
         polls.unpersist()
@@ -92,10 +91,11 @@ def stream_monitor(
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
     config: MonitorConfig = DEFAULT,
 ) -> StreamingQuery:
     """Start the streaming monitor; metrics and outboxes land under ``out``."""
-    store = EventStore(spark, base, f"{out}/store")
+    store = EventStore(spark, base, f"{out}/store", compact_every)
 
     def run(polls: DataFrame, batch_id: int) -> None:
         evaluate_batch(store, polls, batch_id, runs, subscriptions, out, config)
@@ -148,6 +148,7 @@ def wall_clock_monitor(
     clock: Callable[[], object] | None = None,
     available_now: bool = False,
     interval: str = "15 minutes",
+    compact_every: int | None = None,
     config: MonitorConfig = DEFAULT,
 ) -> StreamingQuery:
     """Monitor on processing time: each micro-batch merges its polls and evaluates at the wall clock.
@@ -157,12 +158,11 @@ def wall_clock_monitor(
     given.  Each batch writes its metrics under ``out/metrics`` and, when a
     rule fires, one message per global recipient under ``out/outbox``.
     """
-    store = EventStore(spark, base, f"{out}/store")
+    store = EventStore(spark, base, f"{out}/store", compact_every)
 
     def run(polls: DataFrame, batch_id: int) -> None:
-        previous = store.read_delta(batch_id - 1)
-        delta = store.write_delta(previous, polls, batch_id)
-        table = store.table(delta)
+        store.commit(batch_id, polls)
+        table = store.table_after(batch_id)
         as_of = F.lit(clock() if clock else datetime.now(timezone.utc))
         metrics = bounce_counts(table, as_of, (), config).withColumn("alert_count", alert_count(config))
         path = f"{out}/metrics/batch={batch_id:012d}"

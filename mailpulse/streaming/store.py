@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mailpulse.operators.flatten import flatten_events
 from mailpulse.operators.merge import merge_events
 from mailpulse.schema import EVENT_COLUMNS, KEPT_COLUMNS, UPDATED_COLUMNS
-from mailpulse.sources.writers import write_event_table
+from mailpulse.sources.writers import read_event_table, write_event_table
 
 ORDER_COLUMNS = ("landed_at", "poll_id", "position")
 
@@ -59,16 +59,29 @@ def fold_delta(rows: DataFrame) -> DataFrame:
 
 
 class EventStore:
-    """Versioned delta files under ``root``; version ``k`` is written by micro-batch ``k``."""
-
-    def __init__(self, spark: SparkSession, base: DataFrame, root: str):
+    """Versioned delta files under ``root``; version ``k`` is written by micro-batch ``k``.
+
+    With ``compact_every = N`` the batches ``N-1, 2N-1, ...`` also write the
+    whole current table as a new base (``root/base/b=k``) and the delta starts
+    empty again, so neither the delta nor the join against it grows without
+    bound.  Which base and delta a batch uses is a function of its id alone,
+    so a replayed batch rewrites exactly what it wrote before.  Events older
+    (in poll order) than a compaction are applied after it if they arrive
+    late; without compaction the store is fully order-independent.
+    """
+
+    def __init__(self, spark: SparkSession, base: DataFrame, root: str, compact_every: int | None = None):
         self.spark = spark
         self.base = base
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
     def delta_path(self, version: int) -> str:
         return f"{self.root}/delta/v={version:012d}"
 
+    def base_path(self, version: int) -> str:
+        return f"{self.root}/base/b={version:012d}"
+
     def read_delta(self, version: int | None) -> DataFrame | None:
         if version is None or version < 0:
             return None
@@ -82,11 +95,50 @@ class EventStore:
         fold_delta(rows).write.mode("overwrite").parquet(self.delta_path(version))
         return self.read_delta(version)
 
-    def table(self, delta: DataFrame | None) -> DataFrame:
-        """The event table as of a delta version (the base alone for ``None``)."""
+    def table(self, delta: DataFrame | None, base: DataFrame | None = None) -> DataFrame:
+        """The event table of a base (default: the original one) plus a delta."""
+        base = self.base if base is None else base
         if delta is None:
-            return self.base.select(*EVENT_COLUMNS)
-        return merge_events(self.base, delta.select(*EVENT_COLUMNS))
+            return base.select(*EVENT_COLUMNS)
+        return merge_events(base, delta.select(*EVENT_COLUMNS))
+
+    # Versioned access by micro-batch id.
+
+    def _is_compaction(self, batch_id: int) -> bool:
+        n = self.compact_every
+        return bool(n) and batch_id % n == n - 1
+
+    def _base_version(self, batch_id: int) -> int | None:
+        """The newest compaction written before ``batch_id``, if any."""
+        if not self.compact_every:
+            return None
+        c = (batch_id // self.compact_every) * self.compact_every - 1
+        return c if c >= 0 else None
+
+    def base_before(self, batch_id: int) -> DataFrame:
+        c = self._base_version(batch_id)
+        return self.base if c is None else read_event_table(self.spark, self.base_path(c))
+
+    def delta_before(self, batch_id: int) -> DataFrame | None:
+        if batch_id == 0 or self._base_version(batch_id) == batch_id - 1:
+            return None
+        return self.read_delta(batch_id - 1)
+
+    def table_before(self, batch_id: int) -> DataFrame:
+        """The event table as the micro-batch ``batch_id`` finds it."""
+        return self.table(self.delta_before(batch_id), self.base_before(batch_id))
+
+    def commit(self, batch_id: int, polls: DataFrame) -> DataFrame:
+        """Fold a micro-batch into the store (and compact when due); returns the new delta."""
+        delta = self.write_delta(self.delta_before(batch_id), polls, batch_id)
+        if self._is_compaction(batch_id):
+            merged = self.table(delta, self.base_before(batch_id))
+            write_event_table(merged, self.base_path(batch_id), mode="overwrite")
+        return delta
+
+    def table_after(self, batch_id: int) -> DataFrame:
+        """The event table once micro-batch ``batch_id`` is committed."""
+        return self.table_before(batch_id + 1)
 
 
 def compact(store: EventStore, delta: DataFrame | None, path: str, source_paths=()) -> None:
@@ -94,8 +146,6 @@ def compact(store: EventStore, delta: DataFrame | None, path: str, source_paths=
     write_event_table(store.table(delta), path, source_paths=tuple(source_paths))
 
 
-def latest_delta(spark: SparkSession, root: str) -> DataFrame:
-    """The newest delta version under ``root``, chosen inside the query plan."""
-    versions = spark.read.parquet(f"{root.rstrip('/')}/delta")
-    newest = versions.select(F.max("v")).scalar()
-    return versions.where(F.col("v") == newest).drop("v")
+def newest_version(spark: SparkSession, root: str) -> int:
+    """Id of the newest committed micro-batch under ``root`` (a single value)."""
+    return spark.read.parquet(f"{root.rstrip('/')}/delta").select(F.max("v")).first()[0]

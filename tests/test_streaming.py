@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from helpers import events_df, polls_df, rows_of, ts
 from mailpulse.plans.monitor import ingest_polls
 from mailpulse.schema import EVENT_COLUMNS
@@ -40,17 +42,20 @@ def land(spark, folder, polls):
         os.utime(path + ".parquet", (stamp, stamp))
 
 
-def test_stream_ingest_equals_batch_and_restarts(spark):
+@pytest.mark.parametrize("compact_every", [None, 2, 3])
+def test_stream_ingest_equals_batch_and_restarts(spark, compact_every):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, root, ckpt = (os.path.join(scratch, d) for d in ("landing", "store", "ckpt"))
     os.makedirs(landing)
     base = events_df(spark, STORED)
     polls = made_up_polls()
     land(spark, landing, polls[:2])
-    ingest.stream_ingest(spark, base, landing, root, ckpt, max_files_per_trigger=1).awaitTermination()
+    ingest.stream_ingest(spark, base, landing, root, ckpt, max_files_per_trigger=1,
+                         compact_every=compact_every).awaitTermination()
     land(spark, landing, polls[2:])
-    ingest.stream_ingest(spark, base, landing, root, ckpt, max_files_per_trigger=1).awaitTermination()
-    streamed = ingest.current_table(spark, base, root).select(*EVENT_COLUMNS)
+    ingest.stream_ingest(spark, base, landing, root, ckpt, max_files_per_trigger=1,
+                         compact_every=compact_every).awaitTermination()
+    streamed = ingest.current_table(spark, base, root, compact_every).select(*EVENT_COLUMNS)
     batch = ingest_polls(base, polls_df(spark, polls))
     assert rows_of(streamed) == rows_of(batch)
     assert streamed.count() == 4
