@@ -212,19 +212,26 @@ def approx_distinct_emails_by_project(events: DataFrame, rsd: float = 0.01) -> D
 
 def project_rate_outliers(events: DataFrame, min_sent: int = 20, z_limit: float = 3.0) -> DataFrame:
     """Projects whose all-time rate exceeds the mean by more than three population SDs."""
-    rates = (
+    # One row per project: materialized once so the event table is scanned a
+    # single time for both the statistics and the final filter.
+    rates = reliable_checkpoint(
         sent_and_bounced(events.where(F.col("project_id").isNotNull()), ["project_id"])
         .where(F.col("sent") >= min_sent)
     )
-    mean = rates.select(F.avg("rate")).scalar()
-    sd = rates.select(F.stddev_pop("rate")).scalar()
-    n = rates.select(F.count(F.lit(1))).scalar()
-    return rates.where((n >= 2) & (sd > 0) & (F.col("rate") > mean + F.lit(z_limit) * sd)).select(
+    stats = rates.agg(
+        F.avg("rate").alias("mean"), F.stddev_pop("rate").alias("sd"), F.count(F.lit(1)).alias("n")
+    ).first()
+    mean, sd, n = stats["mean"], stats["sd"], stats["n"]
+    # Fewer than two projects, or all at one rate, leave no spread to exceed.
+    spread = n >= 2 and sd is not None and sd > 0
+    mean_c, sd_c = F.lit(mean if spread else 0.0), F.lit(sd if spread else 1.0)
+    z = (F.col("rate") - mean_c) / sd_c
+    return rates.where(F.lit(spread) & (F.col("rate") > mean_c + F.lit(z_limit) * sd_c)).select(
         "project_id",
         F.col("sent").alias("sent_all"),
         F.col("bounced").alias("bounced_all"),
         "rate",
-        ((F.col("rate") - mean) / sd).alias("z"),
+        z.alias("z"),
     )
 
 

@@ -58,8 +58,7 @@ def with_run_position(times: DataFrame, col: str, runs_ix: DataFrame, total: Col
     """Add ``pos``: the number of runs with ``as_of < t`` (NULL t means minus infinity)."""
     grid = hour_grid(runs_ix)
     hour_of = F.floor(F.unix_micros("as_of") / HOUR_US).cast("bigint")
-    lo = runs_ix.select(F.min(hour_of)).scalar()
-    hi = runs_ix.select(F.max(hour_of)).scalar()
+    lo, hi = runs_ix.select(F.min(hour_of), F.max(hour_of)).first()
     t = F.col(col)
     keyed = times.withColumn("hour", F.floor(t / HOUR_US).cast("bigint"))
     joined = keyed.join(grid, "hour", "left")

@@ -4,8 +4,9 @@ Micro-batch ``k`` holds polls landed from ``L_k`` on.  Runs with ``as_of >=
 L_k`` (all runs for the first batch) are evaluated against the table of batch
 ``k - 1`` plus this batch's polls, using the run-replay operator so that polls
 landing between two runs inside one batch are applied exactly.  Each batch
-writes its evaluations and outbox under its own batch id; a run's result is
-the one of the newest batch that evaluated it.  Counts can fall between runs,
+writes its evaluations under its own batch id and each alerting run's outbox
+under the run's own folder; a run's result is the one of the newest batch that
+evaluated it.  Counts can fall between runs,
 since a later event may rename or re-key a message.
 """
 
@@ -71,9 +72,20 @@ def evaluate_batch(
         )
         outbox = (
             texts.select("run_id", "body", F.explode(recipients).alias("to"))
-            .select("run_id", "to.recipient", F.lit(config.subject).alias("subject"), "body", "to.sender")
+            .select(
+                "run_id", "to.recipient", F.lit(config.subject).alias("subject"), "body", "to.sender",
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+        )
+        # Each run's outbox has its own folder; re-evaluating the run, or
+        # replaying this micro-batch, overwrites that folder and no other.
+        (
+            outbox.repartition("run_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id")
+            .parquet(f"{out}/outbox")
         )
-        outbox.write.mode("overwrite").parquet(f"{out}/outbox/batch={batch_id:012d}")
         store.commit(batch_id, polls)
     finally:
         table.unpersist()
@@ -123,11 +135,15 @@ def monitor_results(spark: SparkSession, out: str) -> DataFrame:
 
 
 def monitor_outbox(spark: SparkSession, out: str) -> DataFrame:
-    """Each alerting run's messages, from the newest batch that evaluated the run."""
-    metrics = spark.read.parquet(f"{out}/metrics").select("run_id", "batch")
-    newest = metrics.groupBy("run_id").agg(F.max("batch").alias("batch"))
-    outbox = spark.read.parquet(f"{out}/outbox")
-    return outbox.join(newest, ["run_id", "batch"]).drop("batch")
+    """Each alerting run's messages, from the newest batch that evaluated the run.
+
+    A run whose newest evaluation no longer alerts keeps its older folder on
+    disk; the join on the newest batch id leaves those messages out.
+    """
+    metrics = spark.read.parquet(f"{out}/metrics").select("run_id", "batch_id")
+    newest = metrics.groupBy("run_id").agg(F.max("batch_id").cast("bigint").alias("batch_id"))
+    outbox = spark.read.parquet(f"{out}/outbox").withColumn("run_id", F.col("run_id").cast("bigint"))
+    return outbox.join(newest, ["run_id", "batch_id"]).drop("batch_id")
 
 
 def outbox_summary(outbox: DataFrame) -> DataFrame:

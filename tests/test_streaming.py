@@ -118,8 +118,11 @@ def test_stream_monitor_equals_batch_replay(spark):
     cols = ["run_id", "sent_7d", "bounced_7d", "sent_all", "bounced_all", "bounced_16m"]
     assert rows_of(streamed.select(*cols)) == rows_of(batch.select(*cols))
     copies = monitor.outbox_summary(monitor.monitor_outbox(spark, out))
-    alerting = streamed.where("alerted").count()
-    assert copies.count() == 2 * alerting
+    alerting = {r.run_id for r in streamed.where("alerted").select("run_id").collect()}
+    assert copies.count() == 2 * len(alerting)
+    # Every alerting run has its own outbox folder.
+    folders = {int(d.split("=")[1]) for d in os.listdir(os.path.join(out, "outbox")) if d.startswith("run_id=")}
+    assert alerting <= folders
 
 
 def test_wall_clock_monitor_uses_its_clock(spark):
