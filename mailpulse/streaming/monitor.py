@@ -78,10 +78,11 @@ def evaluate_batch(
             )
         )
         # Each run's outbox has its own folder; re-evaluating the run, or
-        # replaying this micro-batch, overwrites that folder and no other.
+        # replaying this micro-batch, overwrites that folder and no other.  The
+        # grouping above already placed each run in one task, so every folder
+        # gets one file without another shuffle.
         (
-            outbox.repartition("run_id")
-            .write.mode("overwrite")
+            outbox.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
             .parquet(f"{out}/outbox")
