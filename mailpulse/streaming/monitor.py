@@ -34,6 +34,10 @@ from mailpulse.streaming.ingest import read_poll_stream
 from mailpulse.streaming.store import EventStore
 
 
+# The streamed outbox as read back; run_id is the folder of each run's messages.
+OUTBOX_SCHEMA = "recipient string, subject string, body string, sender string, batch_id bigint, run_id bigint"
+
+
 def evaluate_batch(
     store: EventStore,
     polls: DataFrame,
@@ -143,7 +147,8 @@ def monitor_outbox(spark: SparkSession, out: str) -> DataFrame:
     """
     metrics = spark.read.parquet(f"{out}/metrics").select("run_id", "batch_id")
     newest = metrics.groupBy("run_id").agg(F.max("batch_id").cast("bigint").alias("batch_id"))
-    outbox = spark.read.parquet(f"{out}/outbox").withColumn("run_id", F.col("run_id").cast("bigint"))
+    # An explicit schema: when no run has alerted the folder holds no data files.
+    outbox = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox")
     return outbox.join(newest, ["run_id", "batch_id"]).drop("batch_id")
 
 

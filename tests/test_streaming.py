@@ -125,6 +125,26 @@ def test_stream_monitor_equals_batch_replay(spark):
     assert alerting <= folders
 
 
+def test_stream_monitor_outbox_empty_when_no_run_alerts(spark):
+    from mailpulse.streaming import monitor
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(spark, landing, [made_up_polls()[2]])
+    # One run before the only poll lands: it sees the stored send and no bounce.
+    runs = spark.createDataFrame([(0, ts("2024-03-29T12:00:00"), ts("2024-03-29T12:00:00"))],
+                                 "run_id bigint, scheduled_for timestamp, as_of timestamp")
+    # Made-up subscription of a global recipient.
+    subs = spark.createDataFrame([(1, None, "a@x.example", "mon@x.example")],
+                                 "subscription_id bigint, project_id string, recipients string, sender string")
+    out = os.path.join(scratch, "out")
+    monitor.stream_monitor(spark, events_df(spark, STORED), landing, runs, subs, out,
+                           os.path.join(scratch, "ckpt")).awaitTermination()
+    assert rows_of(monitor.monitor_results(spark, out).select("run_id", "sent_all", "alerted")) == [(0, 1, False)]
+    assert monitor.monitor_outbox(spark, out).count() == 0
+
+
 def test_wall_clock_monitor_uses_its_clock(spark):
     import datetime as dt
 
