@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailpulse.llm import byte_pairs, exact_dedup, licences, packing, quality_rules, token_counts, warc
+from mailpulse.llm import (
+    byte_pairs,
+    exact_dedup,
+    licences,
+    nb_svm,
+    near_dedup,
+    packing,
+    quality_rules,
+    token_counts,
+    toxicity,
+    warc,
+)
 from mailpulse.session import work_path
 from mailpulse.sources.tables import table_path
 
@@ -23,6 +34,20 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, as the labels mark it."""
+    return nb_svm.quality_scores(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    )
+
+
+def toxicity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether it is taken to be."""
+    return toxicity.toxic_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), ["doc_id"]
+    )
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which copy of its text stays."""
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
@@ -67,3 +92,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.license_matches(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")

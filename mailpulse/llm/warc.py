@@ -259,8 +259,8 @@ def archive_records(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the
     smallest id is the response and the others revisit it; shorter payloads are always
-    responses. Only digests and ids are compared, so pages with very common payloads stay
-    in the partitions they came from. A NULL text is an empty payload. A NULL id or a
+    responses. Copies are counted where they are before anything is shuffled, and the join
+    that names their response can be split if very many share one payload. A NULL text is an empty payload. A NULL id or a
     repeated row with the smallest id is a response.
     """
     payload = F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8")
