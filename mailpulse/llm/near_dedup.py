@@ -12,7 +12,8 @@ align near the diagonal, so matches outside that band are left out.
 
 Groups may be very large, so their pairs are not enumerated. First every text is compared
 with one leader of each sketch it shares, which connects most of a group. Then only texts
-that still are in different components are compared with each other.
+that still are in different components are compared with each other: all of them where
+a few share a sketch, and where many do, those whose rarest shingles allow the similarity.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailpulse.llm.columns import text_key
@@ -36,6 +37,8 @@ SIMILARITY = 0.8
 #: a probability of 1 - (1 - 0.8 ** 8) ** 32 = 99.7 %, those of 0.5 with one of 12 %.
 SKETCHES = 32
 SAMPLED = 8
+#: Sketches that more texts share leave their pairs to the filter by rare shingles.
+FEW = 50
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -143,6 +146,62 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     )
 
 
+def shingled(texts: DataFrame) -> DataFrame:
+    """``key, text`` to ``key`` and ``shingle``, one row for each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, text in enumerate(batch.column(1)):
+                found = shingles(word_hashes([text.as_py()])[0]).view(np.int64)
+                keys = batch.column(0).take(pa.array(np.full(len(found), at)))
+                yield pa.RecordBatch.from_arrays([keys, pa.array(found)], names=["key", "shingle"])
+
+    return texts.select("key", "text").mapInArrow(run, "key binary, shingle long")
+
+
+def _sizes_allow(n: str, other: str, least: float) -> Column:
+    return F.least(n, other) >= least * F.greatest(n, other)
+
+
+def _with_suffix(rows: DataFrame, *same: str) -> DataFrame:
+    return rows.select(*(F.col(c) if c in same else F.col(c).alias(f"{c}_2") for c in rows.columns))
+
+
+def pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs ``a, b`` of different ``root`` that can be similar; ``texts`` has ``key, text, root``.
+
+    With the shingles of each text in one order, rarest first, similar texts have one in
+    common among the first ones, and enough are left after it. Edits make shingles of their
+    own, which come first, so a text with too many edits meets no other. A pair comes up once
+    for its first common shingle; later ones mostly follow another common one and are passed
+    over.
+    """
+    every = reliable_checkpoint(shingled(texts))
+    ordered = (
+        every.join(every.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("s"))
+        .withColumn("n", F.size("s"))
+    )
+    first = F.slice("s", 1, (F.col("n") - F.ceil(least * F.col("n") - 1e-9) + 1).cast("int"))
+    rare = (
+        ordered.join(texts.select("key", "root"), "key")
+        .select("key", "root", "n", "s", F.posexplode(first).alias("at", "own"))
+        .where("own.texts > 1")
+        .select(
+            "key", "root", "n", (F.col("n") - F.col("at")).alias("left"), F.col("own.shingle").alias("shingle"),
+            F.get("s", F.col("at") - 1)["shingle"].alias("previous"),
+        )
+    )
+    needed = least / (1 + least) * (F.col("n") + F.col("n_2")) - 1e-9
+    return (
+        rare.join(_with_suffix(rare, "shingle"), "shingle")
+        .where("key < key_2 and root != root_2 and coalesce(previous != previous_2, true)")
+        .where(F.least("left", "left_2") >= needed)
+        .select(F.col("key").alias("a"), F.col("key_2").alias("b"))
+    )
+
+
 def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Components of similar texts, as ``node, root`` for all but the roots.
 
@@ -157,11 +216,7 @@ def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
         .select("sketch", F.col("leader.key").alias("a"), F.col("leader.n").alias("n_a"))
     )
     shared = reliable_checkpoint(members.join(leaders, "sketch"))
-
-    def alike(n: str, other: str):
-        return F.least(n, other) >= least * F.greatest(n, other)
-
-    first = shared.where(F.col("key") != F.col("a")).where(alike("n", "n_a"))
+    first = shared.where(F.col("key") != F.col("a")).where(_sizes_allow("n", "n_a", least))
     involved = shared.select("key").distinct()
     known = reliable_checkpoint(texts.join(involved, "key", "leftsemi").dropDuplicates(["key"]))
     links = reliable_checkpoint(verified(first.select("a", F.col("key").alias("b")).distinct(), known, least))
@@ -170,17 +225,22 @@ def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     placed = shared.join(roots.withColumnRenamed("node", "key"), "key", "left").select(
         "sketch", "key", "n", F.coalesce("root", "key").alias("root"), "a"
     )
-    open_sketches = placed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    rest = placed.join(open_sketches.where("low != high").select("sketch"), "sketch")
-    other = rest.select("sketch", *(F.col(c).alias(f"{c}_2") for c in ("key", "n", "root")))
+    open_sketches = (
+        placed.groupBy("sketch")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+        .where("low != high")
+    )
+    rest = reliable_checkpoint(placed.join(open_sketches.select("sketch", "size"), "sketch"))
     # The leader of a sketch has been compared with all of its texts.
+    few = rest.where((F.col("size") <= FEW) & (F.col("key") != F.col("a"))).drop("size", "a")
     pairs = (
-        rest.where("key != a").join(other, "sketch")
-        .where("key < key_2 and root != root_2 and key_2 != a")
-        .where(alike("n", "n_2"))
+        few.join(_with_suffix(few, "sketch"), "sketch")
+        .where("key < key_2 and root != root_2")
+        .where(_sizes_allow("n", "n_2", least))
         .select(F.col("key").alias("a"), F.col("key_2").alias("b"))
-        .distinct()
     )
+    crowded = rest.where(F.col("size") > FEW).select("key", "root").distinct()
+    pairs = pairs.unionByName(pairs_by_rare_shingles(known.join(crowded, "key"), least)).distinct()
     more = verified(pairs, known, least)
     merged = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)
     return components(merged)
