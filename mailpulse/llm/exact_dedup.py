@@ -80,3 +80,17 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         (F.col("row") == F.col("first.row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def without_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One document of each text, the one with the smallest id, with the columns of ``docs``."""
+    staying = exact_duplicates(docs, id_column, text_column).where("kept").select(
+        F.unhex("text_sha256").alias("__digest"), F.col("keep_id").alias("__id")
+    )
+    return (
+        docs.withColumn("__digest", F.unhex(F.sha2(normalized_text(F.col(text_column)), 256)))
+        .join(staying, "__digest")
+        .where(F.col(id_column).eqNullSafe(F.col("__id")))
+        .dropDuplicates(["__digest"])  # rows that repeat both id and text
+        .select(*docs.columns)
+    )

@@ -96,4 +96,4 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
-    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key", "class_key")

@@ -258,7 +258,8 @@ def near_duplicates(
     names it (NULL only where all ids are). An empty table gives no rows.
 
     Returns one row per input row: ``<id_column>, class_id, class_size``, ``kept`` (for the
-    rows with the smallest id) and ``text_key``, equal for equal texts.
+    rows with the smallest id), ``text_key`` and ``class_key`` (equal for equal texts and in
+    one group, even where ids repeat).
     """
     rows = docs.select(
         F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
@@ -267,11 +268,30 @@ def near_duplicates(
     texts = rows.groupBy("key").agg(F.min("id").alias("low"), F.count("*").alias("n"))
     placed = texts.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     classes = placed.groupBy("root").agg(F.min("low").alias("class_id"), F.sum("n").alias("class_size"))
-    named = placed.join(classes, "root").select("key", "class_id", "class_size")
+    named = placed.join(classes, "root").select("key", "root", "class_id", "class_size")
     return rows.select("id", "key").join(named, "key").select(
         F.col("id").alias(id_column),
         "class_id",
         "class_size",
         F.col("id").eqNullSafe(F.col("class_id")).alias("kept"),
         F.col("key").alias("text_key"),
+        F.col("root").alias("class_key"),
+    )
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One document of each group, the one with the smallest id, with the columns of ``docs``."""
+    staying = (
+        near_duplicates(docs, id_column, text_column)
+        .where("kept")
+        .groupBy("class_key")
+        .agg(F.min(F.struct("text_key", "class_id")).alias("one"))
+        .select(F.col("one.text_key").alias("__key"), F.col("one.class_id").alias("__id"))
+    )
+    return (
+        docs.withColumn("__key", text_key(F.coalesce(F.col(text_column), F.lit(""))))
+        .join(staying, "__key")
+        .where(F.col(id_column).eqNullSafe(F.col("__id")))
+        .dropDuplicates(["__key"])  # rows that repeat both id and text
+        .select(*docs.columns)
     )

@@ -23,6 +23,8 @@ BITS = 18
 #: Lengths, in bytes, of the word beginnings that count as features.
 BEGINNINGS = (5, 7, 9)
 FOLDS = 4
+#: From this probability on, a document is taken to be toxic.
+THRESHOLD = 0.5
 
 
 def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,6 +118,7 @@ def toxicity_scores(
     keep: list[str],
     text_column: str = "text",
     id_column: str = "doc_id",
+    prefix: str = "p_",
 ) -> DataFrame:
     """The probability of each category for every whole text.
 
@@ -123,25 +126,34 @@ def toxicity_scores(
     text is scored as an empty one; with fewer labelled texts than folds every probability
     is 0.5.
 
-    Returns one row per input row: the columns ``keep`` and ``p_<category>`` for each one.
+    Returns one row per input row: the columns ``keep`` and ``<prefix><category>`` for each one.
     """
     chain = fitted_model(
         docs, labels, categories, lambda texts, y: ToxicityChain.fit(categories, *features(texts), y), id_column, text_column
     )
-    return with_scores(docs, [f"p_{c}" for c in categories], chain.probabilities, keep, text_column)
+    return with_scores(docs, [prefix + c for c in categories], chain.probabilities, keep, text_column)
+
+
+def _judged(labels: DataFrame) -> DataFrame:
+    """Junk has few words that could offend, so the chain asks first how likely a text is junk."""
+    return labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
 
 
 def toxic_documents(
-    docs: DataFrame, labels: DataFrame, keep: list[str], threshold: float = 0.5, text_column: str = "text"
+    docs: DataFrame, labels: DataFrame, keep: list[str], threshold: float = THRESHOLD, text_column: str = "text"
 ) -> DataFrame:
     """Judge every document with the chain of low quality and toxicity.
 
-    Junk has few words that could offend, so how likely a text is junk helps to judge what
-    its odd words mean. ``labels`` has ``quality`` and ``toxic``.
-
-    Returns the columns of ``toxicity_scores`` for ``low_quality`` and ``toxic``, and
-    ``is_toxic``: whether the latter's probability reaches the threshold.
+    ``labels`` has ``doc_id, quality`` and ``toxic``. Returns the columns of
+    ``toxicity_scores`` and ``is_toxic``: whether ``p_toxic`` reaches the threshold.
     """
-    judged = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    scores = toxicity_scores(docs, judged, ["low_quality", "toxic"], keep, text_column)
+    scores = toxicity_scores(docs, _judged(labels), ["low_quality", "toxic"], keep, text_column)
     return scores.withColumn("is_toxic", F.col("p_toxic") >= threshold)
+
+
+def without_toxic(
+    docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, text_column: str = "text"
+) -> DataFrame:
+    """The documents that are not taken to be toxic, with the columns of ``docs``."""
+    scores = toxicity_scores(docs, _judged(labels), ["low_quality", "toxic"], docs.columns, text_column, prefix="__p_")
+    return scores.where(F.col("__p_toxic") < threshold).select(*docs.columns)
