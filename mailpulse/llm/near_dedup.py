@@ -18,6 +18,7 @@ a few share a sketch, and where many do, those whose rarest shingles allow the s
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -39,6 +40,9 @@ SKETCHES = 32
 SAMPLED = 8
 #: Sketches that more texts share leave their pairs to the filter by rare shingles.
 FEW = 50
+#: Counters of shingles. Their number bounds what is sent to the driver and to each task; with
+#: more shingles per counter, the filter lets more pairs through, but never loses one.
+COUNTERS = 1 << 20
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -146,17 +150,47 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     )
 
 
-def shingled(texts: DataFrame) -> DataFrame:
-    """``key, text`` to ``key`` and ``shingle``, one row for each."""
+def _counted(texts: DataFrame) -> np.ndarray:
+    """How many shingles fall on each of ``COUNTERS`` counters: a rough measure of how rare they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for at, text in enumerate(batch.column(1)):
-                found = shingles(word_hashes([text.as_py()])[0]).view(np.int64)
-                keys = batch.column(0).take(pa.array(np.full(len(found), at)))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(found)], names=["key", "shingle"])
+            for text in batch.column(0):
+                at = shingles(word_hashes([text.as_py()])[0]) % np.uint64(COUNTERS)
+                np.add.at(counts, at.astype(np.int64), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
 
-    return texts.select("key", "text").mapInArrow(run, "key binary, shingle long")
+    sums = texts.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    table, counts = sums.toArrow(), np.zeros(COUNTERS, np.int64)
+    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(texts: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
+    """The first shingles of each text, rarest first, one of which similar texts must share.
+
+    ``left`` is how many shingles a text has from this one on; ``previous`` is the one before.
+    """
+    names = ["key", "root", "n", "left", "shingle", "previous"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, text in enumerate(batch.column(2)):
+                found = shingles(word_hashes([text.as_py()])[0])
+                rarity = counts[(found % np.uint64(COUNTERS)).astype(np.int64)]
+                order = np.lexsort((found, rarity))[: len(found) - math.ceil(least * len(found) - 1e-9) + 1]
+                first, place = found[order].view(np.int64), np.arange(len(order))
+                previous = pa.array(np.roll(first, 1), mask=place == 0)
+                shared = pa.array(rarity[order] > 1)
+                own = batch.select([0, 1]).take(pa.array(np.full(len(order), at)))
+                sizes = [pa.array(np.full(len(order), len(found))), pa.array(len(found) - place)]
+                yield pa.RecordBatch.from_arrays([*own.columns, *sizes, pa.array(first), previous], names=names).filter(shared)
+
+    return texts.select("key", "root", "text").mapInArrow(
+        run, "key binary, root binary, n long, left long, shingle long, previous long"
+    )
 
 
 def _sizes_allow(n: str, other: str, least: float) -> Column:
@@ -176,23 +210,7 @@ def pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
     for its first common shingle; later ones mostly follow another common one and are passed
     over.
     """
-    every = reliable_checkpoint(shingled(texts))
-    ordered = (
-        every.join(every.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("s"))
-        .withColumn("n", F.size("s"))
-    )
-    first = F.slice("s", 1, (F.col("n") - F.ceil(least * F.col("n") - 1e-9) + 1).cast("int"))
-    rare = (
-        ordered.join(texts.select("key", "root"), "key")
-        .select("key", "root", "n", "s", F.posexplode(first).alias("at", "own"))
-        .where("own.texts > 1")
-        .select(
-            "key", "root", "n", (F.col("n") - F.col("at")).alias("left"), F.col("own.shingle").alias("shingle"),
-            F.get("s", F.col("at") - 1)["shingle"].alias("previous"),
-        )
-    )
+    rare = reliable_checkpoint(_rare_shingles(texts, _counted(texts), least))
     needed = least / (1 + least) * (F.col("n") + F.col("n_2")) - 1e-9
     return (
         rare.join(_with_suffix(rare, "shingle"), "shingle")
