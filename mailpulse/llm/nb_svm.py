@@ -46,44 +46,55 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The sum of each text's values."""
-    return np.bincount(np.repeat(np.arange(len(counts)), counts), values, len(counts))
+    out, full = np.zeros(len(counts)), np.flatnonzero(counts)
+    if len(full):
+        out[full] = np.add.reduceat(values, (np.cumsum(counts) - counts)[full], dtype=float)
+    return out
 
 
 def log_count_ratios(ids: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """For each n-gram, the log ratio of its share among texts of label 1 and of label 0."""
-    of_label = np.repeat(labels, counts)
+    of_label = np.repeat(labels.astype(np.int8), counts)
     one, zero = (1.0 + np.bincount(ids[of_label == y], minlength=1 << BITS) for y in (1, 0))
-    return np.log(one / one.sum()) - np.log(zero / zero.sum())
+    return (np.log(one / one.sum()) - np.log(zero / zero.sum())).astype(np.float32)
 
 
 def hinge_descent(
     ids: np.ndarray, values: np.ndarray, counts: np.ndarray, labels: np.ndarray, size: int, cost: float, epochs: int
-) -> np.ndarray:
+) -> tuple[np.ndarray, float]:
     """Weights of ``size`` features and the bias that minimise the hinge loss.
 
     ``counts`` says how many features (``ids``, ``values``) each text has, and their squares
-    add up to one for each. The dual problem is solved one text at a time. Both labels
-    count the same in all, however rare one is.
+    add up to one for each. The dual problem is solved one text at a time, until a pass over
+    all texts changes next to nothing. Both labels count the same in all, however rare one is.
     """
-    weights, ends = np.zeros(size + 1), np.cumsum(counts)
-    texts = [(np.append(ids[e - n : e], size), np.append(values[e - n : e], 1.0)) for e, n in zip(ends, counts)]
+    weights, bias = np.zeros(size), 0.0
+    ends = np.cumsum(counts).tolist()
+    starts = [0, *ends[:-1]]
     sign, share = np.where(labels == 1, 1.0, -1.0), np.clip(labels.mean(), 1e-9, 1 - 1e-9)
     most = cost * np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
-    alpha, order = np.zeros(len(texts)), np.random.default_rng(0)
+    alpha, order = np.zeros(len(counts)), np.random.default_rng(0)
     for _ in range(epochs):
-        for i in order.permutation(len(texts)):
-            at, x = texts[i]
-            slope = sign[i] * weights[at].dot(x) - 1
+        largest = 0.0
+        for i in order.permutation(len(counts)).tolist():
+            at, x = ids[starts[i] : ends[i]], values[starts[i] : ends[i]]
+            slope = sign[i] * (weights[at].dot(x) + bias) - 1
             new = min(max(alpha[i] - slope / 2, 0.0), most[i])  # with the bias, a text has the squared length 2
             if new != alpha[i]:
-                weights[at] += (new - alpha[i]) * sign[i] * x
+                step = (new - alpha[i]) * sign[i]
+                weights[at] += step * x
+                bias += step
                 alpha[i] = new
-    return weights
+                largest = max(largest, abs(step))
+        if largest < 1e-2:
+            break
+    return weights, bias
 
 
 def unit_length(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The values divided by the length of the text's vector."""
-    return values / np.repeat(np.sqrt(np.maximum(sums(values**2, counts), 1e-12)), counts)
+    length = np.sqrt(np.maximum(sums(values**2, counts), 1e-12)).astype(np.float32)
+    return values / np.repeat(length, counts)
 
 
 def logistic_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -120,14 +131,14 @@ class NaiveBayesSvm:
         train = ids[~of_curve], counts[~curve]
         scale = log_count_ratios(*train, labels[~curve])
         values = unit_length(scale[train[0]], train[1])
-        weights = hinge_descent(train[0], values, train[1], labels[~curve], len(scale), cost, epochs)
-        model = cls(scale.astype(np.float32), weights[:-1].astype(np.float32), float(weights[-1]), 1.0, 0.0)
+        weights, bias = hinge_descent(train[0], values, train[1], labels[~curve], len(scale), cost, epochs)
+        model = cls(scale, weights.astype(np.float32), float(bias), 1.0, 0.0)
         if curve.any():
             model.slope, model.offset = logistic_curve(model.margins(ids[of_curve], counts[curve]), labels[curve])
         return model
 
     def margins(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        values = unit_length(self.scale[ids].astype(float), counts)
+        values = unit_length(self.scale[ids], counts)
         return sums(values * self.weights[ids], counts) + self.bias
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
@@ -158,7 +169,7 @@ def quality_scores(
 
     model = fitted_model(
         docs, labels.where(~held_out(id_column)), [label_column],
-        lambda texts, y: NaiveBayesSvm.fit(*ngrams(texts), y[:, 0]), id_column, text_column,
+        ngrams, lambda ids, counts, y: NaiveBayesSvm.fit(ids, counts, y[:, 0]), id_column, text_column,
     )
     return with_scores(docs, ["score"], model.probabilities, [id_column], text_column).select(
         id_column,

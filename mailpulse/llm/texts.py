@@ -24,8 +24,9 @@ def groups(texts: Iterable[str | None], size: int = GROUP_CHARS) -> Iterator[lis
     if own:
         yield own
 
+
 #: Longer texts are cut before a word into parts of at most so many bytes.
-SLICE = 1 << 20
+SLICE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _WRAP = (1 << 64) - 1
 

@@ -41,7 +41,7 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     times = np.diff(first, append=len(both))
     both = both[first]
     counts = np.bincount(both >> BITS, minlength=len(texts))
-    return both & ((1 << BITS) - 1), unit_length(1 + np.log(times), counts), counts
+    return (both & ((1 << BITS) - 1)).astype(np.int32), unit_length((1 + np.log(times)).astype(np.float32), counts), counts
 
 
 @dataclass
@@ -60,9 +60,10 @@ class Link:
         n, k = before.shape
         at = np.repeat(np.cumsum(counts), k)
         ids = np.insert(ids, at, np.tile(np.arange(k) + (1 << BITS), n))
-        values = unit_length(np.insert(values, at, before.ravel()), counts + k)
-        weights = hinge_descent(ids, values, counts + k, labels, (1 << BITS) + k, cost, epochs)
-        return cls(weights[: 1 << BITS].astype(np.float32), weights[1 << BITS : -1], float(weights[-1]))
+        length = np.sqrt(1 + (before**2).sum(axis=1)).astype(np.float32)
+        values = np.insert(values, at, before.ravel()) / np.repeat(length, counts + k)
+        weights, bias = hinge_descent(ids, values, counts + k, labels, (1 << BITS) + k, cost, epochs)
+        return cls(weights[: 1 << BITS].astype(np.float32), weights[1 << BITS :], float(bias))
 
     def margins(self, ids, values, counts, before: np.ndarray) -> np.ndarray:
         length = np.sqrt(1 + (before**2).sum(axis=1))
@@ -85,7 +86,7 @@ class ToxicityChain:
         if len(counts) < FOLDS:
             nothing = np.zeros(1 << BITS, np.float32)
             return cls(list(categories), [Link(nothing, np.zeros(k), 0.0) for k in range(labels.shape[1])])
-        fold = np.arange(len(counts)) % FOLDS
+        fold = (np.arange(len(counts)) % FOLDS).astype(np.int8)
         of_fold = np.repeat(fold, counts)
         before, links = np.empty((len(counts), 0)), []
         for y in labels.T:
@@ -129,7 +130,7 @@ def toxicity_scores(
     Returns one row per input row: the columns ``keep`` and ``<prefix><category>`` for each one.
     """
     chain = fitted_model(
-        docs, labels, categories, lambda texts, y: ToxicityChain.fit(categories, *features(texts), y), id_column, text_column
+        docs, labels, categories, features, lambda *x: ToxicityChain.fit(categories, *x), id_column, text_column
     )
     return with_scores(docs, [prefix + c for c in categories], chain.probabilities, keep, text_column)
 
