@@ -43,15 +43,15 @@ def stream_ingest(
     quarantine: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = None,
+    fan_in: int = 8,
 ) -> StreamingQuery:
     """Keep the event store merged as polls land; returns the running query.
 
-    Each micro-batch writes delta version ``batch_id`` from version
-    ``batch_id - 1``, so a replayed batch rewrites the same version and a
-    restart resumes from the checkpoint without loss or repeats.
+    Each micro-batch writes a run of its own events, so a replayed batch
+    rewrites the same run and a restart resumes from the checkpoint without
+    loss or repeats.
     """
-    store = EventStore(spark, base, store_root, compact_every)
+    store = EventStore(spark, base, store_root, fan_in)
 
     def run(polls: DataFrame, batch_id: int) -> None:
         ingest_batch(store, polls, batch_id, quarantine)
@@ -63,9 +63,6 @@ def stream_ingest(
     return writer.start()
 
 
-def current_table(
-    spark: SparkSession, base: DataFrame, store_root: str, compact_every: int | None = None
-) -> DataFrame:
+def current_table(spark: SparkSession, base: DataFrame, store_root: str) -> DataFrame:
     """The event table after the newest completed micro-batch."""
-    store = EventStore(spark, base, store_root, compact_every)
-    return store.table_after(newest_version(spark, store_root))
+    return EventStore(spark, base, store_root).table_after(newest_version(spark, store_root))

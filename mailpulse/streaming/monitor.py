@@ -108,11 +108,11 @@ def stream_monitor(
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = None,
+    fan_in: int = 8,
     config: MonitorConfig = DEFAULT,
 ) -> StreamingQuery:
     """Start the streaming monitor; metrics and outboxes land under ``out``."""
-    store = EventStore(spark, base, f"{out}/store", compact_every)
+    store = EventStore(spark, base, f"{out}/store", fan_in)
 
     def run(polls: DataFrame, batch_id: int) -> None:
         evaluate_batch(store, polls, batch_id, runs, subscriptions, out, config)
@@ -170,7 +170,7 @@ def wall_clock_monitor(
     clock: Callable[[], object] | None = None,
     available_now: bool = False,
     interval: str = "15 minutes",
-    compact_every: int | None = None,
+    fan_in: int = 8,
     config: MonitorConfig = DEFAULT,
 ) -> StreamingQuery:
     """Monitor on processing time: each micro-batch merges its polls and evaluates at the wall clock.
@@ -180,7 +180,7 @@ def wall_clock_monitor(
     given.  Each batch writes its metrics under ``out/metrics`` and, when a
     rule fires, one message per global recipient under ``out/outbox``.
     """
-    store = EventStore(spark, base, f"{out}/store", compact_every)
+    store = EventStore(spark, base, f"{out}/store", fan_in)
 
     def run(polls: DataFrame, batch_id: int) -> None:
         store.commit(batch_id, polls)

@@ -1,13 +1,14 @@
-"""The streamed event store: the stored base table plus a folded delta of polled events.
+"""The streamed event store: the stored base table plus folded runs of polled events.
 
 Rewriting the whole event table per micro-batch would make every poll cost a
-full-table write.  Instead each micro-batch writes a new version of the
-*delta*: one row per polled id (plus NULL-id events) holding its first-seen
-kept columns and last-seen mutable columns, with the poll order keys that
-decided them.  Folding is order-aware, so the delta does not depend on how
-polls are grouped into micro-batches or in which order they arrive.  The
-current table is ``merge_events(base, delta)``, computed by readers (a join
-whose small side is the delta); :func:`compact` writes it out in full.
+full-table write.  Instead each micro-batch writes one *run*: a row per id it
+polled (plus NULL-id events) holding its first-seen kept columns and last-seen
+mutable columns, with the poll order keys that decided them.  Every so often a
+batch folds the newest runs into its own, so their number stays small while most
+batches write no more than they read.  Folding is order-aware and keeps the order
+keys, so the result depends neither on how polls are grouped into micro-batches
+or runs nor on the order in which they arrive.  The current table is
+``merge_events(base, folded runs)``, computed by readers.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from mailpulse.operators.flatten import flatten_events
 from mailpulse.operators.merge import merge_events
 from mailpulse.schema import EVENT_COLUMNS, KEPT_COLUMNS, UPDATED_COLUMNS
-from mailpulse.sources.writers import read_event_table, write_event_table
+from mailpulse.sources.writers import write_event_table
 
 ORDER_COLUMNS = ("landed_at", "poll_id", "position")
 
@@ -59,93 +60,75 @@ def fold_delta(rows: DataFrame) -> DataFrame:
 
 
 class EventStore:
-    """Versioned delta files under ``root``; version ``k`` is written by micro-batch ``k``.
-
-    With ``compact_every = N`` the batches ``N-1, 2N-1, ...`` also write the
-    whole current table as a new base (``root/base/b=k``) and the delta starts
-    empty again, so neither the delta nor the join against it grows without
-    bound.  Which base and delta a batch uses is a function of its id alone,
-    so a replayed batch rewrites exactly what it wrote before.  Events older
-    (in poll order) than a compaction are applied after it if they arrive
-    late; without compaction the store is fully order-independent.
+    """Runs of folded poll events under ``root``, and a record of them for each micro-batch.
+
+    When a batch finds ``fan_in - 1`` runs of one level, it folds them into its own run,
+    which then is of the next level; an event is so rewritten once per level.  A replayed
+    batch starts from the record of the one before it and rewrites exactly what it wrote.
     """
 
-    def __init__(self, spark: SparkSession, base: DataFrame, root: str, compact_every: int | None = None):
+    def __init__(self, spark: SparkSession, base: DataFrame, root: str, fan_in: int = 8):
         self.spark = spark
         self.base = base
         self.root = root.rstrip("/")
-        self.compact_every = compact_every
-
-    def delta_path(self, version: int) -> str:
-        return f"{self.root}/delta/v={version:012d}"
-
-    def base_path(self, version: int) -> str:
-        return f"{self.root}/base/b={version:012d}"
-
-    def read_delta(self, version: int | None) -> DataFrame | None:
-        if version is None or version < 0:
+        self.fan_in = fan_in
+
+    def runs_after(self, batch_id: int) -> list[tuple[int, int]]:
+        """(level, batch) of the runs that hold all events up to a micro-batch, oldest first."""
+        if batch_id < 0:
+            return []
+        record = self.spark.read.parquet(f"{self.root}/commits/batch={batch_id}")
+        return [tuple(run) for run in record.first().runs]
+
+    def read_runs(self, runs: list[tuple[int, int]]) -> DataFrame | None:
+        """The folded events of some runs."""
+        if not runs:
             return None
-        return self.spark.read.parquet(self.delta_path(version))
-
-    def write_delta(self, previous: DataFrame | None, polls: DataFrame, version: int) -> DataFrame:
-        """Fold ``polls`` into the previous delta and write it as ``version`` (overwrite)."""
+        rows = self.spark.read.parquet(*(f"{self.root}/runs/{batch:012d}" for _, batch in runs))
+        return rows if len(runs) == 1 else fold_delta(rows)
+
+    def write_run(self, batch_id: int, polls: DataFrame) -> list[tuple[int, int]]:
+        """Write a micro-batch's run; returns the runs that hold all events from then on."""
+        runs, level, absorbed = self.runs_after(batch_id - 1), 0, []
+        while sum(at == level for at, _ in runs) >= self.fan_in - 1:
+            absorbed += [run for run in runs if run[0] == level]
+            runs = [run for run in runs if run[0] != level]
+            level += 1
         rows = delta_rows(polls)
-        if previous is not None:
-            rows = previous.unionByName(rows)
-        fold_delta(rows).write.mode("overwrite").parquet(self.delta_path(version))
-        return self.read_delta(version)
-
-    def table(self, delta: DataFrame | None, base: DataFrame | None = None) -> DataFrame:
-        """The event table of a base (default: the original one) plus a delta."""
-        base = self.base if base is None else base
-        if delta is None:
-            return base.select(*EVENT_COLUMNS)
-        return merge_events(base, delta.select(*EVENT_COLUMNS))
-
-    # Versioned access by micro-batch id.
-
-    def _is_compaction(self, batch_id: int) -> bool:
-        n = self.compact_every
-        return bool(n) and batch_id % n == n - 1
-
-    def _base_version(self, batch_id: int) -> int | None:
-        """The newest compaction written before ``batch_id``, if any."""
-        if not self.compact_every:
-            return None
-        c = (batch_id // self.compact_every) * self.compact_every - 1
-        return c if c >= 0 else None
+        if absorbed:
+            rows = self.read_runs(absorbed).unionByName(rows)
+        fold_delta(rows).write.mode("overwrite").parquet(f"{self.root}/runs/{batch_id:012d}")
+        return [*runs, (level, batch_id)]
 
-    def base_before(self, batch_id: int) -> DataFrame:
-        c = self._base_version(batch_id)
-        return self.base if c is None else read_event_table(self.spark, self.base_path(c))
-
-    def delta_before(self, batch_id: int) -> DataFrame | None:
-        if batch_id == 0 or self._base_version(batch_id) == batch_id - 1:
-            return None
-        return self.read_delta(batch_id - 1)
-
-    def table_before(self, batch_id: int) -> DataFrame:
-        """The event table as the micro-batch ``batch_id`` finds it."""
-        return self.table(self.delta_before(batch_id), self.base_before(batch_id))
+    def record(self, batch_id: int, runs: list[tuple[int, int]]) -> None:
+        """Make a micro-batch's runs the current ones."""
+        rows = self.spark.createDataFrame([(runs,)], "runs array<struct<level: int, batch: bigint>>")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/batch={batch_id}")
 
     def commit(self, batch_id: int, polls: DataFrame) -> DataFrame:
-        """Fold a micro-batch into the store (and compact when due); returns the new delta."""
-        delta = self.write_delta(self.delta_before(batch_id), polls, batch_id)
-        if self._is_compaction(batch_id):
-            merged = self.table(delta, self.base_before(batch_id))
-            write_event_table(merged, self.base_path(batch_id), mode="overwrite")
-        return delta
+        """Fold a micro-batch into the store; returns all folded events."""
+        runs = self.write_run(batch_id, polls)
+        self.record(batch_id, runs)
+        return self.read_runs(runs)
 
     def table_after(self, batch_id: int) -> DataFrame:
         """The event table once micro-batch ``batch_id`` is committed."""
-        return self.table_before(batch_id + 1)
+        delta = self.read_runs(self.runs_after(batch_id))
+        if delta is None:
+            return self.base.select(*EVENT_COLUMNS)
+        return merge_events(self.base, delta.select(*EVENT_COLUMNS))
+
+    def table_before(self, batch_id: int) -> DataFrame:
+        """The event table as the micro-batch ``batch_id`` finds it."""
+        return self.table_after(batch_id - 1)
 
 
-def compact(store: EventStore, delta: DataFrame | None, path: str, source_paths=()) -> None:
+def write_current_table(store: EventStore, path: str, source_paths=()) -> None:
     """Write the full current table, partitioned by event date, to a new location."""
-    write_event_table(store.table(delta), path, source_paths=tuple(source_paths))
+    table = store.table_after(newest_version(store.spark, store.root))
+    write_event_table(table, path, source_paths=tuple(source_paths))
 
 
 def newest_version(spark: SparkSession, root: str) -> int:
-    """Id of the newest committed micro-batch under ``root`` (a single value)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/delta").select(F.max("v")).first()[0]
+    """Id of the newest committed micro-batch under ``root``, whether or not it had events."""
+    return spark.read.parquet(f"{root.rstrip('/')}/commits").select(F.max("batch")).first()[0]

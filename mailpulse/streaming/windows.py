@@ -18,7 +18,7 @@ from mailpulse.config import BOUNCE
 from mailpulse.operators.alerts import null_safe_join
 from mailpulse.schema import EVENT_SCHEMA
 from mailpulse.streaming.ingest import read_poll_stream
-from mailpulse.streaming.store import EventStore, delta_rows
+from mailpulse.streaming.store import EventStore, delta_rows, newest_version
 
 WINDOW = "15 minutes"
 
@@ -46,9 +46,10 @@ def window_counts(events: DataFrame) -> DataFrame:
 
 
 def update_windows(store: EventStore, polls: DataFrame, batch_id: int, out: str) -> None:
-    """Fold the batch into the delta and rewrite the affected window cells."""
-    previous = store.read_delta(batch_id - 1)
-    delta = store.write_delta(previous, polls, batch_id)
+    """Fold the batch into the store and rewrite the affected window cells."""
+    previous = store.read_runs(store.runs_after(batch_id - 1))
+    runs = store.write_run(batch_id, polls)
+    delta = store.read_runs(runs)
     touched_ids = delta_rows(polls).where(F.col("id").isNotNull()).select("id").distinct()
     new_cells = delta_rows(polls).where(F.col("id").isNull())
     affected_rows = delta.join(touched_ids, "id")
@@ -63,6 +64,7 @@ def update_windows(store: EventStore, polls: DataFrame, batch_id: int, out: str)
         kept = null_safe_join(old, cells, ["project_id", "window_start"], "left_anti")
         fresh = kept.unionByName(fresh)
     fresh.write.mode("overwrite").parquet(path)
+    store.record(batch_id, runs)
 
 
 def stream_bounce_windows(
@@ -84,7 +86,5 @@ def stream_bounce_windows(
 
 
 def latest_windows(spark: SparkSession, out: str) -> DataFrame:
-    """The window table written by the newest micro-batch."""
-    tables = spark.read.parquet(f"{out}/windows")
-    newest = tables.select(F.max("batch")).scalar()
-    return tables.where(F.col("batch") == newest).drop("batch")
+    """The window table written by the newest micro-batch, which may have no window left."""
+    return spark.read.parquet(f"{out}/windows/batch={newest_version(spark, f'{out}/store'):012d}")

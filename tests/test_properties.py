@@ -56,8 +56,8 @@ def test_partitioned_table_round_trip(spark, sf_small):
 def test_replayed_batch_rewrites_same_delta(spark, sf_small, tmp_path):
     t = Tables(spark, sf_small)
     store = EventStore(spark, t.events, str(tmp_path))
-    first = rows_of(store.write_delta(None, t.polls, 0).drop("first_key", "last_key"))
-    again = rows_of(store.write_delta(None, t.polls, 0).drop("first_key", "last_key"))
+    first = rows_of(store.commit(0, t.polls).drop("first_key", "last_key"))
+    again = rows_of(store.commit(0, t.polls).drop("first_key", "last_key"))
     assert first == again
-    table = store.table(store.read_delta(0))
+    table = store.table_after(0)
     assert rows_of(table) == rows_of(jobs.poll_ingest(spark, sf_small))

@@ -9,6 +9,7 @@ from helpers import events_df, polls_df, rows_of, ts
 from mailpulse.plans.monitor import ingest_polls
 from mailpulse.schema import EVENT_COLUMNS
 from mailpulse.streaming import dedup, ingest, windows
+from mailpulse.streaming.store import EventStore
 
 STORED = [dict(id="e1", name="email.sent", project_id="p1", email_id="m1", timestamp=ts("2024-03-29T00:00:00"))]
 
@@ -42,8 +43,8 @@ def land(spark, folder, polls):
         os.utime(path + ".parquet", (stamp, stamp))
 
 
-@pytest.mark.parametrize("compact_every", [None, 2, 3])
-def test_stream_ingest_equals_batch_and_restarts(spark, compact_every):
+@pytest.mark.parametrize("fan_in", [2, 8])
+def test_stream_ingest_equals_batch_and_restarts(spark, fan_in):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, root, ckpt = (os.path.join(scratch, d) for d in ("landing", "store", "ckpt"))
     os.makedirs(landing)
@@ -51,16 +52,38 @@ def test_stream_ingest_equals_batch_and_restarts(spark, compact_every):
     polls = made_up_polls()
     land(spark, landing, polls[:2])
     ingest.stream_ingest(spark, base, landing, root, ckpt, max_files_per_trigger=1,
-                         compact_every=compact_every).awaitTermination()
+                         fan_in=fan_in).awaitTermination()
     land(spark, landing, polls[2:])
     ingest.stream_ingest(spark, base, landing, root, ckpt, max_files_per_trigger=1,
-                         compact_every=compact_every).awaitTermination()
-    streamed = ingest.current_table(spark, base, root, compact_every).select(*EVENT_COLUMNS)
+                         fan_in=fan_in).awaitTermination()
+    streamed = ingest.current_table(spark, base, root).select(*EVENT_COLUMNS)
     batch = ingest_polls(base, polls_df(spark, polls))
     assert rows_of(streamed) == rows_of(batch)
     assert streamed.count() == 4
 
 
+@pytest.mark.parametrize("fan_in", [2, 8])
+def test_late_polls_and_empty_batches(spark, fan_in, tmp_path):
+    base, polls = events_df(spark, STORED), made_up_polls()
+    store = EventStore(spark, base, str(tmp_path), fan_in)
+    store.commit(0, polls_df(spark, [polls[2]]))
+    assert rows_of(ingest.current_table(spark, base, str(tmp_path))) == rows_of(base)
+    for batch, poll in enumerate([polls[3], polls[1], polls[0], polls[2]], 1):
+        store.commit(batch, polls_df(spark, [poll]))
+    current = ingest.current_table(spark, base, str(tmp_path)).select(*EVENT_COLUMNS)
+    assert rows_of(current) == rows_of(ingest_polls(base, polls_df(spark, polls)))
+    assert spark.read.parquet(f"{tmp_path}/runs/000000000004").count() == 0  # no events in it, so nothing to write
+
+
+def test_windows_go_when_their_bounces_do(spark, tmp_path):
+    event = {"id": "a", "name": "email.bounce", "emailId": "m", "createdAt": "2024-03-29T01:00:00Z"}
+    store = EventStore(spark, events_df(spark, []), f"{tmp_path}/store")
+    for batch, name in enumerate(["email.bounce", "email.delivery"]):
+        polls = polls_df(spark, [(batch, f"2024-03-30T0{batch}:00:00", {"events": [event | {"name": name}]})])
+        windows.update_windows(store, polls, batch, str(tmp_path))
+        assert windows.latest_windows(spark, str(tmp_path)).count() == 1 - batch
+
+
 def test_stream_dedup_keeps_first_sighting(spark):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(scratch, "landing")
