@@ -17,11 +17,14 @@ def strip(col: Column) -> Column:
 def percent(rate: Column, decimals: int = 2) -> Column:
     """``rate`` times 100 with fixed decimals and no grouping separators.
 
-    The pattern form of ``format_number`` rounds the exact double value, which
-    matches the usual ``'{:.2%}'`` rendering; ``format_string('%.2f')`` does not.
+    The exact double value is rounded, half up. The pattern form of ``format_number``
+    rounds ties to even, so a tie is raised a little first; only odd multiples of
+    ``0.5 ** (decimals + 1)`` can be one.
     """
     pattern = "0." + "0" * decimals if decimals else "0"
-    return F.call_function("format_number", rate * F.lit(100.0), F.lit(pattern))
+    value = rate * F.lit(100.0)
+    tie = (value * F.lit(2.0 ** (decimals + 1))) % 2 == 1
+    return F.call_function("format_number", value + F.when(tie, 10.0 ** -(decimals + 2)).otherwise(0.0), F.lit(pattern))
 
 
 def threshold_text(value: float) -> str:

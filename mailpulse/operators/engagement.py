@@ -57,19 +57,18 @@ def delivered_and_bounced(events: DataFrame) -> DataFrame:
 
 
 def engagement_funnel(events: DataFrame) -> DataFrame:
-    """Per project with sends: distinct messages per outcome and outcome rates."""
+    """Per project with sends: distinct messages per outcome and outcome rates.
+
+    A send without a message id makes its project appear but counts as no message.
+    """
     names = {"sent": SENT, "delivered": DELIVERY, "bounced": BOUNCE, "opened": OPEN, "clicked": CLICK, "complained": COMPLAINT}
-    rows = (
-        filter_event_name(events, *names.values())
-        .where(F.col("email_id").isNotNull())
-        .select("project_id", "name", "email_id")
-        .distinct()
-    )
+    rows = filter_event_name(events, *names.values()).select("project_id", "name", "email_id").distinct()
     counts = rows.groupBy("project_id").agg(
-        *[F.count_if(F.col("name") == n).alias(k) for k, n in names.items()]
+        F.bool_or(F.col("name") == SENT).alias("has_sends"),
+        *[F.count_if((F.col("name") == n) & F.col("email_id").isNotNull()).alias(k) for k, n in names.items()],
     )
     sent = F.col("sent")
-    return counts.where(sent > 0).select(
+    return counts.where("has_sends").select(
         "project_id",
         *names.keys(),
         rate(F.col("delivered"), sent).alias("delivery_rate"),

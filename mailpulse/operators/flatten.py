@@ -29,9 +29,13 @@ FIELD_PATHS = {
 _TIMESTAMP_COLUMNS = {"created_at", "timestamp", "data_bounced_at"}
 
 
+# A whole date and time; a bare year or time of day would also cast to some timestamp.
+_DATE_AND_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+
 def instant(text: Column) -> Column:
-    """ISO-8601 text to a UTC timestamp (offsets applied); NULL when unparseable."""
-    return text.try_cast("timestamp")
+    """ISO-8601 date and time to a UTC timestamp (offsets applied); NULL when it is not one."""
+    return F.when(text.rlike(_DATE_AND_TIME), text.try_cast("timestamp"))
 
 
 def require_instant(text: Column, what: str) -> Column:

@@ -60,13 +60,13 @@ WITH m AS ({PROJECT_BOUNCE_METRICS_SQL})
 SELECT project_id, 1::BIGINT AS position, '7d' AS rule,
   CASE WHEN rate_7d > 0.075 THEN 'CRITICAL' ELSE 'WARNING' END AS severity,
   CASE WHEN rate_7d > 0.075 THEN 'CRITICAL' ELSE 'WARNING' END || ': 7-Day Bounce Rate is '
-    || printf('%.2f', rate_7d * 100) || '% (> ' || CASE WHEN rate_7d > 0.075 THEN '7.5' ELSE '5.0' END || '%)' AS message
+    || printf('%.2f', rate_7d * 100 + CASE WHEN rate_7d * 800 % 2 = 1 THEN 0.001 ELSE 0 END) || '% (> ' || CASE WHEN rate_7d > 0.075 THEN '7.5' ELSE '5.0' END || '%)' AS message
 FROM m WHERE rate_7d > 0.05
 UNION ALL
 SELECT project_id, 2, 'all',
   CASE WHEN rate_all > 0.06 THEN 'CRITICAL' ELSE 'WARNING' END,
   CASE WHEN rate_all > 0.06 THEN 'CRITICAL' ELSE 'WARNING' END || ': All-Time Bounce Rate is '
-    || printf('%.2f', rate_all * 100) || '% (> ' || CASE WHEN rate_all > 0.06 THEN '6.0' ELSE '4.0' END || '%)'
+    || printf('%.2f', rate_all * 100 + CASE WHEN rate_all * 800 % 2 = 1 THEN 0.001 ELSE 0 END) || '% (> ' || CASE WHEN rate_all > 0.06 THEN '6.0' ELSE '4.0' END || '%)'
 FROM m WHERE rate_all > 0.04
 UNION ALL
 SELECT project_id, 3, 'recent', 'INFO', 'INFO: ' || bounced_16m || ' bounce(s) detected in last 16 minutes.'
@@ -202,13 +202,13 @@ WITH m AS ({metrics_sql})
 SELECT {keys}, 1::BIGINT AS position, '7d' AS rule,
   CASE WHEN rate_7d > 0.075 THEN 'CRITICAL' ELSE 'WARNING' END AS severity,
   CASE WHEN rate_7d > 0.075 THEN 'CRITICAL' ELSE 'WARNING' END || ': 7-Day Bounce Rate is '
-    || printf('%.2f', rate_7d * 100) || '% (> ' || CASE WHEN rate_7d > 0.075 THEN '7.5' ELSE '5.0' END || '%)' AS message
+    || printf('%.2f', rate_7d * 100 + CASE WHEN rate_7d * 800 % 2 = 1 THEN 0.001 ELSE 0 END) || '% (> ' || CASE WHEN rate_7d > 0.075 THEN '7.5' ELSE '5.0' END || '%)' AS message
 FROM m WHERE rate_7d > 0.05
 UNION ALL
 SELECT {keys}, 2, 'all',
   CASE WHEN rate_all > 0.06 THEN 'CRITICAL' ELSE 'WARNING' END,
   CASE WHEN rate_all > 0.06 THEN 'CRITICAL' ELSE 'WARNING' END || ': All-Time Bounce Rate is '
-    || printf('%.2f', rate_all * 100) || '% (> ' || CASE WHEN rate_all > 0.06 THEN '6.0' ELSE '4.0' END || '%)'
+    || printf('%.2f', rate_all * 100 + CASE WHEN rate_all * 800 % 2 = 1 THEN 0.001 ELSE 0 END) || '% (> ' || CASE WHEN rate_all > 0.06 THEN '6.0' ELSE '4.0' END || '%)'
 FROM m WHERE rate_all > 0.04
 UNION ALL
 SELECT {keys}, 3, 'recent', 'INFO', 'INFO: ' || bounced_16m || ' bounce(s) detected in last 16 minutes.'
@@ -263,7 +263,7 @@ GROUP BY 1
 
 ENGAGEMENT_FUNNEL_SQL = """
 WITH c AS (
-  SELECT project_id,
+  SELECT project_id, count(*) FILTER (WHERE name = 'email.sent') AS sent_rows,
     count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent,
     count(DISTINCT email_id) FILTER (WHERE name = 'email.delivery') AS delivered,
     count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced,
@@ -271,11 +271,11 @@ WITH c AS (
     count(DISTINCT email_id) FILTER (WHERE name = 'email.click') AS clicked,
     count(DISTINCT email_id) FILTER (WHERE name = 'email.complaint') AS complained
   FROM mail_events GROUP BY project_id)
-SELECT *, CASE WHEN sent > 0 THEN delivered / sent ELSE 0.0 END AS delivery_rate,
+SELECT * EXCLUDE (sent_rows), CASE WHEN sent > 0 THEN delivered / sent ELSE 0.0 END AS delivery_rate,
   CASE WHEN sent > 0 THEN opened / sent ELSE 0.0 END AS open_rate,
   CASE WHEN sent > 0 THEN clicked / sent ELSE 0.0 END AS click_rate,
   CASE WHEN sent > 0 THEN complained / sent ELSE 0.0 END AS complaint_rate
-FROM c WHERE sent > 0
+FROM c WHERE sent_rows > 0
 """
 
 HOURLY_EVENT_COUNTS_SQL = """
@@ -463,8 +463,8 @@ bl AS (SELECT coalesce(list({_TS_TEXT} || ' | ' || coalesce(contact_email, 'None
 SELECT array_to_string(
   ['ACHTUNG: Email Bounce-Rate Warnung/Critical', ''] || al.lines ||
   ['', '--- Metrics ---',
-   '7 Days: ' || printf('%.2f', m.rate_7d * 100) || '% (' || m.bounced_7d || '/' || m.sent_7d || ')',
-   'All Time: ' || printf('%.2f', m.rate_all * 100) || '% (' || m.bounced_all || '/' || m.sent_all || ')',
+   '7 Days: ' || printf('%.2f', m.rate_7d * 100 + CASE WHEN m.rate_7d * 800 % 2 = 1 THEN 0.001 ELSE 0 END) || '% (' || m.bounced_7d || '/' || m.sent_7d || ')',
+   'All Time: ' || printf('%.2f', m.rate_all * 100 + CASE WHEN m.rate_all * 800 % 2 = 1 THEN 0.001 ELSE 0 END) || '% (' || m.bounced_all || '/' || m.sent_all || ')',
    'Recent 16min Bounces: ' || m.bounced_16m, '', '--- Recent Bounces ---'] || bl.lines,
   chr(10)) AS body,
   al.n AS alert_count
@@ -481,8 +481,8 @@ bl AS (SELECT project_id, list({_TS_TEXT} || ' | ' || coalesce(contact_email, 'N
 SELECT m.project_id, array_to_string(
   ['ACHTUNG: Email Bounce-Rate Warnung/Critical', ''] || al.lines ||
   ['', '--- Metrics ---',
-   '7 Days: ' || printf('%.2f', m.rate_7d * 100) || '% (' || m.bounced_7d || '/' || m.sent_7d || ')',
-   'All Time: ' || printf('%.2f', m.rate_all * 100) || '% (' || m.bounced_all || '/' || m.sent_all || ')',
+   '7 Days: ' || printf('%.2f', m.rate_7d * 100 + CASE WHEN m.rate_7d * 800 % 2 = 1 THEN 0.001 ELSE 0 END) || '% (' || m.bounced_7d || '/' || m.sent_7d || ')',
+   'All Time: ' || printf('%.2f', m.rate_all * 100 + CASE WHEN m.rate_all * 800 % 2 = 1 THEN 0.001 ELSE 0 END) || '% (' || m.bounced_all || '/' || m.sent_all || ')',
    'Recent 16min Bounces: ' || m.bounced_16m, '', '--- Recent Bounces ---'] || coalesce(bl.lines, []),
   chr(10)) AS body
 FROM m JOIN al ON al.project_id IS NOT DISTINCT FROM m.project_id

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 def parse_bodies(polls: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body) and ``events`` (its events array, or NULL).
 
-    ``events`` is NULL when the key is missing, JSON null, or not an array.
+    ``events`` is NULL when the key is missing, JSON null, or not an array. Where an
+    object repeats a key, its last value counts.
     """
+    polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.parse_json("body")
     return polls.withColumn("doc", doc).withColumn(
         "events", F.try_variant_get("doc", "$.events", "array<variant>")

@@ -1,6 +1,7 @@
 """Alert rules, report text and fan-out on small made-up metrics and subscriptions."""
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 from helpers import UTC, events_df, ts
 from mailpulse.functions.text import percent, timestamp_text
@@ -8,11 +9,12 @@ from mailpulse.operators.alerts import alert_messages, fan_out_recipients, recip
 from mailpulse.operators.metrics import bounce_counts, recent_bounces
 
 
-def test_percent_matches_python_rounding(spark):
-    values = [i / d for d in (3, 7, 32, 64, 200, 999) for i in range(0, d + 1, max(1, d // 13))]
+def test_percent_rounds_half_up(spark):
+    values = [5 / 32, *(i / d for d in (3, 7, 32, 64, 200, 999) for i in range(0, d + 1, max(1, d // 13)))]
     df = spark.createDataFrame([(v,) for v in values], "r double")
     got = [r.p for r in df.select(percent(df.r).alias("p")).collect()]
-    assert got == [f"{v:.2%}"[:-1] for v in values]
+    assert got == [str(Decimal(v * 100).quantize(Decimal("0.01"), ROUND_HALF_UP)) for v in values]
+    assert got[0] == "15.63"
 
 
 def test_timestamp_text_like_str_of_datetime(spark):

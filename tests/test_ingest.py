@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from helpers import UTC, polls_df
 from mailpulse.operators.flatten import flatten_events
@@ -79,6 +80,24 @@ def test_invalid_timestamp_fails(spark):
         flatten_events(polls_df(spark, bounced)).select("id").collect()
 
 
+@pytest.mark.parametrize("text", ["10:15", "2024", "2024-03", "2024-03-29"])
+def test_part_of_a_timestamp_fails(spark, text):
+    polls = polls_df(spark, [(9, "2024-03-30T00:00:00", {"events": [{"id": "x", "createdAt": text}]})])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        flatten_events(polls).collect()
+
+
+def test_whole_timestamps_pass(spark):
+    texts = ["2024-03-29T10:00:00Z", "2024-03-29T11:00:00+01:00", "2024-03-29T10:00:00.000Z", "2024-03-29 10:00:00"]
+    polls = polls_df(spark, [(9, "2024-03-30T00:00:00", {"events": [{"id": "x", "createdAt": t} for t in texts]})])
+    assert [r.n for r in flatten_events(polls).groupBy("created_at").agg(F.count("*").alias("n")).collect()] == [4]
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    polls = polls_df(spark, [(9, "2024-03-30T00:00:00", '{"events": [{"id": "a", "id": "b"}]}')])
+    assert flatten_events(polls).first().id == "b"
+
+
 def test_invalid_json_body_fails(spark):
     bad = [(9, "2024-03-30T00:00:00", '{"events": [')]
     with pytest.raises((PySparkException, Py4JJavaError)):

@@ -5,7 +5,7 @@ import math
 import random
 
 from helpers import UTC, events_df, norm
-from mailpulse.operators.engagement import contact_engagement_sessions
+from mailpulse.operators.engagement import contact_engagement_sessions, engagement_funnel
 from mailpulse.operators.rates import exact_percentile_disc
 
 
@@ -61,3 +61,13 @@ def test_sessions_match_brute_force_across_days(spark):
         for r in contact_engagement_sessions(events_df(spark, rows)).collect()
     )
     assert got == sorted(norm(s) for s in brute_sessions(rows, dt.timedelta(minutes=30)))
+
+
+def test_funnel_has_projects_whose_sends_have_no_message(spark):
+    rows = [
+        dict(id="1", name="email.sent", project_id="p1"),
+        dict(id="2", name="email.open", project_id="p1", email_id="m1"),
+        dict(id="3", name="email.open", project_id="p2", email_id="m2"),
+    ]
+    found = engagement_funnel(events_df(spark, rows)).collect()
+    assert [(r.project_id, r.sent, r.opened, r.open_rate) for r in found] == [("p1", 0, 1, 0.0)]
