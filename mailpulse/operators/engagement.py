@@ -11,6 +11,7 @@ from mailpulse.config import BOUNCE, CLICK, COMPLAINT, DELIVERY, OPEN, SENT
 from mailpulse.functions.addresses import normalized_email
 from mailpulse.operators.metrics import filter_event_name, rate
 from mailpulse.schema import EVENT_COLUMNS
+from mailpulse.session import reliable_checkpoint
 
 # Message statuses from strongest to weakest, with the event name that sets each.
 STATUS_ORDER = [
@@ -127,8 +128,9 @@ def contact_engagement_sessions(events: DataFrame, gap: timedelta = timedelta(mi
 
     Sessions are first built per contact and UTC day in parallel, then the
     day pieces are joined where less than ``gap`` separates them.  A contact
-    receiving much of the mail is thus spread over many tasks, and the final
-    per-contact pass only sees the (far fewer) day pieces.
+    receiving much of the mail is thus spread over many tasks, and the
+    per-contact pass only sees the (far fewer) day pieces.  Its session numbers
+    go back to the messages of each piece, which are then counted.
     """
     gap_us = int(gap / timedelta(microseconds=1))
     rows = (
@@ -140,31 +142,33 @@ def contact_engagement_sessions(events: DataFrame, gap: timedelta = timedelta(mi
     )
     w = Window.partitionBy("contact_id", "chunk").orderBy("t")
     split = (F.col("t") - F.lag("t").over(w)) > gap_us
-    pieces = (
+    piece = ["contact_id", "chunk", "sid"]
+    messages = reliable_checkpoint(
         rows.withColumn("new", F.coalesce(split, F.lit(True)).cast("int"))
         .withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("contact_id", "chunk", "sid")
+        .groupBy(*piece, "email_id")
         .agg(
             F.min("t").alias("s"),
             F.max("t").alias("e"),
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("name") == CLICK).alias("clicks"),
-            F.collect_set("email_id").alias("emails"),
         )
     )
+    pieces = messages.groupBy(*piece).agg(F.min("s").alias("s"), F.max("e").alias("e"))
     wc = Window.partitionBy("contact_id").orderBy("s")
     prev_end = F.max("e").over(wc.rowsBetween(Window.unboundedPreceding, -1))
-    joined = (
+    sessions = (
         pieces.withColumn("new", F.when(prev_end.isNull() | ((F.col("s") - prev_end) > gap_us), 1).otherwise(0))
         .withColumn("session", F.sum("new").over(wc.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(*piece, "session")
+    )
+    totals = [F.min("s").alias("s"), F.max("e").alias("e"), F.sum("events").alias("events"), F.sum("clicks").alias("clicks")]
+    joined = (
+        messages.join(sessions, piece)
+        .groupBy("contact_id", "session", "email_id")
+        .agg(*totals)
         .groupBy("contact_id", "session")
-        .agg(
-            F.min("s").alias("s"),
-            F.max("e").alias("e"),
-            F.sum("events").alias("events"),
-            F.sum("clicks").alias("clicks"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("emails")))).alias("messages"),
-        )
+        .agg(*totals, F.count("email_id").alias("messages"))
     )
     return joined.select(
         "contact_id",

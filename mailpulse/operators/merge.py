@@ -44,8 +44,12 @@ def fold_polls(flat: DataFrame, order: tuple[str, ...] = POLL_ORDER) -> DataFram
 
 
 def _apply_updates(target: DataFrame, updates: DataFrame, guard=None) -> DataFrame:
-    """Overwrite the mutable columns of target rows whose id matches ``updates``."""
-    joined = target.join(updates, on="id", how="left")
+    """Overwrite the mutable columns of target rows whose id matches ``updates``.
+
+    Rows without an id match nothing and pass by the join, where they would meet in one task.
+    """
+    loose = target.where(F.col("id").isNull()).select(*EVENT_COLUMNS)
+    joined = target.where(F.col("id").isNotNull()).join(updates, on="id", how="left")
     matched = F.col("_matched")
     if guard is not None:
         # A filter, not a column, so that it runs even when columns are pruned.
@@ -57,7 +61,7 @@ def _apply_updates(target: DataFrame, updates: DataFrame, guard=None) -> DataFra
             cols.append(F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    return joined.select(*cols)
+    return joined.select(*cols).unionByName(loose)
 
 
 def merge_update_matched(target: DataFrame, batch: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,38 +18,41 @@ KNOWN_EVENT_KEYS = ["id", "name", "projectId", "contactId", "emailId", "createdA
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Non-NULL ids stored more than once: copies, distinct variants, conflicting flag.
 
-    Variants compare whole rows (all fifteen columns, NULL equal to NULL).
+    Variants compare whole rows (all fifteen columns, NULL equal to NULL).  Ids are
+    counted first, so only rows of repeated ids are shuffled whole.
     """
-    return (
+    repeated = (
         events.where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(F.struct(*EVENT_COLUMNS)).alias("variants"))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
+    )
+    return (
+        events.join(repeated, "id")
+        .select("copies", *EVENT_COLUMNS)
+        .distinct()
+        .groupBy("id", "copies")
+        .agg(F.count(F.lit(1)).alias("variants"))
         .select("id", "copies", "variants", (F.col("variants") > 1).alias("conflicting"))
     )
 
 
 def event_column_profile(events: DataFrame) -> DataFrame:
-    """Rows, NULLs and exact distinct non-NULL values of every column, in one scan."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in EVENT_COLUMNS:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-    wide = events.agg(*aggs)
-    per_col = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("ord"),
-                F.lit(c).alias("column_name"),
-                F.col(f"n_{c}").alias("nulls"),
-                F.col(f"d_{c}").alias("distinct_values"),
-            )
-            for i, c in enumerate(EVENT_COLUMNS)
-        ]
-    )
-    return wide.select("rows", F.inline(per_col)).select(
-        "column_name", "rows", "nulls", F.col("distinct_values").cast("bigint").alias("distinct_values")
-    )
+    """Rows, NULLs and exact distinct non-NULL values of every column.
+
+    Each column is counted from a scan of its own that reads nothing else; counting all
+    of them at once would multiply every row by the number of columns.
+    """
+
+    def profile(column: str) -> DataFrame:
+        values = events.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+        ).select(F.lit(column).alias("column_name"), "rows", "nulls", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(profile, EVENT_COLUMNS))
 
 
 def poll_event_counts(polls: DataFrame) -> DataFrame:

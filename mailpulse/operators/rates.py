@@ -139,51 +139,54 @@ def send_bounce_delays(events: DataFrame) -> DataFrame:
     )
 
 
-def exact_percentile_disc(df: DataFrame, keys: list[str], value: str, q: float) -> DataFrame:
-    """Exact discrete percentile per group without gathering a group in one task.
-
-    Returns ``*keys, value`` holding the smallest value whose rank reaches
-    ``ceil(q * n)`` (the lower middle value for q = 0.5 and even n).  Rows are
-    range-partitioned on (keys, value), so a large group spans many tasks;
-    per-partition counts (a small table) locate the one partition holding the
-    wanted rank of each group, and only that partition is ranked locally.
-    The partitioned rows are checkpointed so both passes see the same split.
+def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """How often (``n``) each non-NULL value occurs per group, and the ``part`` it lies in.
+
+    Parts are ranges of (keys, value), so a large group spans many tasks while equal
+    values are one row.  The result is checkpointed, so that all uses see the same parts.
     """
-    rows = df.select(*keys, value).where(F.col(value).isNotNull())
-    ranged = reliable_checkpoint(
-        rows.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
-    )
-    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
-    by_key = Window.partitionBy(*keys)
-    before = F.coalesce(
-        F.sum("_c").over(by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    return reliable_checkpoint(
+        counts.repartitionByRange(*keys, value).withColumn("part", F.spark_partition_id())
     )
-    target = F.ceil(F.sum("_c").over(by_key) * F.lit(q)).cast("bigint")
+
+
+def percentile_of_counts(counts: DataFrame, keys: list[str], value: str, q: float) -> DataFrame:
+    """Exact discrete percentile per group from :func:`value_counts`: ``*keys, value``.
+
+    It is the smallest value whose rank reaches ``ceil(q * n)`` (the lower middle value
+    for q = 0.5 and even n).  The sums of the parts (a small table) tell which one holds
+    the wanted rank of each group, and only that one is ranked.
+    """
+    parts = counts.groupBy("part", *keys).agg(F.sum("n").alias("held"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("held").over(group.orderBy("part").rowsBetween(Window.unboundedPreceding, 0))
+    rank = F.ceil(F.sum("held").over(group) * F.lit(q)).cast("bigint")
     located = (
-        counts.select("_pid", *keys, "_c", before.alias("_before"), target.alias("_r"))
-        .where((F.col("_before") < F.col("_r")) & (F.col("_r") <= F.col("_before") + F.col("_c")))
-        .drop("_c")
+        parts.select("part", *keys, (upto - F.col("held")).alias("before"), upto.alias("upto"), rank.alias("rank"))
+        .where((F.col("before") < F.col("rank")) & (F.col("rank") <= F.col("upto")))
+        .drop("upto")
+    )
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy("part", *keys).orderBy(value))
+    return (
+        null_safe_join(counts, located, ["part", *keys])
+        .withColumn("reached", reached)
+        .where((F.col("reached") >= F.col("rank")) & (F.col("reached") - F.col("n") < F.col("rank")))
+        .select(*keys, value)
     )
-    candidates = null_safe_join(ranged, located, ["_pid", *keys])
-    local = F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(value))
-    ranked = candidates.withColumn("_rank", F.col("_before") + local)
-    return ranked.where(F.col("_rank") == F.col("_r")).select(*keys, value)
 
 
 def bounce_delay_by_type(events: DataFrame) -> DataFrame:
     """Exact count, mean, lower median and maximum send-to-bounce delay per bounce type."""
-    delays = send_bounce_delays(events)
-    summary = delays.groupBy("data_bounce_type").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.avg("delay_s").alias("mean_s"),
+    by = ["data_bounce_type"]
+    counts = value_counts(send_bounce_delays(events), by, "delay_s")
+    summary = counts.groupBy(*by).agg(
+        F.sum("n").alias("pairs"),
+        (F.sum(F.col("delay_s") * F.col("n")) / F.sum("n")).alias("mean_s"),
         F.max("delay_s").alias("max_s"),
     )
-    median = exact_percentile_disc(delays, ["data_bounce_type"], "delay_s", 0.5).withColumnRenamed(
-        "delay_s", "median_s"
-    )
-    return null_safe_join(summary, median, ["data_bounce_type"], "left").select(
-        "data_bounce_type", "pairs", "mean_s", "median_s", "max_s"
-    )
+    median = percentile_of_counts(counts, by, "delay_s", 0.5).withColumnRenamed("delay_s", "median_s")
+    return null_safe_join(summary, median, by).select(*by, "pairs", "mean_s", "median_s", "max_s")
 
 
 def approx_bounce_delay_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:

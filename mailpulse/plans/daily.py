@@ -1,10 +1,9 @@
 """A daily bounce-rate table kept current by recomputing only the days a batch touches.
 
 The table is stored partitioned by ``day``.  A batch of polls changes the
-counts of the days of (a) stored rows whose id it matches (their timestamp is
-kept, but name or email_id may change) and (b) the rows it inserts.  Only those
-days are recomputed from the merged table and written with dynamic partition
-overwrite; a day left without sends or bounces is written as a marker row
+counts of the days of (a) stored rows whose name or email_id it changes (their
+timestamp is kept) and (b) the rows it inserts.  Only the rows of those days are
+merged and recomputed, and written with dynamic partition overwrite; a day left without sends or bounces is written as a marker row
 (``present`` false) so that rerunning the same update gives the same table.
 """
 
@@ -13,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailpulse.operators.merge import merge_events, merge_insert_new
+from mailpulse.operators.merge import merge_insert_new, merge_update_matched
 from mailpulse.operators.rates import daily_bounce_rates
+from mailpulse.session import reliable_checkpoint
 
 
 def _store(rates: DataFrame, path: str, mode: str) -> None:
@@ -33,9 +33,10 @@ def write_daily_rates(events: DataFrame, path: str) -> None:
 
 
 def touched_days(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """UTC days whose rows a folded batch updates or inserts."""
-    ids = batch.where(F.col("id").isNotNull()).select("id").distinct()
-    updated = target.join(ids, "id", "left_semi").select("timestamp")
+    """UTC days whose counts a folded batch can change."""
+    new = batch.select("id", F.col("name").alias("new_name"), F.col("email_id").alias("new_email_id"))
+    same = F.col("name").eqNullSafe(F.col("new_name")) & F.col("email_id").eqNullSafe(F.col("new_email_id"))
+    updated = target.join(new, "id").where(~same).select("timestamp")
     inserted = merge_insert_new(target, batch).select("timestamp")
     return (
         updated.unionByName(inserted)
@@ -46,11 +47,15 @@ def touched_days(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def update_daily_rates(target: DataFrame, batch: DataFrame, path: str) -> None:
-    """Apply a folded batch to the daily table at ``path``, rewriting only touched days."""
-    days = touched_days(target, batch)
-    merged = merge_events(target, batch).withColumn("day", F.to_date("timestamp"))
-    relevant = merged.join(days, "day", "left_semi").drop("day")
-    recomputed = daily_bounce_rates(relevant).withColumn("present", F.lit(True))
+    """Apply a folded batch to the daily table at ``path``, rewriting only touched days.
+
+    Where ``target`` has its partition column ``event_date``, only touched partitions are read.
+    """
+    days = reliable_checkpoint(touched_days(target, batch))
+    day = F.col("event_date") if "event_date" in target.columns else F.to_date("timestamp")
+    stored = target.withColumn("day", day).join(days, "day", "left_semi")
+    merged = merge_update_matched(stored, batch).unionByName(merge_insert_new(target, batch))
+    recomputed = daily_bounce_rates(merged).withColumn("present", F.lit(True))
     markers = days.join(recomputed.select("day"), "day", "left_anti").select(
         "day",
         F.lit(0).cast("bigint").alias("sent"),

@@ -13,11 +13,12 @@ from mailpulse.operators import metrics as mt
 from mailpulse.operators import quality as qa
 from mailpulse.operators import rates as rt
 from mailpulse.operators.flatten import flatten_events
+from mailpulse.operators.merge import POLL_ORDER
 from mailpulse.operators.replay import replay_metrics
 from mailpulse.plans import daily
 from mailpulse.plans import monitor as mon
 from mailpulse.schema import EVENT_COLUMNS
-from mailpulse.session import work_path
+from mailpulse.session import reliable_checkpoint, work_path
 from mailpulse.sources.envelopes import read_event_envelopes as envelopes
 from mailpulse.sources.tables import Tables
 from mailpulse.sources.writers import read_event_table, write_event_table, write_outbox
@@ -221,8 +222,8 @@ def project_monitor_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _replay(spark: SparkSession, tables_dir: str, by=()) -> DataFrame:
     t = Tables(spark, tables_dir)
-    flat = flatten_events(t.polls, "landed_at")
-    metrics = replay_metrics(t.events, flat, t.runs, by)
+    flat = flatten_events(t.polls, "landed_at").select(*POLL_ORDER, "id", "project_id", "timestamp", "name", "email_id")
+    metrics = replay_metrics(t.events, reliable_checkpoint(flat), t.runs, by)
     return metrics.withColumn("alerted", al.alert_count() > 0)
 
 

@@ -6,7 +6,7 @@ import random
 
 from helpers import UTC, events_df, norm
 from mailpulse.operators.engagement import contact_engagement_sessions, engagement_funnel
-from mailpulse.operators.rates import exact_percentile_disc
+from mailpulse.operators.rates import percentile_of_counts, value_counts
 
 
 def test_exact_percentile_matches_sorting(spark):
@@ -16,8 +16,9 @@ def test_exact_percentile_matches_sorting(spark):
     rows += [(None, float(v)) for v in (5, 1, 3, 3)]
     rows += [("tiny", 2.0), ("pair", 9.0), ("pair", 1.0)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    counts = value_counts(df, ["k"], "v")
     for q in (0.5, 0.9, 0.99):
-        got = {r.k: r.v for r in exact_percentile_disc(df, ["k"], "v", q).collect()}
+        got = {r.k: r.v for r in percentile_of_counts(counts, ["k"], "v", q).collect()}
         expected = {}
         for key in {k for k, _ in rows}:
             values = sorted(v for k, v in rows if k == key)
