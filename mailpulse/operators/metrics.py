@@ -167,6 +167,15 @@ def recent_bounce_counts(events: DataFrame, runs: DataFrame, span: timedelta = D
     )
 
 
+def latest_first() -> list[Column]:
+    """The order of the latest events: ties by id descending, then raw_json ascending, NULLs last."""
+    return [
+        F.col("timestamp").desc_nulls_last(),
+        F.col("id").desc_nulls_last(),
+        F.col("raw_json").asc_nulls_last(),
+    ]
+
+
 def recent_bounces(events: DataFrame, k: int = DEFAULT.recent_k, by=()) -> DataFrame:
     """The ``k`` latest bounce rows by timestamp, with ``position`` 1..k.
 
@@ -175,11 +184,7 @@ def recent_bounces(events: DataFrame, k: int = DEFAULT.recent_k, by=()) -> DataF
     limit, which Spark applies before the shuffle as well, so a hot group
     sends at most ``k`` rows per partition.
     """
-    order = [
-        F.col("timestamp").desc_nulls_last(),
-        F.col("id").desc_nulls_last(),
-        F.col("raw_json").asc_nulls_last(),
-    ]
+    order = latest_first()
     bounces = filter_event_name(events, BOUNCE)
     shown = ["contact_email", "data_subject", "data_bounced_at"]
     if not by:

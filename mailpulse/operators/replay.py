@@ -22,69 +22,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailpulse.config import BOUNCE, DEFAULT, SENT, MonitorConfig
-from mailpulse.operators.metrics import with_rates
+from mailpulse.operators.metrics import latest_first, recent_bounces, with_rates
 from mailpulse.operators.runs import covered_counts, merge_overlaps, micros
 
 COUNT_METRICS = ["sent_7d", "bounced_7d", "sent_all", "bounced_all", "bounced_16m"]
 
 
-def event_versions(stored: DataFrame, flat: DataFrame) -> DataFrame:
+def event_versions(
+    stored: DataFrame, flat: DataFrame, kept=("project_id", "timestamp"), updated=("name", "email_id")
+) -> DataFrame:
     """Every version of every event row with its validity on the landing-time axis.
 
-    Output: ``project_id``, ``timestamp`` (kept columns), ``name``, ``email_id``
-    (mutable columns), ``valid_from`` and ``valid_to`` in UTC microseconds,
+    Output: ``id``, the columns ``kept`` (which stay as first seen) and ``updated``
+    (which later polls overwrite), ``valid_from`` and ``valid_to`` in UTC microseconds,
     NULL meaning minus or plus infinity.  ``flat`` are flattened poll events
     with ``landed_at``, ``poll_id`` and ``position``.
     """
+    validity = ("valid_from", "valid_to")
     keyed = flat.where(F.col("id").isNotNull())
     # One state per id and landing time: the last event among polls landed then.
     updates = keyed.groupBy("id", "landed_at").agg(
-        F.max_by(F.struct("name", "email_id"), F.struct("poll_id", "position")).alias("u")
+        F.max_by(F.struct(*updated), F.struct("poll_id", "position")).alias("u")
     )
     w = Window.partitionBy("id").orderBy("landed_at")
     updates = updates.select(
         "id",
-        F.col("u.name").alias("name"),
-        F.col("u.email_id").alias("email_id"),
+        "u.*",
         micros(F.col("landed_at")).alias("valid_from"),
         micros(F.lead("landed_at").over(w)).alias("valid_to"),
     )
     first_landing = updates.groupBy("id").agg(F.min("valid_from").alias("first_from"))
 
-    stored_cols = stored.select("id", "project_id", "timestamp", "name", "email_id")
+    stored_cols = stored.select("id", *kept, *updated)
     # Stored rows before any poll touches their id (or for ever, if none does).
     stored_initial = stored_cols.join(first_landing, "id", "left").select(
-        "project_id",
-        "timestamp",
-        "name",
-        "email_id",
+        "id",
+        *kept,
+        *updated,
         F.lit(None).cast("bigint").alias("valid_from"),
         F.col("first_from").alias("valid_to"),
     )
     # Stored rows as later polls update them: kept columns stay, mutable ones change.
-    stored_updated = stored_cols.select("id", "project_id", "timestamp").join(updates, "id").select(
-        "project_id", "timestamp", "name", "email_id", "valid_from", "valid_to"
-    )
+    stored_updated = stored_cols.select("id", *kept).join(updates, "id").select("id", *kept, *updated, *validity)
     # New ids: inserted at their first landing with the kept columns of their first event.
     stored_ids = stored.select("id").where(F.col("id").isNotNull())
     new_ids = keyed.join(stored_ids, "id", "left_anti")
     firsts = new_ids.groupBy("id").agg(
-        F.min_by(F.struct("project_id", "timestamp"), F.struct("landed_at", "poll_id", "position")).alias("k")
-    )
-    inserted = firsts.join(updates, "id").select(
-        F.col("k.project_id").alias("project_id"),
-        F.col("k.timestamp").alias("timestamp"),
-        "name",
-        "email_id",
-        "valid_from",
-        "valid_to",
+        F.min_by(F.struct(*kept), F.struct("landed_at", "poll_id", "position")).alias("k")
     )
+    inserted = firsts.join(updates, "id").select("id", "k.*", *updated, *validity)
     # Events without an id are inserted at their landing and never updated.
     loose = flat.where(F.col("id").isNull()).select(
-        "project_id",
-        "timestamp",
-        "name",
-        "email_id",
+        "id",
+        *kept,
+        *updated,
         micros(F.col("landed_at")).alias("valid_from"),
         F.lit(None).cast("bigint").alias("valid_to"),
     )
@@ -120,6 +111,26 @@ def metric_intervals(versions: DataFrame, by=(), config: MonitorConfig = DEFAULT
     return merge_overlaps(exploded, [*by, "metric", "email_id"])
 
 
+def recent_bounces_at_runs(stored: DataFrame, flat: DataFrame, runs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` latest bounces that the table holds at each run: ``run_id``, ``position`` and their figures.
+
+    Rows that no poll touches are the same at all runs, so the latest ``k`` of them are
+    enough.  The runs, which their schedule bounds, are attached to the others as one array.
+    """
+    versions = event_versions(
+        stored, flat, ("timestamp", "contact_email", "data_subject"), ("name", "data_bounced_at", "raw_json")
+    ).where(F.col("name") == BOUNCE)
+    unchanged = F.col("valid_from").isNull() & F.col("valid_to").isNull()
+    candidates = versions.where(unchanged).orderBy(*latest_first()).limit(k).unionByName(versions.where(~unchanged))
+    times = runs.select(F.collect_list(F.struct("run_id", micros(F.col("as_of")).alias("t")))).scalar()
+    seen = (
+        candidates.select("*", F.inline(times))
+        .where(F.coalesce(F.col("t") >= F.col("valid_from"), F.lit(True)))
+        .where(F.coalesce(F.col("t") < F.col("valid_to"), F.lit(True)))
+    )
+    return recent_bounces(seen, k, ["run_id"])
+
+
 def replay_metrics(
     stored: DataFrame, flat: DataFrame, runs: DataFrame, by=(), config: MonitorConfig = DEFAULT
 ) -> DataFrame:

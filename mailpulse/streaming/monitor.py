@@ -1,13 +1,11 @@
-"""Streaming monitor: after each micro-batch of polls, re-evaluate the affected runs.
-
-Micro-batch ``k`` holds polls landed from ``L_k`` on.  Runs with ``as_of >=
-L_k`` (all runs for the first batch) are evaluated against the table of batch
-``k - 1`` plus this batch's polls, using the run-replay operator so that polls
-landing between two runs inside one batch are applied exactly.  Each batch
-writes its evaluations under its own batch id and each alerting run's outbox
-under the run's own folder; a run's result is the one of the newest batch that
-evaluated it.  Counts can fall between runs,
-since a later event may rename or re-key a message.
+"""Streaming monitor: evaluate each scheduled run once, when all polls it sees have landed.
+
+A micro-batch closes the runs between the latest landing before it and its own latest
+landing.  They are evaluated with the run replay, so that polls landing between two runs
+of one batch are applied exactly.  A run that no later poll has closed yet waits for
+``finish_runs``.  Every run's metrics and messages are thus written once; a replayed batch
+closes the same runs and rewrites the same folders.  Polls that arrive late are merged in
+their order and count from the next open run on.
 """
 
 from __future__ import annotations
@@ -15,27 +13,60 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailpulse.config import DEFAULT, MonitorConfig
+from mailpulse.functions.text import html_body
 from mailpulse.operators.alerts import (
     alert_count,
-    alert_messages,
     fan_out_recipients,
     recipient_lists,
     render_reports,
 )
 from mailpulse.operators.flatten import flatten_events
 from mailpulse.operators.metrics import bounce_counts, recent_bounces
-from mailpulse.operators.replay import replay_metrics
+from mailpulse.operators.replay import recent_bounces_at_runs, replay_metrics
+from mailpulse.schema import POLL_SCHEMA
 from mailpulse.streaming.ingest import read_poll_stream
-from mailpulse.streaming.store import EventStore
+from mailpulse.streaming.store import EventStore, newest_version, written_table
 
+#: The streamed outbox as read back; run_id is the folder of each run's messages.
+OUTBOX_SCHEMA = "recipient string, subject string, body string, sender string, run_id bigint"
 
-# The streamed outbox as read back; run_id is the folder of each run's messages.
-OUTBOX_SCHEMA = "recipient string, subject string, body string, sender string, batch_id bigint, run_id bigint"
+
+def evaluate_runs(
+    table: DataFrame, flat: DataFrame, runs: DataFrame, subscriptions: DataFrame, out: str, label: str, config: MonitorConfig
+) -> None:
+    """Write the metrics of some runs, and the messages of those that alert.
+
+    ``table`` is what the events ``flat`` are merged into on their landing.
+    """
+    spark = table.sparkSession
+    metrics = replay_metrics(table, flat, runs, (), config).withColumn("alerted", alert_count(config) > 0)
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics/batch={label}")
+    alerting = spark.read.parquet(f"{out}/metrics/batch={label}").where("alerted")
+    bounces = recent_bounces_at_runs(table, flat, alerting, config.recent_k)
+    reports = render_reports(alerting, bounces, ["run_id"], config)
+    # Runs are bounded by their schedule, recipients are not: each recipient gets the list of runs.
+    run_ids = alerting.select(F.collect_list("run_id")).scalar()
+    addressed = recipient_lists(subscriptions.where(F.col("project_id").isNull())).select(
+        "recipient", "sender", F.explode(run_ids).alias("run_id")
+    )
+    (
+        addressed.join(reports, "run_id")
+        .select("recipient", F.lit(config.subject).alias("subject"), html_body(F.col("body")).alias("body"), "sender", "run_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(f"{out}/outbox")
+    )
+
+
+def closed_until(spark: SparkSession, out: str, batch_id: int) -> datetime | None:
+    """The latest landing up to a micro-batch: earlier runs have been evaluated."""
+    return spark.read.parquet(f"{out}/closed/batch={batch_id}").first().landed_at if batch_id >= 0 else None
 
 
 def evaluate_batch(
@@ -47,56 +78,46 @@ def evaluate_batch(
     out: str,
     config: MonitorConfig = DEFAULT,
 ) -> None:
-    """Evaluate the runs this batch affects, write metrics and outbox, then fold the polls."""
+    """Evaluate the runs that this batch closes, then fold its polls into the store."""
     polls = polls.persist()
-    # The replay reads the table's five metric columns several times; keep them cached.
-    table = store.table_before(batch_id).select("id", "project_id", "timestamp", "name", "email_id").persist()
+    before = closed_until(store.spark, out, batch_id - 1)
+    latest = polls.select(F.greatest(F.max("landed_at"), F.lit(before).cast("timestamp")).alias("landed_at"))
+    latest.write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
+    is_late = F.lit(False) if before is None else F.col("landed_at") <= F.lit(before)
+    closing = runs.where(F.col("as_of") < F.lit(closed_until(store.spark, out, batch_id)))
+    if before is not None:
+        closing = closing.where(F.col("as_of") >= F.lit(before))
+    table = store.table_before(batch_id, polls.where(is_late)).persist()
     try:
-        if batch_id > 0:
-            first_landing = polls.select(F.min("landed_at")).scalar()
-            runs = runs.where(F.col("as_of") >= first_landing)
-        flat = flatten_events(polls, "landed_at")
-        metrics = replay_metrics(table, flat, runs, (), config)
-        metrics = metrics.withColumn("alerted", alert_count(config) > 0).withColumn("batch_id", F.lit(batch_id))
-        metrics.write.mode("overwrite").parquet(f"{out}/metrics/batch={batch_id:012d}")
-        evaluated = store.spark.read.parquet(f"{out}/metrics/batch={batch_id:012d}")
-        alerts = alert_messages(evaluated.where("alerted"), ["run_id"], config)
-        texts = alerts.groupBy("run_id").agg(
-            F.array_join(
-                F.transform(F.sort_array(F.collect_list(F.struct("position", "message"))), lambda s: s["message"]),
-                "<br>",
-            ).alias("body")
-        )
-        # The global recipient list is bounded by the subscription table; it is
-        # attached to every alerting run as one array instead of a cross join.
-        recipients = (
-            recipient_lists(subscriptions.where(F.col("project_id").isNull()))
-            .select(F.collect_list(F.struct("recipient", "sender")))
-            .scalar()
-        )
-        outbox = (
-            texts.select("run_id", "body", F.explode(recipients).alias("to"))
-            .select(
-                "run_id", "to.recipient", F.lit(config.subject).alias("subject"), "body", "to.sender",
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            )
-        )
-        # Each run's outbox has its own folder; re-evaluating the run, or
-        # replaying this micro-batch, overwrites that folder and no other.  The
-        # grouping above already placed each run in one task, so every folder
-        # gets one file without another shuffle.
-        (
-            outbox.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(f"{out}/outbox")
-        )
+        if not closing.isEmpty():
+            flat = flatten_events(polls.where(~is_late), "landed_at")
+            evaluate_runs(table, flat, closing, subscriptions, out, f"{batch_id:012d}", config)
         store.commit(batch_id, polls)
     finally:
         table.unpersist()
         polls.unpersist()
 
 
+def finish_runs(
+    spark: SparkSession,
+    base: DataFrame,
+    runs: DataFrame,
+    subscriptions: DataFrame,
+    out: str,
+    config: MonitorConfig = DEFAULT,
+) -> None:
+    """Write the merged table and evaluate the runs that are still open.
+
+    Call it when all polls that these runs should see have been streamed.
+    """
+    store = EventStore(spark, base, f"{out}/store")
+    table = written_table(store)
+    before = closed_until(spark, out, newest_version(spark, store.root))
+    flat = flatten_events(spark.createDataFrame([], POLL_SCHEMA), "landed_at")
+    still_open = runs if before is None else runs.where(F.col("as_of") >= F.lit(before))
+    evaluate_runs(table, flat, still_open, subscriptions, out, "open", config)
+
+
 def stream_monitor(
     spark: SparkSession,
     base: DataFrame,
@@ -124,32 +145,18 @@ def stream_monitor(
     return writer.start()
 
 
-def _newest_per_run(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("run_id")
-    newest = df.withColumn("_newest", F.max("batch").over(w))
-    return newest.where(F.col("batch") == F.col("_newest")).drop("batch", "_newest")
-
-
 def monitor_results(spark: SparkSession, out: str) -> DataFrame:
-    """Each run's metrics from the newest batch that evaluated it."""
-    metrics = spark.read.parquet(f"{out}/metrics")
-    return _newest_per_run(metrics.drop("batch_id")).select(
+    """The metrics of every evaluated run."""
+    return spark.read.parquet(f"{out}/metrics").select(
         "run_id", "as_of", "sent_7d", "bounced_7d", "rate_7d", "sent_all", "bounced_all", "rate_all",
         "bounced_16m", "alerted",
     )
 
 
 def monitor_outbox(spark: SparkSession, out: str) -> DataFrame:
-    """Each alerting run's messages, from the newest batch that evaluated the run.
-
-    A run whose newest evaluation no longer alerts keeps its older folder on
-    disk; the join on the newest batch id leaves those messages out.
-    """
-    metrics = spark.read.parquet(f"{out}/metrics").select("run_id", "batch_id")
-    newest = metrics.groupBy("run_id").agg(F.max("batch_id").cast("bigint").alias("batch_id"))
+    """The messages of every alerting run."""
     # An explicit schema: when no run has alerted the folder holds no data files.
-    outbox = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox")
-    return outbox.join(newest, ["run_id", "batch_id"]).drop("batch_id")
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox")
 
 
 def outbox_summary(outbox: DataFrame) -> DataFrame:

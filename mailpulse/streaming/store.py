@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mailpulse.operators.flatten import flatten_events
 from mailpulse.operators.merge import merge_events
 from mailpulse.schema import EVENT_COLUMNS, KEPT_COLUMNS, UPDATED_COLUMNS
-from mailpulse.sources.writers import write_event_table
+from mailpulse.sources.writers import read_event_table, write_event_table
 
 ORDER_COLUMNS = ("landed_at", "poll_id", "position")
 
@@ -118,15 +118,19 @@ class EventStore:
             return self.base.select(*EVENT_COLUMNS)
         return merge_events(self.base, delta.select(*EVENT_COLUMNS))
 
-    def table_before(self, batch_id: int) -> DataFrame:
-        """The event table as the micro-batch ``batch_id`` finds it."""
-        return self.table_after(batch_id - 1)
+    def table_before(self, batch_id: int, late: DataFrame) -> DataFrame:
+        """The event table as the micro-batch ``batch_id`` finds it, with its ``late`` polls in their place."""
+        rows, delta = delta_rows(late), self.read_runs(self.runs_after(batch_id - 1))
+        folded = fold_delta(rows if delta is None else delta.unionByName(rows))
+        return merge_events(self.base, folded.select(*EVENT_COLUMNS))
 
 
-def write_current_table(store: EventStore, path: str, source_paths=()) -> None:
-    """Write the full current table, partitioned by event date, to a new location."""
-    table = store.table_after(newest_version(store.spark, store.root))
-    write_event_table(table, path, source_paths=tuple(source_paths))
+def written_table(store: EventStore) -> DataFrame:
+    """The full current table, written partitioned by event date beside the runs and read back."""
+    newest = newest_version(store.spark, store.root)
+    path = f"{store.root}/tables/batch={newest}"
+    write_event_table(store.table_after(newest), path, mode="overwrite")
+    return read_event_table(store.spark, path)
 
 
 def newest_version(spark: SparkSession, root: str) -> int:

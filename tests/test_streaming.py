@@ -4,9 +4,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from helpers import events_df, polls_df, rows_of, ts
-from mailpulse.plans.monitor import ingest_polls
+from helpers import UTC, events_df, polls_df, rows_of, ts
+from mailpulse.functions.text import html_body
+from mailpulse.plans.monitor import global_report, ingest_polls
 from mailpulse.schema import EVENT_COLUMNS
 from mailpulse.streaming import dedup, ingest, windows
 from mailpulse.streaming.store import EventStore
@@ -136,6 +138,7 @@ def test_stream_monitor_equals_batch_replay(spark):
     land(spark, landing, polls[3:])
     monitor.stream_monitor(spark, base, landing, runs, subs, out, os.path.join(scratch, "ckpt"),
                            max_files_per_trigger=2).awaitTermination()
+    monitor.finish_runs(spark, base, runs, subs, out)
     streamed = monitor.monitor_results(spark, out)
     batch = replay_metrics(base, flatten_events(polls_df(spark, polls), "landed_at"), runs)
     cols = ["run_id", "sent_7d", "bounced_7d", "sent_all", "bounced_all", "bounced_16m"]
@@ -143,9 +146,16 @@ def test_stream_monitor_equals_batch_replay(spark):
     copies = monitor.outbox_summary(monitor.monitor_outbox(spark, out))
     alerting = {r.run_id for r in streamed.where("alerted").select("run_id").collect()}
     assert copies.count() == 2 * len(alerting)
-    # Every alerting run has its own outbox folder.
+    # Every alerting run has its own outbox folder, and no other run has one.
     folders = {int(d.split("=")[1]) for d in os.listdir(os.path.join(out, "outbox")) if d.startswith("run_id=")}
-    assert alerting <= folders
+    assert alerting == folders
+    # A message holds the report that the monitor would have made of the table at that time.
+    for run in (r for r in runs.collect() if r.run_id in alerting):
+        seen = [p for p in polls if ts(p[1]) <= run.as_of.astimezone(UTC)]
+        table = ingest_polls(base, polls_df(spark, seen)) if seen else base
+        report = global_report(table, F.lit(run.as_of)).select(html_body(F.col("body"))).first()[0]
+        sent = monitor.monitor_outbox(spark, out).where(F.col("run_id") == run.run_id).select("body").distinct()
+        assert [r.body for r in sent.collect()] == [report]
 
 
 def test_stream_monitor_outbox_empty_when_no_run_alerts(spark):
@@ -164,6 +174,7 @@ def test_stream_monitor_outbox_empty_when_no_run_alerts(spark):
     out = os.path.join(scratch, "out")
     monitor.stream_monitor(spark, events_df(spark, STORED), landing, runs, subs, out,
                            os.path.join(scratch, "ckpt")).awaitTermination()
+    monitor.finish_runs(spark, events_df(spark, STORED), runs, subs, out)
     assert rows_of(monitor.monitor_results(spark, out).select("run_id", "sent_all", "alerted")) == [(0, 1, False)]
     assert monitor.monitor_outbox(spark, out).count() == 0
 
