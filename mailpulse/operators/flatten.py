@@ -85,6 +85,6 @@ def flatten_events(polls: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def unnest_event_batch(batches: DataFrame, column: str) -> DataFrame:
-    """Rows of an array-of-struct column of already typed events, one per element."""
-    return batches.select(F.inline(column))
+def unnest_event_batch(batches: DataFrame, column: str, *keep: str) -> DataFrame:
+    """Rows of an array-of-struct column of already typed events, one per element, after the columns ``keep``."""
+    return batches.select(*keep, F.inline(column))

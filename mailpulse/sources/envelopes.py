@@ -7,8 +7,9 @@ re-parsing text and without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 
 def parse_bodies(polls: DataFrame) -> DataFrame:
@@ -47,6 +48,20 @@ def explode_elements(parsed: DataFrame, *keep: str) -> DataFrame:
     return parsed.select(*keep, F.posexplode("events").alias("position", "value"))
 
 
+def read_responses(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Landed response bodies, one file each, as polls.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``.  A file's modification time is
+    its landing time, and a hash of its name its poll id.
+    """
+    return reader.text(folder, wholetext=True).select(
+        F.xxhash64("_metadata.file_name").alias("poll_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_event_envelopes(polls: DataFrame) -> DataFrame:
     """Every element of every poll's events array with its JSON text.
 

@@ -7,15 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailpulse.operators.quality import poll_quarantine
 from mailpulse.schema import POLL_SCHEMA
+from mailpulse.sources.envelopes import read_responses
 from mailpulse.streaming.store import EventStore, newest_version
 
 
 def read_poll_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed poll files as a stream, with an explicit schema, oldest files first."""
-    reader = spark.readStream.schema(POLL_SCHEMA).option("latestFirst", "false")
+    """Landed polls as a stream, oldest files first.
+
+    ``landing`` holds Parquet files of polls or, where its name ends in ``.json``, is a
+    pattern of raw responses.
+    """
+    reader = spark.readStream.option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing)
+    return read_responses(reader, landing) if landing.endswith(".json") else reader.schema(POLL_SCHEMA).parquet(landing)
 
 
 def ingest_batch(store: EventStore, polls: DataFrame, batch_id: int, quarantine: str | None = None) -> DataFrame:
