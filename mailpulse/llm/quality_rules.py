@@ -3,8 +3,8 @@
 A line that many different documents of one host share is boilerplate. Such lines
 are removed wherever they occur, and a document that loses most of its words with
 them is rejected. Copies of one text must not make its own lines look like
-boilerplate, so documents are counted by a signature that copies and most edited
-copies share: the smallest of their line hashes.
+boilerplate, so equal texts count once, and so do edited copies: texts that hold the
+same line and also share a run of words in the rest, their uncommon lines.
 
 All rows that leave a text are keyed by its content, never by its id, so repeated
 and missing ids need no care.
@@ -26,6 +26,9 @@ MIN_LINE_DOCUMENTS = 20
 MAX_LINE_SHARE = 0.05
 #: A document is depleted when less than this share of its words is left.
 MIN_WORDS_LEFT = 0.5
+#: Edited copies are known by runs of so many words; each mask picks the run whose hash is nearest to it.
+RUN = 8
+MASKS = [0x1B873593CC9E2D51, 0x38B34AE5A1E38B93, 0x52DCE729DA3ED653, 0x7F4A7C159E3779B9]
 
 
 def _repeated_words(words: Column) -> Column:
@@ -101,12 +104,27 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
+def _picked_runs(words: Column) -> Column:
+    """For each mask, the run of words it picks; a shorter line is one run."""
+    runs = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - RUN + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, RUN))
+    )
+
+    def pick(rs: Column, mask: int) -> Column:
+        return F.array_min(F.transform(rs, lambda r: r.bitwiseXOR(F.lit(mask))))
+
+    return let(runs, lambda rs: F.array(*(pick(rs, mask) for mask in MASKS)))
+
+
 def _hashed_line(line: Column) -> Column:
-    return F.struct(line_hash(line).alias("line"), F.size(words_of(line)).alias("words"))
+    return let(
+        words_of(line),
+        lambda ws: F.struct(line_hash(line).alias("line"), F.size(ws).alias("words"), _picked_runs(ws).alias("runs")),
+    )
 
 
 def text_figures(docs: DataFrame, text_column: str, host_column: str, *keep: str) -> DataFrame:
-    """One row per document with its figures, the rules on them, and its lines as (hash, words)."""
+    """One row per document with its figures, the rules on them, and its lines as (hash, words, runs)."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(
         *keep,
@@ -133,27 +151,64 @@ def boilerplate_lines(
     figures: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS, max_share: float = MAX_LINE_SHARE
 ) -> DataFrame:
     """Hashes of the lines that too many different documents of some host share."""
-    hashes = F.col("lines.line")
-    documents = figures.select("host", F.array_min(hashes).alias("document"), F.array_distinct(hashes).alias("line"))
-    hosts = documents.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    counts = (
-        documents.select("host", "document", F.explode("line").alias("line"))
+    lines = figures.select("host", "key", F.inline("lines"))
+    hosts = figures.select("host", "key").distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    common = reliable_checkpoint(
+        lines.select("host", "key", "line")
         .distinct()
         .groupBy("host", "line")
-        .agg(F.count("*").alias("holding"))
-        .where(F.col("holding") > min_documents)
+        .agg(F.count("*").alias("texts"))
+        .where(F.col("texts") > min_documents)
+        .join(hosts, "host")
+        .where(F.col("texts") > max_share * F.col("documents"))
     )
     return (
-        counts.join(hosts, "host")
-        .where(F.col("holding") > max_share * F.col("documents"))
+        _different_holders(lines, common)
+        .join(common, ["host", "line"])
+        .where((F.col("holding") > min_documents) & (F.col("holding") > max_share * F.col("documents")))
         .select("line")
         .distinct()
     )
 
 
+def _different_holders(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """How many documents hold each common line, as ``host, line, holding``; edited copies count once.
+
+    Of the documents that hold a line and share a run picked from their uncommon lines, the
+    one with the smallest key stands for the others. A document counts if no other one
+    stands for it in any of its runs. One without uncommon lines has its runs from all lines.
+    """
+    is_common = F.col("texts").isNotNull()
+
+    def picked(i: int) -> Column:
+        run = F.get("runs", F.lit(i))
+        return F.coalesce(F.min(F.when(~is_common, run)), F.min(run))
+
+    holders = (
+        lines.join(common.select("host", "line", "texts"), ["host", "line"], "left")
+        .groupBy("host", "key")
+        .agg(
+            F.collect_set(F.when(is_common, F.col("line"))).alias("held"),
+            *(picked(i).alias(f"run_{i}") for i in range(len(MASKS))),
+        )
+        .where(F.size("held") > 0)
+    )
+    runs = holders.select("host", "key", "held", F.posexplode(F.array(*(f"run_{i}" for i in range(len(MASKS))))).alias("mask", "run"))
+    return (
+        runs.select("host", "key", "mask", "run", F.explode("held").alias("line"))
+        .groupBy("host", "line", "mask", "run")
+        .agg(F.min("key").alias("key"))
+        .groupBy("host", "line", "key")
+        .agg(F.count("*").alias("leads"))
+        .where(F.col("leads") == len(MASKS))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("holding"))
+    )
+
+
 def removed_lines(figures: DataFrame, boilerplate: DataFrame) -> DataFrame:
     """Per text key: the boilerplate lines it holds and how many words they take."""
-    lines = figures.select("key", "lines").dropDuplicates(["key"]).select("key", F.inline("lines"))
+    lines = figures.select("key", "lines").dropDuplicates(["key"]).select("key", F.inline("lines")).drop("runs")
     return (
         lines.join(boilerplate, "line")
         .groupBy("key")

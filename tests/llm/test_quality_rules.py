@@ -59,3 +59,18 @@ def test_copies_do_not_make_their_lines_common(documents):
 def test_empty_table(documents):
     assert judged_documents(documents([]), "doc_id").count() == 0
     assert cleaned_documents(documents([])).count() == 0
+
+
+def test_pages_that_are_mostly_template_go(documents):
+    template = [words(12, 100 * k + 50_000) for k in range(6)]
+    pages = [(i, "\n".join([*template, *(words(14, 1000 * i + 100 * k) for k in range(4))])) for i in range(1, 31)]
+    others = [(i, "\n".join(words(14, 1000 * i + 100 * k) for k in range(5))) for i in range(101, 401)]
+    cleaned = cleaned_documents(documents(pages + others))
+    assert sorted((r.doc_id, r.text) for r in cleaned.collect()) == others
+
+
+def test_edited_copies_do_not_make_their_lines_common(documents):
+    first, second = words(80), words(60, 500).split()
+    rows = [(i, f"{first}\n" + " ".join([*second[:i], f"new{i}", *second[i + 1 :]])) for i in range(60)]
+    cleaned = cleaned_documents(documents(rows))
+    assert sorted((r.doc_id, r.text) for r in cleaned.collect()) == rows
