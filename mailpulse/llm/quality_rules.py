@@ -22,7 +22,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A line is boilerplate when more documents of a host than this hold it ...
 MIN_LINE_DOCUMENTS = 20
-#: ... and more than this share of the host's documents.
+#: ... and, for lines of fewer words than this, which recur by chance in a large host, ...
+MIN_LINE_WORDS = 5
+#: ... also more than this share of the host's documents.
 MAX_LINE_SHARE = 0.05
 #: A document is depleted when less than this share of its words is left.
 MIN_WORDS_LEFT = 0.5
@@ -150,22 +152,31 @@ def text_figures(docs: DataFrame, text_column: str, host_column: str, *keep: str
 def boilerplate_lines(
     figures: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS, max_share: float = MAX_LINE_SHARE
 ) -> DataFrame:
-    """Hashes of the lines that too many different documents of some host share."""
+    """Hashes of the lines that too many different documents of some host share.
+
+    ``max_share`` is for lines of few words only: a template is one however large its host is.
+    """
+
+    def too_many(documents: str) -> Column:
+        return (F.col(documents) > min_documents) & (
+            (F.col("words") >= MIN_LINE_WORDS) | (F.col(documents) > max_share * F.col("documents"))
+        )
+
     lines = figures.select("host", "key", F.inline("lines"))
     hosts = figures.select("host", "key").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     common = reliable_checkpoint(
-        lines.select("host", "key", "line")
-        .distinct()
+        lines.groupBy("host", "line", "key")
+        .agg(F.min("words").alias("words"))
         .groupBy("host", "line")
-        .agg(F.count("*").alias("texts"))
+        .agg(F.count("*").alias("texts"), F.min("words").alias("words"))
         .where(F.col("texts") > min_documents)
         .join(hosts, "host")
-        .where(F.col("texts") > max_share * F.col("documents"))
+        .where(too_many("texts"))
     )
     return (
         _different_holders(lines, common)
         .join(common, ["host", "line"])
-        .where((F.col("holding") > min_documents) & (F.col("holding") > max_share * F.col("documents")))
+        .where(too_many("holding"))
         .select("line")
         .distinct()
     )

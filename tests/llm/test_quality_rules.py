@@ -74,3 +74,11 @@ def test_edited_copies_do_not_make_their_lines_common(documents):
     rows = [(i, f"{first}\n" + " ".join([*second[:i], f"new{i}", *second[i + 1 :]])) for i in range(60)]
     cleaned = cleaned_documents(documents(rows))
     assert sorted((r.doc_id, r.text) for r in cleaned.collect()) == rows
+
+
+def test_template_of_a_large_host_goes_but_short_lines_stay(documents):
+    banner = words(80, 90_000)
+    pages = [(i, f"{words(30, 1000 * i)}\n{banner}") for i in range(1, 31)]
+    others = [(i, f"{words(60, 1000 * i)}" + "\nRead more" * (i < 130)) for i in range(100, 900)]
+    cleaned = cleaned_documents(documents(pages + others))
+    assert sorted((r.doc_id, r.text) for r in cleaned.collect()) == others
