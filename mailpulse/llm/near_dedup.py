@@ -14,6 +14,7 @@ Groups may be very large, so their pairs are not enumerated. First every text is
 with one leader of each sketch it shares, which connects most of a group. Then only texts
 that still are in different components are compared with each other: all of them where
 a few share a sketch, and where many do, those whose rarest shingles allow the similarity.
+Short texts are all compared in this last way, since one edit may change all their sketches.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ SIMILARITY = 0.8
 #: a probability of 1 - (1 - 0.8 ** 8) ** 32 = 99.7 %, those of 0.5 with one of 12 %.
 SKETCHES = 32
 SAMPLED = 8
+#: Texts of fewer shingles do not rely on sketches: so few are sampled nearly whole.
+SHORT = 50
 #: Sketches that more texts share leave their pairs to the filter by rare shingles.
 FEW = 50
 #: Counters of shingles. Their number bounds what is sent to the driver and to each task; with
@@ -211,6 +214,8 @@ def pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
     over.
     """
     rare = reliable_checkpoint(_rare_shingles(texts, _counted(texts), least))
+    several_roots = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rare = rare.join(several_roots.select("shingle"), "shingle")
     needed = least / (1 + least) * (F.col("n") + F.col("n_2")) - 1e-9
     return (
         rare.join(_with_suffix(rare, "shingle"), "shingle")
@@ -225,7 +230,11 @@ def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     ``texts`` has ``key, text``; rows of one key have equal texts.
     """
-    classes = sketched(texts).groupBy("key").agg(F.first("n").alias("n"), F.first("sketches").alias("sketches"))
+    classes = reliable_checkpoint(
+        sketched(texts).groupBy("key").agg(F.first("n").alias("n"), F.first("sketches").alias("sketches"))
+    )
+    # With those that are long themselves but similar in size to a short one.
+    short = classes.where((F.col("n") > 0) & (least * F.col("n") < SHORT)).select("key")
     members = classes.select("key", "n", F.explode("sketches").alias("sketch"))
     leaders = (
         members.groupBy("sketch")
@@ -235,7 +244,7 @@ def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     )
     shared = reliable_checkpoint(members.join(leaders, "sketch"))
     first = shared.where(F.col("key") != F.col("a")).where(_sizes_allow("n", "n_a", least))
-    involved = shared.select("key").distinct()
+    involved = shared.select("key").unionByName(short).distinct()
     known = reliable_checkpoint(texts.join(involved, "key", "leftsemi").dropDuplicates(["key"]))
     links = reliable_checkpoint(verified(first.select("a", F.col("key").alias("b")).distinct(), known, least))
     roots = components(links)
@@ -257,8 +266,10 @@ def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
         .where(_sizes_allow("n", "n_2", least))
         .select(F.col("key").alias("a"), F.col("key_2").alias("b"))
     )
-    crowded = rest.where(F.col("size") > FEW).select("key", "root").distinct()
-    pairs = pairs.unionByName(pairs_by_rare_shingles(known.join(crowded, "key"), least)).distinct()
+    crowded = rest.where(F.col("size") > FEW).select("key", "root")
+    short = short.join(roots.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("root", "key").alias("root"))
+    by_shingles = known.join(crowded.unionByName(short).distinct(), "key")
+    pairs = pairs.unionByName(pairs_by_rare_shingles(by_shingles, least)).distinct()
     more = verified(pairs, known, least)
     merged = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)
     return components(merged)

@@ -64,6 +64,15 @@ def test_classes_are_those_of_all_pairs(documents):
     assert sorted(r.doc_id for r in found if r.kept) == sorted({r.class_id for r in found})
 
 
+def test_short_texts_that_gain_words(documents):
+    rows = []
+    for size in (*range(5, 30), 50, 54, 60):
+        for more in (0, 1, 2, 3):
+            rows.append((len(rows), " ".join(f"w{size}x{i}" for i in range(size + more))))
+    found = near_duplicates(documents(rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == expected_classes(rows)
+
+
 def test_a_large_group_of_near_copies(documents):
     rng = random.Random(5)
     base = [f"w{i}" for i in range(150)]
