@@ -149,6 +149,16 @@ class Written(WriterCommitMessage):
     file: str | None
 
 
+def archives(system: fs.FileSystem, folder: str) -> set[str]:
+    """The archives that the manifest lists, or all in a folder without one, which another program wrote."""
+    try:
+        with system.open_input_stream(posixpath.join(folder, MANIFEST)) as f:
+            return set(json.loads(f.read()))
+    except FileNotFoundError:
+        files = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        return {f.base_name for f in files if f.is_file and f.base_name.endswith(".warc.gz")}
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, folder: str, schema: StructType, partition_bytes: int):
         self.folder, self.schema, self.partition_bytes = folder, schema, partition_bytes
@@ -164,16 +174,8 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Files]:
         system, folder = open_folder(self.folder)
-        try:
-            with system.open_input_stream(posixpath.join(folder, MANIFEST)) as f:
-                names = set(json.loads(f.read()))
-        except FileNotFoundError:
-            names = None  # a folder that another program wrote
-        files = [
-            f
-            for f in system.get_file_info(fs.FileSelector(folder))
-            if f.is_file and (f.base_name in names if names is not None else f.base_name.endswith(".warc.gz"))
-        ]
+        names = archives(system, folder)
+        files = [f for f in system.get_file_info(fs.FileSelector(folder)) if f.is_file and f.base_name in names]
         plan, size = [], 0
         for f in sorted(files, key=lambda f: f.base_name):
             if not plan or size + f.size > self.partition_bytes:
@@ -200,8 +202,10 @@ class WarcReader(DataSourceReader):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, overwrite: bool):
         self.folder = folder
+        # Listed before any task writes, since a failed task may leave an archive.
+        self.earlier = set() if overwrite else archives(*open_folder(folder))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         system, folder = open_folder(self.folder)
@@ -221,7 +225,7 @@ class WarcWriter(DataSourceArrowWriter):
         system, folder = open_folder(self.folder)
         system.create_dir(folder, recursive=True)
         with system.open_output_stream(posixpath.join(folder, MANIFEST)) as f:
-            f.write(json.dumps(sorted(m.file for m in messages if m and m.file)).encode())
+            f.write(json.dumps(sorted(self.earlier | {m.file for m in messages if m and m.file})).encode())
 
 
 class WarcDataSource(DataSource):
@@ -238,7 +242,7 @@ class WarcDataSource(DataSource):
         return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", PARTITION_BYTES)))
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], overwrite)
 
 
 def register(spark) -> None:

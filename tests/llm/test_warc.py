@@ -56,3 +56,18 @@ def test_empty_table(spark, tmp_path):
     warc.register(spark)
     warc.archive_records(pages).write.format("warc").mode("append").save(str(tmp_path / "none"))
     assert warc.archived_pages(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_appends_keep_earlier_archives(spark, tmp_path):
+    warc.register(spark)
+    folder = tmp_path / "appended"
+    for i in range(3):
+        pages = spark.createDataFrame([(i, f"http://made.example/{i}", f"page {i}")], "page_id long, url string, html string")
+        warc.archive_records(pages).write.format("warc").mode("append").save(str(folder))
+        if i == 0:
+            (tmp_path / "other").mkdir()
+            for file in folder.glob("*.warc.gz"):
+                (tmp_path / "other" / "theirs.warc.gz").write_bytes(file.read_bytes())
+    warc.archive_records(pages).write.format("warc").mode("append").save(str(tmp_path / "other"))
+    assert sorted(r.page_id for r in warc.archived_pages(spark, str(folder)).collect()) == [0, 1, 2]
+    assert sorted(r.page_id for r in warc.archived_pages(spark, str(tmp_path / "other")).collect()) == [0, 2]
