@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailpulse.llm import (
     byte_pairs,
     exact_dedup,
+    lexical_search,
     licences,
     nb_svm,
     near_dedup,
@@ -97,3 +98,10 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key", "class_key")
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best, to find leaked or related texts."""
+    return lexical_search.ranked_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50
+    )
