@@ -149,8 +149,8 @@ def index_shards(docs: DataFrame, vocabulary: dict[bytes, int], id_column: str,
     arrow = to_arrow_type(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, builder = TaskContext.get().partitionId() << 20, ShardBuilder(vocabulary)
-        for number in itertools.count(first):
+        builder = ShardBuilder(vocabulary)
+        for number in itertools.count(TaskContext.get().partitionId(), 1 << 32):
             for batch in batches:
                 builder.add(batch.column(0), batch.column(1).to_pylist())
                 if builder.full():
