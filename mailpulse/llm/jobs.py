@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailpulse.llm import (
     byte_pairs,
+    collocations,
     exact_dedup,
     lexical_search,
     licences,
@@ -105,3 +106,8 @@ def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lexical_search.ranked_documents(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50
     )
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
