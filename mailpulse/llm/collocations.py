@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 
 from mailpulse.llm.byte_pairs import ragged
 from mailpulse.llm.texts import mix
-from mailpulse.session import reliable_checkpoint
+from mailpulse.session import reliable_checkpoint, work_path
 
 #: A chunk has about so many words.
 CHUNK_WORDS = 32
 #: Bytes of text that a task works on at a time.
 AT_ONCE = 1 << 23
+#: Pairs are told apart by so many bits of their hash while they are counted.
+PAIR_BITS = 40
 #: The most bits that mark frequent pairs, and how many there are for each such pair.
 MOST_BITS = 1 << 30
 BITS_PER_PAIR = 32
@@ -147,7 +149,7 @@ def frequent_pairs(dictionary: DataFrame, least: int) -> np.ndarray:
         for table in _gathered(batches):
             phrases = Phrases(table)
             at = np.flatnonzero(phrases.owned & phrases.together)
-            pairs, _, times = phrases.totals(phrases.pair[at], at)
+            pairs, _, times = phrases.totals(phrases.pair[at] & np.uint64((1 << PAIR_BITS) - 1), at)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(times, pa.int64())], names=["pair", "times"])
 
     pairs = reliable_checkpoint(
@@ -238,7 +240,9 @@ def collocations(
     Returns ``lang, rank, phrase, a`` (occurrences), ``l`` and ``r`` (those of both parts),
     ``n`` (words of the language) and ``score``.
     """
-    dictionary = reliable_checkpoint(chunk_dictionary(docs, text_column, lang_column))
+    path = work_path(docs.sparkSession, "chunks")
+    chunk_dictionary(docs, text_column, lang_column).write.parquet(path)
+    dictionary = docs.sparkSession.read.parquet(path)
     counts = reliable_checkpoint(phrase_counts(dictionary, least))
     parts = F.split("phrase", " ")
 
