@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailpulse.llm import (
     byte_pairs,
@@ -16,6 +17,7 @@ from mailpulse.llm import (
     near_dedup,
     packing,
     quality_rules,
+    repeated_passages,
     token_counts,
     toxicity,
     warc,
@@ -111,3 +113,11 @@ def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words hold together most."""
     return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 400 bytes that occur elsewhere are gone."""
+    size = F.aggregate("passages", F.lit(0).cast("long"), lambda total, p: total + p.end - p.start)
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("passages").cast("long").alias("n_spans"), "kept_sha256"
+    )
