@@ -13,20 +13,18 @@ enters the pool, whose size is fixed.
 
 from __future__ import annotations
 
-import functools
-import json
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
-from mailpulse.llm.byte_pairs import SPLIT, byte_symbols
+from mailpulse.llm.byte_pairs import encoder
+from mailpulse.llm.texts import groups
 
 #: Examples a task chooses from.
 POOL = 2048
@@ -129,21 +127,7 @@ class Packer:
             yield self._fill(min(self.max_tokens, 1 << left.bit_length() - 1))
 
 
-@functools.lru_cache(maxsize=2)
-def fast_encoder(path: str) -> tiktoken.Encoding:
-    """The vocabulary of a tokenizer's JSON file in a compiled encoder; its ids are its merge ranks."""
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    symbols = byte_symbols()
-    return tiktoken.Encoding(
-        path,
-        pat_str=SPLIT.pattern,
-        mergeable_ranks={bytes(symbols[c] for c in t): i for t, i in spec["model"]["vocab"].items()},
-        special_tokens={t["content"]: t["id"] for t in spec["added_tokens"]},
-    )
-
-
-PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, loss_tokens long"
 
 
 def packed_documents(
@@ -154,35 +138,52 @@ def packed_documents(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    prompt_column: str | None = None,
+    max_loss_tokens: int | None = None,
 ) -> DataFrame:
     """Pack whole documents into sequences of at most ``max_tokens`` tokens.
 
     ``vocabulary`` is the path of the tokenizer's JSON file on every machine. Each document
     is the ids of its text and ``end_id``; a NULL or empty text is ``end_id`` alone. Each id
     lies in exactly one piece. Repeated rows are packed each for itself; an empty table gives
-    no rows. All tokens bear loss, so their limit is that of all tokens.
+    no rows.
+
+    For instruction data, ``prompt_column`` names what stands before each text: it is encoded
+    on its own, comes first and bears no loss. ``max_loss_tokens`` limits the tokens of a
+    sequence that bear loss; without it only ``max_tokens`` does.
 
     Returns one row per piece: ``<id_column>, start`` (ids of its document before it),
     ``length, ids_crc32`` (of the ids as little-endian unsigned 32-bit integers),
-    ``doc_tokens, sequence_id`` and ``offset`` (in the sequence).
+    ``doc_tokens, sequence_id, offset`` (in the sequence) and ``loss_tokens``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = fast_encoder(vocabulary)
+        bpe = encoder(vocabulary)
+
+        def encoded(column: pa.Array) -> Iterator[np.ndarray]:
+            for texts in groups(x.as_py() for x in column):
+                yield from bpe.encode_batch(texts)
+
         def examples() -> Iterator[Example]:
             for batch in batches:
-                for name, text in zip(batch.column(0), batch.column(1)):
-                    ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    yield Example((name.as_py(), len(ids)), 0, ids)
+                names = (x.as_py() for x in batch.column(0))
+                if prompt_column is None:
+                    for name, ids in zip(names, encoded(batch.column(1))):
+                        ids = np.append(ids, end_id).astype("<u4")
+                        yield Example((name, len(ids)), 0, ids)
+                else:
+                    for name, ids, prompt in zip(names, encoded(batch.column(1)), [*encoded(batch.column(2))]):
+                        ids = np.concatenate((prompt, ids, [end_id])).astype("<u4")
+                        yield Example((name, len(ids)), 0, ids, np.arange(len(ids)) >= len(prompt))
 
         sequence = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
-        for pieces in Packer(max_tokens, max_segments).pack(examples()):
+        for pieces in Packer(max_tokens, max_segments, max_loss_tokens).pack(examples()):
             offset = 0
             for p in pieces:
                 name, tokens = p.document
-                rows.append((name, p.start, len(p.ids), zlib.crc32(p.ids.tobytes()), tokens, sequence, offset))
+                loss = len(p.ids) if p.loss is None else int(p.loss.sum())
+                rows.append((name, p.start, len(p.ids), zlib.crc32(p.ids.tobytes()), tokens, sequence, offset, loss))
                 offset += len(p.ids)
             sequence += 1
             if len(rows) >= 10_000:
@@ -196,6 +197,6 @@ def packed_documents(
         first, *rest = zip(*rows)
         return pa.RecordBatch.from_arrays([pa.array(first, arrow), *(pa.array(c, pa.int64()) for c in rest)], names=names)
 
-    rows = docs.select(id_column, text_column)
+    rows = docs.select(id_column, text_column, *([] if prompt_column is None else [prompt_column]))
     arrow = to_arrow_type(rows.schema[id_column].dataType)
     return rows.mapInArrow(run, f"`{id_column}` {rows.schema[id_column].dataType.simpleString()}, {PIECES}")

@@ -1,7 +1,7 @@
 """Quality rules: figures of each text and the frequency of its lines across documents.
 
-A line that many different documents of one host share is boilerplate. Such lines
-are removed wherever they occur, and a document that loses most of its words with
+A line that many different documents of one host share is boilerplate there. Such lines
+are removed from that host's documents, and a document that loses most of its words with
 them is rejected. Copies of one text must not make its own lines look like
 boilerplate, so equal texts count once, and so do edited copies: texts that hold the
 same line and also share a run of words in the rest, their uncommon lines.
@@ -37,21 +37,31 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that the text holds at least twice.
 
     Each window is one number: its hash above, its position in the lowest bits. After
-    sorting, equal windows are neighbours and still know where they stand.
+    sorting, equal windows are neighbours and still know where they stand. The longer the
+    text, the fewer bits of the hash are left, so neighbours are compared word by word.
     """
 
-    def covered(bits: Column, windows: Column) -> Column:
-        def hash_at(i: Column) -> Column:
-            return F.call_function("shiftright", F.get(windows, i), bits)
+    def covered(bits: Column, windows: Column, ws: Column) -> Column:
+        def hash_of(w: Column) -> Column:
+            return F.call_function("shiftright", w, bits)
+
+        def position(w: Column) -> Column:
+            return w - F.call_function("shiftleft", hash_of(w), bits)
+
+        def equal(v: Column, w: Column) -> Column:
+            a, b = position(v).cast("int"), position(w).cast("int")
+            same = hash_of(v) == hash_of(w)
+            for k in range(3):
+                same = same & (F.get(ws, a + k) == F.get(ws, b + k))
+            return same
 
         last = F.size(windows) - 1
         at = F.transform(
             F.filter(
                 windows,
-                lambda w, i: ((i > 0) & (hash_at(i - 1) == F.call_function("shiftright", w, bits)))
-                | ((i < last) & (hash_at(i + 1) == F.call_function("shiftright", w, bits))),
+                lambda w, i: ((i > 0) & equal(F.get(windows, i - 1), w)) | ((i < last) & equal(F.get(windows, i + 1), w)),
             ),
-            lambda w: w - F.call_function("shiftleft", F.call_function("shiftright", w, bits), bits),
+            position,
         )
         return let(
             F.sort_array(at),
@@ -75,7 +85,7 @@ def _repeated_words(words: Column) -> Column:
                         + i,
                     )
                 ),
-                lambda windows: covered(bits, windows),
+                lambda windows: covered(bits, windows, ws),
             ),
         )
 
@@ -125,12 +135,16 @@ def _hashed_line(line: Column) -> Column:
     )
 
 
+def host_of(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
 def text_figures(docs: DataFrame, text_column: str, host_column: str, *keep: str) -> DataFrame:
     """One row per document with its figures, the rules on them, and its lines as (hash, words, runs)."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(
         *keep,
-        F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
+        host_of(host_column).alias("host"),
         text_key(text).alias("key"),
         _word_figures(text).alias("w"),
         F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -152,7 +166,7 @@ def text_figures(docs: DataFrame, text_column: str, host_column: str, *keep: str
 def boilerplate_lines(
     figures: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS, max_share: float = MAX_LINE_SHARE
 ) -> DataFrame:
-    """Hashes of the lines that too many different documents of some host share.
+    """The lines that too many different documents of a host share, as ``host, line`` (hash).
 
     ``max_share`` is for lines of few words only: a template is one however large its host is.
     """
@@ -177,8 +191,7 @@ def boilerplate_lines(
         _different_holders(lines, common)
         .join(common, ["host", "line"])
         .where(too_many("holding"))
-        .select("line")
-        .distinct()
+        .select("host", "line")
     )
 
 
@@ -218,11 +231,12 @@ def _different_holders(lines: DataFrame, common: DataFrame) -> DataFrame:
 
 
 def removed_lines(figures: DataFrame, boilerplate: DataFrame) -> DataFrame:
-    """Per text key: the boilerplate lines it holds and how many words they take."""
-    lines = figures.select("key", "lines").dropDuplicates(["key"]).select("key", F.inline("lines")).drop("runs")
+    """Per host and text key: the boilerplate lines it holds and how many words they take."""
+    texts = figures.select("host", "key", "lines").dropDuplicates(["host", "key"])
     return (
-        lines.join(boilerplate, "line")
-        .groupBy("key")
+        texts.select("host", "key", F.inline("lines")).drop("runs")
+        .join(boilerplate, ["host", "line"])
+        .groupBy("host", "key")
         .agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed"))
     )
 
@@ -242,7 +256,7 @@ def judged_documents(
     are judged alike. An empty text fails the base rule for its lack of words. An empty
     table gives no rows.
 
-    Returns one row per input row: the columns ``keep``, ``key`` (of the text), ``n_words,
+    Returns one row per input row: the columns ``keep``, ``host``, ``key`` (of the text), ``n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, removed_words,
     removed`` (hashes of the lines that go, NULL for none) and ``kept``.
     """
@@ -250,8 +264,8 @@ def judged_documents(
     removed = removed_lines(figures, boilerplate_lines(figures, min_documents, max_share))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     return (
-        figures.drop("lines", "host")
-        .join(removed, "key", "left")
+        figures.drop("lines")
+        .join(removed, ["host", "key"], "left")
         .withColumn("kept", ~F.col("base_failed") & (left >= min_words_left * F.col("n_words")))
     )
 
@@ -264,7 +278,7 @@ def cleaned_documents(docs: DataFrame, text_column: str = "text", host_column: s
     verdicts = (
         judged_documents(docs, text_column=text_column, host_column=host_column)
         .where("kept")
-        .groupBy(F.col("key").alias("__key"))
+        .groupBy(F.col("host").alias("__host"), F.col("key").alias("__key"))
         .agg(F.first("removed").alias("__removed"))
     )
     text = F.col(text_column)
@@ -279,7 +293,8 @@ def cleaned_documents(docs: DataFrame, text_column: str = "text", host_column: s
     )
     return (
         docs.withColumn("__key", text_key(F.coalesce(text, F.lit(""))))
-        .join(verdicts, "__key")
+        .withColumn("__host", host_of(host_column))
+        .join(verdicts, ["__host", "__key"])
         .withColumn(text_column, F.when(F.col("__removed").isNull(), text).otherwise(without))
         .select(*docs.columns)
     )

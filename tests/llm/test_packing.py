@@ -2,6 +2,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from odd_rows import ODD
 from tokenizers import Tokenizer
 
@@ -61,3 +62,33 @@ def test_limits_on_answers_and_segments():
 
 def test_empty_table(documents, vocabulary):
     assert packed_documents(documents([]), vocabulary("byte_bpe_50k.json")).count() == 0
+
+
+@pytest.mark.parametrize("white", [" ", "\n", "\t"])
+def test_long_white_space(documents, vocabulary, white):
+    path = vocabulary("byte_bpe_50k.json")
+    texts = [white * 2_000_000, "some words" + white * 2_000_000 + "and more"]
+    rows = packed_documents(documents([*enumerate(texts)]), path).collect()
+    library = Tokenizer.from_file(path)
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        pieces = sorted((r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == i)
+        assert sum(n for _, n, _ in pieces) == len(ids)
+        assert all(zlib.crc32(ids[at : at + n].tobytes()) == crc for at, n, crc in pieces)
+
+
+def test_prompts_bear_no_loss(spark, vocabulary):
+    # Made-up questions and answers of different lengths.
+    rows = [(i, "why " * (i % 40), "because " * (i % 23)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, question string, text string").coalesce(1)
+    pieces = packed_documents(
+        docs, vocabulary("byte_bpe_50k.json"), 128, 8, prompt_column="question", max_loss_tokens=40
+    ).collect()
+    loss, tokens, sizes = defaultdict(int), defaultdict(int), defaultdict(int)
+    for p in pieces:
+        loss[p.sequence_id] += p.loss_tokens
+        sizes[p.sequence_id] += p.length
+        tokens[p.doc_id] += p.loss_tokens
+    assert max(loss.values()) <= 40 and max(sizes.values()) <= 128
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    assert tokens == {i: len(library.encode(text, add_special_tokens=False).ids) + 1 for i, _, text in rows}

@@ -1,8 +1,10 @@
+import random
 import re
 from collections import Counter
 
 import pytest
 from odd_rows import ODD, words
+from pyspark.sql import functions as F
 
 from mailpulse.llm.quality_rules import cleaned_documents, judged_documents
 
@@ -82,3 +84,24 @@ def test_template_of_a_large_host_goes_but_short_lines_stay(documents):
     others = [(i, f"{words(60, 1000 * i)}" + "\nRead more" * (i < 130)) for i in range(100, 900)]
     cleaned = cleaned_documents(documents(pages + others))
     assert sorted((r.doc_id, r.text) for r in cleaned.collect()) == others
+
+
+def test_lines_are_counted_and_removed_per_host(documents):
+    """Lines of random hosts, against a plain count of the documents that hold each."""
+    rng = random.Random(8)
+    lines = [words(rng.randint(5, 30), 1000 * i) for i in range(12)]
+    rows = []
+    for i in range(300):
+        host = rng.choice("aab")
+        shared = [line for k, line in enumerate(lines) if rng.random() < (k / 12 if host == "a" else 0.12)]
+        rows.append((i, host, "\n".join([words(60, 100_000 + 100 * i), *shared])))
+    held = Counter((host, line) for _, host, text in rows for line in text.split("\n"))
+    expected = []
+    for i, host, text in rows:
+        left = "\n".join(line for line in text.split("\n") if held[host, line] <= 20)
+        if 2 * len(left.split()) >= len(text.split()):
+            expected.append((i, host, left))
+    hosts = F.element_at(F.array(*(F.lit(h) for _, h, _ in rows)), F.col("doc_id").cast("int") + 1)
+    docs = documents([(i, text) for i, _, text in rows]).withColumn("source", hosts)
+    assert sorted((r.doc_id, r.source, r.text) for r in cleaned_documents(docs).collect()) == expected
+    assert any("\n" in text and held["a", text.split("\n")[1]] > 20 for _, host, text in expected if host == "b")
