@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from mailpulse.operators import merge as mg
 from mailpulse.operators import metrics as mt
 from mailpulse.operators import quality as qa
 from mailpulse.operators import rates as rt
-from mailpulse.operators.flatten import flatten_events
+from mailpulse.operators.flatten import flatten_events, unnest_event_batch
 from mailpulse.operators.merge import POLL_ORDER
 from mailpulse.operators.replay import replay_metrics
 from mailpulse.plans import daily
@@ -115,8 +117,9 @@ def recipient_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest_run_label(t: Tables) -> str:
+    """The latest run's own location: table folders whose runs share ids must not share it."""
     run = t.runs.select(F.max_by("run_id", F.struct("as_of", "run_id"))).first()[0]
-    return f"run-{run}"
+    return f"tables-{hashlib.sha256(t.dir.rstrip('/').encode()).hexdigest()[:16]}/run-{run}"
 
 
 def project_alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,6 +153,17 @@ def flatten_poll_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_events(Tables(spark, tables_dir).polls)
 
 
+def unnest_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed events of each poll, handed over as one array, turned back into rows."""
+    placed = F.struct("position", F.struct(*EVENT_COLUMNS).alias("event"))
+    batches = (
+        flatten_events(Tables(spark, tables_dir).polls)
+        .groupBy("poll_id")
+        .agg(F.sort_array(F.collect_list(placed)).getField("event").alias("events"))
+    )
+    return unnest_event_batch(batches, "events", "poll_id")
+
+
 def folded_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All overlapping polls reduced to one batch with the effect of merging them in order."""
     return mg.fold_polls(flatten_events(Tables(spark, tables_dir).polls, "landed_at"))

@@ -54,9 +54,11 @@ def read_responses(reader: DataFrameReader | DataStreamReader, folder: str) -> D
     ``reader`` is ``spark.read`` or ``spark.readStream``.  A file's modification time is
     its landing time, and a hash of its name its poll id.
     """
+    # The name comes percent-encoded, with plus signs as they are.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return reader.text(folder, wholetext=True).select(
-        F.xxhash64("_metadata.file_name").alias("poll_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.xxhash64(name).alias("poll_id"),
+        name.alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
