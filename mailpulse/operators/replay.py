@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailpulse.config import BOUNCE, DEFAULT, SENT, MonitorConfig
 from mailpulse.operators.metrics import latest_first, recent_bounces, with_rates
-from mailpulse.operators.runs import covered_counts, merge_overlaps, micros
+from mailpulse.operators.runs import covered_counts, indexed_runs, merge_overlaps, micros, with_run_position
 
 COUNT_METRICS = ["sent_7d", "bounced_7d", "sent_all", "bounced_all", "bounced_16m"]
 
@@ -111,24 +111,61 @@ def metric_intervals(versions: DataFrame, by=(), config: MonitorConfig = DEFAULT
     return merge_overlaps(exploded, [*by, "metric", "email_id"])
 
 
+def message_intervals(figures: DataFrame, config: MonitorConfig = DEFAULT) -> DataFrame:
+    """The ``as_of`` intervals in which messages count that no poll changes, from their figures."""
+    messages = figures.groupBy("email_id").agg(
+        F.bool_or("sent").alias("sent"), F.max("last_sent").alias("last_sent"),
+        F.bool_or("bounced").alias("bounced"), F.max("last_bounce").alias("last_bounce"),
+    )
+    always = F.lit(None).cast("bigint")
+    metrics = (
+        ("sent_all", F.col("sent"), always),
+        ("bounced_all", F.col("bounced"), always),
+        ("sent_7d", F.col("last_sent").isNotNull(), _span_end(always, F.col("last_sent"), config.span_7d)),
+        ("bounced_7d", F.col("last_bounce").isNotNull(), _span_end(always, F.col("last_bounce"), config.span_7d)),
+        ("bounced_16m", F.col("last_bounce").isNotNull(), _span_end(always, F.col("last_bounce"), config.span_recent)),
+    )
+    rows = F.array(*(F.struct(F.when(there, name).alias("metric"), always.alias("start"), end.alias("end")) for name, there, end in metrics))
+    return messages.select("email_id", F.inline(rows)).where(F.col("metric").isNotNull()).select("metric", "email_id", "start", "end")
+
+
+def run_blocks(first: Column, until: Column, levels: int) -> Column:
+    """The fewest aligned blocks of 1, 2, 4, ... runs that make up the runs from ``first`` up to ``until``."""
+    blocks = []
+    for level in range(levels):
+        size = 1 << level
+        low, high = F.ceil(first / size).cast("bigint"), F.floor(until / size).cast("bigint")
+        for odd, block in ((low, low), (high, high - 1)):
+            here = (low < high) & (odd % 2 == 1)
+            blocks.append(F.when(here, F.struct(F.lit(level).alias("level"), block.alias("block"))))
+    return F.array_compact(F.array(*blocks))
+
+
 def recent_bounces_at_runs(stored: DataFrame, flat: DataFrame, runs: DataFrame, k: int) -> DataFrame:
     """The ``k`` latest bounces that the table holds at each run: ``run_id``, ``position`` and their figures.
 
-    Rows that no poll touches are the same at all runs, so the latest ``k`` of them are
-    enough.  The runs, which their schedule bounds, are attached to the others as one array.
+    A bounce holds for a stretch of runs. It is entered at the few aligned blocks of runs that
+    make up the stretch, where only the ``k`` latest can matter; a run then chooses among the
+    bounces of the blocks it lies in, one of each size.
     """
     versions = event_versions(
         stored, flat, ("timestamp", "contact_email", "data_subject"), ("name", "data_bounced_at", "raw_json")
     ).where(F.col("name") == BOUNCE)
     unchanged = F.col("valid_from").isNull() & F.col("valid_to").isNull()
     candidates = versions.where(unchanged).orderBy(*latest_first()).limit(k).unionByName(versions.where(~unchanged))
-    times = runs.select(F.collect_list(F.struct("run_id", micros(F.col("as_of")).alias("t")))).scalar()
-    seen = (
-        candidates.select("*", F.inline(times))
-        .where(F.coalesce(F.col("t") >= F.col("valid_from"), F.lit(True)))
-        .where(F.coalesce(F.col("t") < F.col("valid_to"), F.lit(True)))
+    runs_ix = indexed_runs(runs)
+    total = runs.count()
+    levels = max(total, 1).bit_length()
+    placed = with_run_position(candidates, "valid_from", runs_ix, F.lit(total)).withColumnRenamed("pos", "first")
+    placed = with_run_position(placed, "valid_to", runs_ix, F.lit(total))
+    until = F.when(F.col("valid_to").isNull(), F.lit(total)).otherwise(F.col("pos"))
+    in_blocks = placed.select("*", F.inline(run_blocks(F.col("first"), until, levels)))
+    best = Window.partitionBy("level", "block").orderBy(*latest_first())
+    kept = in_blocks.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+    of_runs = runs_ix.select("run_id", "idx", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")).select(
+        "run_id", "level", F.call_function("shiftright", F.col("idx"), F.col("level")).alias("block")
     )
-    return recent_bounces(seen, k, ["run_id"])
+    return recent_bounces(kept.join(of_runs, ["level", "block"]), k, ["run_id"])
 
 
 def replay_metrics(
@@ -139,8 +176,12 @@ def replay_metrics(
     Without ``by`` every run gives a row; with ``by`` a group gives a row at a
     run when it has a send or bounce with a non-NULL email_id at that time.
     """
+    return metrics_at_runs(metric_intervals(event_versions(stored, flat), by, config), runs, by)
+
+
+def metrics_at_runs(intervals: DataFrame, runs: DataFrame, by=()) -> DataFrame:
+    """Bounce metrics at every run from the intervals in which each message counts."""
     by = list(by)
-    intervals = metric_intervals(event_versions(stored, flat), by, config)
     present = (F.col("sent_all") + F.col("bounced_all")) > 0
     counts = covered_counts(intervals, runs, COUNT_METRICS, by=by, present=present)
     base = runs.select("run_id", "as_of")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from mailpulse.operators.flatten import flatten_events
 from mailpulse.operators.merge import fold_polls, merge_events
 from mailpulse.session import reliable_checkpoint
 from mailpulse.sources.envelopes import read_responses
+from mailpulse.sources.tables import read_or_empty
 from mailpulse.sources.writers import read_event_table, write_event_table
 
 LEDGER = "file_name string, events long, table string, version int"
@@ -25,12 +25,7 @@ LEDGER = "file_name string, events long, table string, version int"
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The merged files: ``file_name``, the ``events`` of its merge, its ``table`` and ``version``."""
-    try:
-        return spark.read.schema(LEDGER).parquet(f"{root}/ledger")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LEDGER)
+    return read_or_empty(spark, f"{root}/ledger", LEDGER)
 
 
 def merged_table(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Streaming ingest of landed polls into the event store, with a quarantine of bad input."""
+"""Streaming ingest of landed polls into the event table, with a quarantine of bad input."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mailpulse.operators.quality import poll_quarantine
 from mailpulse.schema import POLL_SCHEMA
 from mailpulse.sources.envelopes import read_responses
-from mailpulse.streaming.store import EventStore, newest_version
+from mailpulse.streaming.polled import append_polls
 
 
 def read_poll_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -23,51 +25,35 @@ def read_poll_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return read_responses(reader, landing) if landing.endswith(".json") else reader.schema(POLL_SCHEMA).parquet(landing)
 
 
-def ingest_batch(store: EventStore, polls: DataFrame, batch_id: int, quarantine: str | None = None) -> DataFrame:
-    """Fold one micro-batch of polls into the store; returns the new delta.
-
-    Bad envelopes and non-object elements go to the quarantine folder of this
-    batch; the valid events of the same polls still merge.
-    """
-    polls = polls.persist()
-    try:
-        if quarantine:
-            poll_quarantine(polls).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:012d}")
-        return store.commit(batch_id, polls)
-    finally:
-        polls.unpersist()
-
-
-def stream_ingest(
+def start_stream(
     spark: SparkSession,
-    base: DataFrame,
     landing: str,
-    store_root: str,
     checkpoint: str,
+    run: Callable[[DataFrame, int], None],
     *,
-    quarantine: str | None = None,
     available_now: bool = True,
+    interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
-    fan_in: int = 8,
 ) -> StreamingQuery:
-    """Keep the event store merged as polls land; returns the running query.
+    """Call ``run`` with the polls of each micro-batch: of all that have landed, or for ever."""
+    polls = read_poll_stream(spark, landing, max_files_per_trigger)
+    writer = polls.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
-    Each micro-batch writes a run of its own events, so a replayed batch
-    rewrites the same run and a restart resumes from the checkpoint without
-    loss or repeats.
-    """
-    store = EventStore(spark, base, store_root, fan_in)
 
-    def run(polls: DataFrame, batch_id: int) -> None:
-        ingest_batch(store, polls, batch_id, quarantine)
+def stream_ingest(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, *, quarantine: str | None = None, **trigger
+) -> StreamingQuery:
+    """Append the events of landing polls under ``out``; returns the running query.
 
-    writer = read_poll_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(run).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    After each micro-batch, ``polled.current_table`` reads the merged table. A replayed
+    micro-batch writes the same folder again, and a restart resumes from the checkpoint.
+    With ``quarantine``, bad envelopes and elements that are no objects go to a folder there.
+    """
 
+    def run(polls: DataFrame, batch_id: int) -> None:
+        if quarantine:
+            poll_quarantine(polls).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:012d}")
+        append_polls(polls, out, batch_id)
 
-def current_table(spark: SparkSession, base: DataFrame, store_root: str) -> DataFrame:
-    """The event table after the newest completed micro-batch."""
-    return EventStore(spark, base, store_root).table_after(newest_version(spark, store_root))
+    return start_stream(spark, landing, checkpoint, run, **trigger)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailpulse.session import work_path
 from mailpulse.sources.tables import Tables
-from mailpulse.streaming import dedup, ingest, monitor, windows
-from mailpulse.streaming.store import EventStore, written_table
+from mailpulse.sources.writers import read_event_table, write_event_table
+from mailpulse.streaming import dedup, figures, ingest, monitor, polled, windows
 
 #: Poll files of a micro-batch.
 FILES = 1000
@@ -22,23 +22,43 @@ def _landed(spark: SparkSession, tables_dir: str) -> tuple[Tables, str]:
     return t, t.path("poll_files") + "*"
 
 
+def _ingested(spark: SparkSession, tables_dir: str) -> tuple[Tables, str]:
+    """Stream all landed polls into an event table; returns its tables and folder."""
+    t, landing = _landed(spark, tables_dir)
+    out = work_path(spark, "stream_store")
+    ingest.stream_ingest(spark, landing, out, work_path(spark, "ckpt"), max_files_per_trigger=FILES).awaitTermination()
+    return t, out
+
+
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The event table after streaming all landed polls into it."""
+    """The event table after streaming all landed polls into it, written as the base of the next stream."""
+    t, out = _ingested(spark, tables_dir)
+    write_event_table(polled.current_table(spark, t.events, out), f"{out}/table")
+    return read_event_table(spark, f"{out}/table")
+
+
+def stream_merge_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each streamed poll added to the event table and updated in it."""
+    t, out = _ingested(spark, tables_dir)
+    return polled.merge_log(spark, t.events, out)
+
+
+def stream_message_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest send and bounce of every message once all landed polls are streamed."""
     t, landing = _landed(spark, tables_dir)
-    root = work_path(spark, "stream_store")
-    q = ingest.stream_ingest(
-        spark, t.events, landing, root, work_path(spark, "ckpt"), max_files_per_trigger=FILES
-    )
-    q.awaitTermination()
-    return written_table(EventStore(spark, t.events, root))
+    out = work_path(spark, "stream_figures")
+    figures.stream_message_figures(
+        spark, t.events, landing, out, work_path(spark, "ckpt"), max_files_per_trigger=FILES
+    ).awaitTermination()
+    return figures.message_figures(spark, out)
 
 
 def stream_poll_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parts of streamed polls that cannot become events, written apart while the others merge."""
-    t, landing = _landed(spark, tables_dir)
+    _, landing = _landed(spark, tables_dir)
     quarantine = work_path(spark, "stream_quarantine")
     q = ingest.stream_ingest(
-        spark, t.events, landing, work_path(spark, "stream_store"), work_path(spark, "ckpt"),
+        spark, landing, work_path(spark, "stream_store"), work_path(spark, "ckpt"),
         quarantine=quarantine, max_files_per_trigger=FILES,
     )
     q.awaitTermination()
@@ -69,6 +89,11 @@ def stream_alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitor.outbox_summary(monitor.monitor_outbox(spark, out))
 
 
+def stream_alert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full report of every alerting run, from the streaming monitor."""
+    return monitor.monitor_reports(spark, _run_monitor(spark, tables_dir))
+
+
 def stream_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first sighting of every streamed event."""
     _, landing = _landed(spark, tables_dir)

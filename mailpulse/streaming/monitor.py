@@ -1,11 +1,12 @@
 """Streaming monitor: evaluate each scheduled run once, when all polls it sees have landed.
 
-A micro-batch closes the runs between the latest landing before it and its own latest
-landing.  They are evaluated with the run replay, so that polls landing between two runs
-of one batch are applied exactly.  A run that no later poll has closed yet waits for
-``finish_runs``.  Every run's metrics and messages are thus written once; a replayed batch
-closes the same runs and rewrites the same folders.  Polls that arrive late are merged in
-their order and count from the next open run on.
+A micro-batch closes the runs before its own latest landing. What it costs depends on its
+polls: the messages that these touch are replayed, so that polls landing between two runs
+apply exactly, and all others count by their stored figures. A run that no later poll has
+closed yet waits for ``finish_runs``. A run with metrics is never evaluated again, whatever
+lands later or is started anew; a replayed micro-batch closes the same runs and rewrites the
+same folders. Polls that arrive late are merged in their order and count from the next open
+run on.
 """
 
 from __future__ import annotations
@@ -25,30 +26,55 @@ from mailpulse.operators.alerts import (
     recipient_lists,
     render_reports,
 )
-from mailpulse.operators.flatten import flatten_events
+from mailpulse.operators.merge import fold_polls, merge_events
 from mailpulse.operators.metrics import bounce_counts, recent_bounces
-from mailpulse.operators.replay import recent_bounces_at_runs, replay_metrics
-from mailpulse.schema import POLL_SCHEMA
-from mailpulse.streaming.ingest import read_poll_stream
-from mailpulse.streaming.store import EventStore, newest_version, written_table
+from mailpulse.operators.replay import (
+    event_versions,
+    message_intervals,
+    metric_intervals,
+    metrics_at_runs,
+    recent_bounces_at_runs,
+)
+from mailpulse.sources.tables import read_or_empty
+from mailpulse.sources.writers import write_event_table
+from mailpulse.streaming.figures import MessageFigures, message_figures
+from mailpulse.streaming.ingest import start_stream
+from mailpulse.streaming.polled import append_polls, current_table, polled_events, polled_files
 
-#: The streamed outbox as read back; run_id is the folder of each run's messages.
+#: The outbox and the reports as read back; run_id is the folder of each run's messages.
 OUTBOX_SCHEMA = "recipient string, subject string, body string, sender string, run_id bigint"
+REPORTS_SCHEMA = "run_id bigint, body string, batch string"
+
+
+def open_runs(runs: DataFrame, out: str, label: str) -> DataFrame:
+    """Runs that no other step than ``label`` has evaluated."""
+    done = read_or_empty(runs.sparkSession, f"{out}/metrics", "run_id bigint, batch string").where(F.col("batch") != label)
+    return runs.join(done.select("run_id"), "run_id", "left_anti")
 
 
 def evaluate_runs(
-    table: DataFrame, flat: DataFrame, runs: DataFrame, subscriptions: DataFrame, out: str, label: str, config: MonitorConfig
+    intervals: DataFrame,
+    table: DataFrame,
+    flat: DataFrame,
+    runs: DataFrame,
+    subscriptions: DataFrame,
+    out: str,
+    label: str,
+    config: MonitorConfig,
 ) -> None:
-    """Write the metrics of some runs, and the messages of those that alert.
+    """Write the metrics of some runs, and the reports and messages of those that alert.
 
-    ``table`` is what the events ``flat`` are merged into on their landing.
+    ``intervals`` say when each message counts. ``table`` has the bounces that may be among
+    the latest, and the events ``flat`` are merged into it on their landing.
     """
-    spark = table.sparkSession
-    metrics = replay_metrics(table, flat, runs, (), config).withColumn("alerted", alert_count(config) > 0)
+    spark = runs.sparkSession
+    metrics = metrics_at_runs(intervals, runs).withColumn("alerted", alert_count(config) > 0)
     metrics.write.mode("overwrite").parquet(f"{out}/metrics/batch={label}")
     alerting = spark.read.parquet(f"{out}/metrics/batch={label}").where("alerted")
     bounces = recent_bounces_at_runs(table, flat, alerting, config.recent_k)
-    reports = render_reports(alerting, bounces, ["run_id"], config)
+    reports = render_reports(alerting, bounces, ["run_id"], config).select("run_id", "body")
+    reports.write.mode("overwrite").parquet(f"{out}/reports/batch={label}")
+    reports = spark.read.parquet(f"{out}/reports/batch={label}")
     # Runs are bounded by their schedule, recipients are not: each recipient gets the list of runs.
     run_ids = alerting.select(F.collect_list("run_id")).scalar()
     addressed = recipient_lists(subscriptions.where(F.col("project_id").isNull())).select(
@@ -64,38 +90,40 @@ def evaluate_runs(
     )
 
 
-def closed_until(spark: SparkSession, out: str, batch_id: int) -> datetime | None:
-    """The latest landing up to a micro-batch: earlier runs have been evaluated."""
-    return spark.read.parquet(f"{out}/closed/batch={batch_id}").first().landed_at if batch_id >= 0 else None
-
-
 def evaluate_batch(
-    store: EventStore,
+    figures: MessageFigures,
     polls: DataFrame,
     batch_id: int,
     runs: DataFrame,
     subscriptions: DataFrame,
-    out: str,
     config: MonitorConfig = DEFAULT,
 ) -> None:
-    """Evaluate the runs that this batch closes, then fold its polls into the store."""
-    polls = polls.persist()
-    before = closed_until(store.spark, out, batch_id - 1)
-    latest = polls.select(F.greatest(F.max("landed_at"), F.lit(before).cast("timestamp")).alias("landed_at"))
-    latest.write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
-    is_late = F.lit(False) if before is None else F.col("landed_at") <= F.lit(before)
-    closing = runs.where(F.col("as_of") < F.lit(closed_until(store.spark, out, batch_id)))
-    if before is not None:
-        closing = closing.where(F.col("as_of") >= F.lit(before))
-    table = store.table_before(batch_id, polls.where(is_late)).persist()
-    try:
-        if not closing.isEmpty():
-            flat = flatten_events(polls.where(~is_late), "landed_at")
-            evaluate_runs(table, flat, closing, subscriptions, out, f"{batch_id:012d}", config)
-        store.commit(batch_id, polls)
-    finally:
-        table.unpersist()
-        polls.unpersist()
+    """Append a micro-batch's polls, evaluate the runs that it closes and update the figures."""
+    spark, out, label = figures.spark, figures.out, f"{batch_id:012d}"
+    append_polls(polls, out, batch_id)
+    earlier = F.col("batch") < batch_id
+    before, latest = (
+        polled_files(spark, out)
+        .where(F.col("batch") <= batch_id)
+        .agg(F.max(F.when(earlier, F.col("landed_at"))), F.max("landed_at"))
+        .first()
+    )
+    touched = figures.touched(batch_id)
+    closing = open_runs(runs, out, label).where(F.col("as_of") < F.lit(latest))
+    if not closing.isEmpty():
+        in_place = earlier if before is None else earlier | (F.col("landed_at") <= F.lit(before))
+        stored = merge_events(touched.stored, fold_polls(touched.polled.where(in_place)))
+        flat = touched.polled.where(~in_place)
+        moving = metric_intervals(event_versions(stored, flat), (), config).join(touched.messages, "email_id", "left_semi")
+        still = message_intervals(message_figures(spark, out, batch_id).join(touched.messages, "email_id", "left_anti"), config)
+        unnamed = touched.polled.where(in_place & ~earlier & F.col("id").isNull())
+        bounces = (
+            figures.bounces_before(batch_id, config.recent_k, touched.ids)
+            .unionByName(stored.join(touched.ids, "id", "left_semi"))
+            .unionByName(unnamed.select(*stored.columns))
+        )
+        evaluate_runs(still.unionByName(moving), bounces, flat, closing, subscriptions, out, label, config)
+    figures.update(touched, batch_id)
 
 
 def finish_runs(
@@ -110,12 +138,15 @@ def finish_runs(
 
     Call it when all polls that these runs should see have been streamed.
     """
-    store = EventStore(spark, base, f"{out}/store")
-    table = written_table(store)
-    before = closed_until(spark, out, newest_version(spark, store.root))
-    flat = flatten_events(spark.createDataFrame([], POLL_SCHEMA), "landed_at")
-    still_open = runs if before is None else runs.where(F.col("as_of") >= F.lit(before))
-    evaluate_runs(table, flat, still_open, subscriptions, out, "open", config)
+    following = polled_files(spark, out).select(F.max("batch")).first()[0] + 1
+    write_event_table(current_table(spark, base, out), f"{out}/tables/batch={following - 1}", mode="overwrite")
+    label = f"open-{following:012d}"
+    still_open = open_runs(runs, out, label)
+    if still_open.isEmpty():
+        return
+    bounces = MessageFigures(spark, base, out).bounces_before(following, config.recent_k)
+    none = polled_events(spark, out).limit(0)
+    evaluate_runs(message_intervals(message_figures(spark, out), config), bounces, none, still_open, subscriptions, out, label, config)
 
 
 def stream_monitor(
@@ -127,22 +158,17 @@ def stream_monitor(
     out: str,
     checkpoint: str,
     *,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-    fan_in: int = 8,
     config: MonitorConfig = DEFAULT,
+    **trigger,
 ) -> StreamingQuery:
-    """Start the streaming monitor; metrics and outboxes land under ``out``."""
-    store = EventStore(spark, base, f"{out}/store", fan_in)
+    """Start the streaming monitor; metrics, reports and outboxes land under ``out``."""
+    figures = MessageFigures(spark, base, out)
+    figures.prepare()
 
     def run(polls: DataFrame, batch_id: int) -> None:
-        evaluate_batch(store, polls, batch_id, runs, subscriptions, out, config)
+        evaluate_batch(figures, polls, batch_id, runs, subscriptions, config)
 
-    writer = read_poll_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(run).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stream(spark, landing, checkpoint, run, **trigger)
 
 
 def monitor_results(spark: SparkSession, out: str) -> DataFrame:
@@ -153,6 +179,11 @@ def monitor_results(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def monitor_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The full report of every alerting run, as plain text."""
+    return spark.read.schema(REPORTS_SCHEMA).parquet(f"{out}/reports").select("run_id", "body")
+
+
 def monitor_outbox(spark: SparkSession, out: str) -> DataFrame:
     """The messages of every alerting run."""
     # An explicit schema: when no run has alerted the folder holds no data files.
@@ -177,7 +208,6 @@ def wall_clock_monitor(
     clock: Callable[[], object] | None = None,
     available_now: bool = False,
     interval: str = "15 minutes",
-    fan_in: int = 8,
     config: MonitorConfig = DEFAULT,
 ) -> StreamingQuery:
     """Monitor on processing time: each micro-batch merges its polls and evaluates at the wall clock.
@@ -187,22 +217,19 @@ def wall_clock_monitor(
     given.  Each batch writes its metrics under ``out/metrics`` and, when a
     rule fires, one message per global recipient under ``out/outbox``.
     """
-    store = EventStore(spark, base, f"{out}/store", fan_in)
 
     def run(polls: DataFrame, batch_id: int) -> None:
-        store.commit(batch_id, polls)
-        table = store.table_after(batch_id)
+        append_polls(polls, out, batch_id)
+        table = current_table(spark, base, out)
         as_of = F.lit(clock() if clock else datetime.now(timezone.utc))
         metrics = bounce_counts(table, as_of, (), config).withColumn("alert_count", alert_count(config))
         path = f"{out}/metrics/batch={batch_id:012d}"
         metrics.select(F.lit(batch_id).cast("bigint").alias("batch_id"), as_of.alias("as_of"), "*").write.mode(
             "overwrite"
         ).parquet(path)
-        written = store.spark.read.parquet(path).drop("batch_id", "as_of")
+        written = spark.read.parquet(path).drop("batch_id", "as_of")
         reports = render_reports(written.drop("alert_count"), recent_bounces(table, config.recent_k), (), config)
         outbox = fan_out_recipients(reports, subscriptions, (), config)
         outbox.write.mode("overwrite").parquet(f"{out}/outbox/batch={batch_id:012d}")
 
-    writer = read_poll_stream(spark, landing).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_stream(spark, landing, checkpoint, run, available_now=available_now, interval=interval)

@@ -11,7 +11,7 @@ from mailpulse.operators.metrics import bounce_counts
 from mailpulse.plans import jobs
 from mailpulse.schema import EVENT_COLUMNS
 from mailpulse.sources.tables import Tables
-from mailpulse.streaming.store import EventStore
+from mailpulse.streaming.polled import append_polls, current_table
 
 AS_OF = dt.datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -53,11 +53,9 @@ def test_partitioned_table_round_trip(spark, sf_small):
     assert written.where("event_date IS NULL").count() == source.where("timestamp IS NULL").count()
 
 
-def test_replayed_batch_rewrites_same_delta(spark, sf_small, tmp_path):
+def test_replayed_batch_rewrites_same_events(spark, sf_small, tmp_path):
     t = Tables(spark, sf_small)
-    store = EventStore(spark, t.events, str(tmp_path))
-    first = rows_of(store.commit(0, t.polls).drop("first_key", "last_key"))
-    again = rows_of(store.commit(0, t.polls).drop("first_key", "last_key"))
-    assert first == again
-    table = store.table_after(0)
-    assert rows_of(table) == rows_of(jobs.poll_ingest(spark, sf_small))
+    for _ in range(2):
+        append_polls(t.polls, str(tmp_path), 0)
+        table = current_table(spark, t.events, str(tmp_path))
+        assert rows_of(table) == rows_of(jobs.poll_ingest(spark, sf_small))

@@ -13,7 +13,7 @@ from mailpulse.operators.merge import merge_change_log
 from mailpulse.schema import EVENT_COLUMNS
 from mailpulse.sources.envelopes import read_responses
 from mailpulse.sources.tables import Tables
-from mailpulse.streaming import ingest
+from mailpulse.streaming import ingest, polled
 
 
 def test_change_log_has_changed_rows_once(spark):
@@ -47,8 +47,8 @@ def test_raw_responses_are_polls(spark, tmp_path):
     assert sorted(r.file_name for r in polls.collect()) == ["response-0.json", "response-1.json"]
     assert [r.id for r in flatten_events(polls).collect()] == ["a"]
     base, store = events_df(spark, []), f"{tmp_path}/store"
-    ingest.stream_ingest(spark, base, f"{tmp_path}/*.json", store, f"{tmp_path}/progress").awaitTermination()
-    assert [r.id for r in ingest.current_table(spark, base, store).collect()] == ["a"]
+    ingest.stream_ingest(spark, f"{tmp_path}/*.json", store, f"{tmp_path}/progress").awaitTermination()
+    assert [r.id for r in polled.current_table(spark, base, store).collect()] == ["a"]
 
 
 def test_approximate_counts_are_near(spark, sf_small):

@@ -1,17 +1,18 @@
 """Streaming jobs equal their batch counterparts and survive restarts."""
 
 import os
+import random
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
-from helpers import UTC, events_df, polls_df, rows_of, ts
+from helpers import UTC, events_df, norm, polls_df, rows_of, ts
 from mailpulse.functions.text import html_body
+from mailpulse.operators.flatten import flatten_events
+from mailpulse.operators.metrics import recent_bounces
+from mailpulse.operators.replay import replay_metrics
 from mailpulse.plans.monitor import global_report, ingest_polls
-from mailpulse.schema import EVENT_COLUMNS
-from mailpulse.streaming import dedup, ingest, windows
-from mailpulse.streaming.store import EventStore
+from mailpulse.streaming import dedup, figures, ingest, monitor, polled, windows
 
 STORED = [dict(id="e1", name="email.sent", project_id="p1", email_id="m1", timestamp=ts("2024-03-29T00:00:00"))]
 
@@ -45,47 +46,148 @@ def land(spark, folder, polls):
         os.utime(path + ".parquet", (stamp, stamp))
 
 
-@pytest.mark.parametrize("fan_in", [2, 8])
-def test_stream_ingest_equals_batch_and_restarts(spark, fan_in):
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing, root, ckpt = (os.path.join(scratch, d) for d in ("landing", "store", "ckpt"))
+def test_stream_ingest_equals_batch_and_restarts(spark, tmp_path):
+    landing, out, progress = (str(tmp_path / d) for d in ("landing", "store", "progress"))
     os.makedirs(landing)
-    base = events_df(spark, STORED)
-    polls = made_up_polls()
-    land(spark, landing, polls[:2])
-    ingest.stream_ingest(spark, base, landing, root, ckpt, max_files_per_trigger=1,
-                         fan_in=fan_in).awaitTermination()
-    land(spark, landing, polls[2:])
-    ingest.stream_ingest(spark, base, landing, root, ckpt, max_files_per_trigger=1,
-                         fan_in=fan_in).awaitTermination()
-    streamed = ingest.current_table(spark, base, root).select(*EVENT_COLUMNS)
-    batch = ingest_polls(base, polls_df(spark, polls))
-    assert rows_of(streamed) == rows_of(batch)
-    assert streamed.count() == 4
-
-
-@pytest.mark.parametrize("fan_in", [2, 8])
-def test_late_polls_and_empty_batches(spark, fan_in, tmp_path):
     base, polls = events_df(spark, STORED), made_up_polls()
-    store = EventStore(spark, base, str(tmp_path), fan_in)
-    store.commit(0, polls_df(spark, [polls[2]]))
-    assert rows_of(ingest.current_table(spark, base, str(tmp_path))) == rows_of(base)
-    for batch, poll in enumerate([polls[3], polls[1], polls[0], polls[2]], 1):
-        store.commit(batch, polls_df(spark, [poll]))
-    current = ingest.current_table(spark, base, str(tmp_path)).select(*EVENT_COLUMNS)
-    assert rows_of(current) == rows_of(ingest_polls(base, polls_df(spark, polls)))
-    assert spark.read.parquet(f"{tmp_path}/runs/000000000004").count() == 0  # no events in it, so nothing to write
+    for some in (polls[2:3], polls[:2], polls[3:]):
+        land(spark, landing, some)
+        ingest.stream_ingest(spark, landing, out, progress, max_files_per_trigger=1).awaitTermination()
+        seen = [p for p in polls if os.path.exists(f"{landing}/poll-{p[0]:04d}.parquet")]
+        # The table can be read after every step, when no poll had an event as well.
+        assert rows_of(polled.current_table(spark, base, out)) == rows_of(ingest_polls(base, polls_df(spark, seen)))
+
+
+def random_polls(seed, n):
+    """Made-up polls whose events repeat, change their names and messages, and lack ids."""
+    rng = random.Random(seed)
+    polls = []
+    for i in range(n):
+        events = [
+            {
+                "id": rng.choice([*"abcdefgh", None]), "projectId": rng.choice(["p1", "p2", None]),
+                "name": rng.choice(["email.sent", "email.bounce", "email.delivery"]),
+                "emailId": rng.choice(["m1", "m2", "m3", "m4", None]),
+                "createdAt": f"2024-03-{rng.randint(20, 29)}T00:{rng.randint(10, 59)}:00Z",
+                "contact": {"email": f"x{rng.randint(0, 99)}@made.example"},
+            }
+            for _ in range(rng.randint(0, 5))
+        ]
+        polls.append((i, f"2024-03-30T0{i // 4}:{15 * (i % 4):02d}:00", {"events": events}))
+    return polls
+
+
+def stored_events():
+    """Made-up stored rows, some ids twice, on which the random polls fall."""
+    rng = random.Random(1)
+    return [
+        dict(id=rng.choice([*"abcdxyz", None]), name=rng.choice(["email.sent", "email.bounce", "email.open"]),
+             project_id=rng.choice(["p1", "p3", None]), email_id=rng.choice(["m1", "m2", "m5", None]),
+             timestamp=rng.choice([None, ts(f"2024-03-{rng.randint(10, 30)}T00:00:00")]), contact_email=f"s{i}")
+        for i in range(30)
+    ]
+
+
+def test_merge_log_equals_polls_merged_one_by_one(spark, tmp_path):
+    base, polls, out = events_df(spark, stored_events()), random_polls(4, 9), str(tmp_path)
+    for batch, some in enumerate((polls[:1], polls[1:6], polls[6:])):
+        polled.append_polls(polls_df(spark, some), out, batch)
+    ids, expected = [r["id"] for r in stored_events()], []
+    for poll, landed, body in polls:
+        found = [e["id"] for e in body["events"]]
+        named = set(found) - {None}
+        matched = sum(i in named for i in ids)
+        new = [*(named - set(ids)), *[None] * found.count(None)]
+        ids += new
+        expected.append((poll, len(found), len(new), matched, len(ids)))
+    log = polled.merge_log(spark, base, out).drop("landed_at")
+    assert rows_of(log) == sorted(expected, key=repr)
+    assert polled.current_table(spark, base, out).count() == len(ids)
+
+
+def plain_figures(table):
+    figures = {}
+    for r in table.collect():
+        if r.email_id is not None and r.name in ("email.sent", "email.bounce"):
+            own = figures.setdefault((r.project_id, r.email_id), {"email.sent": [], "email.bounce": []})
+            own[r.name].append(r.timestamp)
+
+    def latest(times):
+        return max((t for t in times if t), default=None)
+
+    return sorted(
+        (norm((*key, bool(f["email.sent"]), bool(f["email.bounce"]), latest(f["email.sent"]), latest(f["email.bounce"])))
+         for key, f in figures.items()), key=repr,
+    )
+
+
+def test_message_figures_are_current_after_each_micro_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(figures, "BUCKET_ROWS", 8)
+    base, polls, out = events_df(spark, stored_events()), random_polls(7, 12), str(tmp_path)
+    kept = figures.MessageFigures(spark, base, out)
+    assert kept.buckets == 3
+    kept.prepare()
+    # The third micro-batch holds polls that landed before those of the second, and is run twice.
+    steps = [(0, polls[:3]), (1, polls[6:9]), (2, polls[3:6]), (2, polls[3:6]), (3, polls[9:])]
+    seen = {}
+    for batch, some in steps:
+        polled.append_polls(polls_df(spark, some), out, batch)
+        kept.update(kept.touched(batch), batch)
+        seen[batch] = some
+        table = ingest_polls(base, polls_df(spark, [p for own in seen.values() for p in own]))
+        assert rows_of(figures.message_figures(spark, out)) == plain_figures(table)
+        latest = kept.bounces_before(batch + 1, 5)
+        assert rows_of(recent_bounces(latest, 5)) == rows_of(recent_bounces(table, 5))
 
 
 def test_windows_go_when_their_bounces_do(spark, tmp_path):
     event = {"id": "a", "name": "email.bounce", "emailId": "m", "createdAt": "2024-03-29T01:00:00Z"}
-    store = EventStore(spark, events_df(spark, []), f"{tmp_path}/store")
     for batch, name in enumerate(["email.bounce", "email.delivery"]):
         polls = polls_df(spark, [(batch, f"2024-03-30T0{batch}:00:00", {"events": [event | {"name": name}]})])
-        windows.update_windows(store, polls, batch, str(tmp_path))
+        polled.append_polls(polls, str(tmp_path), batch)
+        windows.update_windows(spark, str(tmp_path), batch)
         assert windows.latest_windows(spark, str(tmp_path)).count() == 1 - batch
 
 
+def test_monitor_evaluates_each_run_once(spark, tmp_path):
+    """Random polls in several steps with restarts; runs finished in between stay as they are."""
+    landing, out, progress = (str(tmp_path / d) for d in ("landing", "out", "progress"))
+    os.makedirs(landing)
+    base, polls = events_df(spark, stored_events()), random_polls(11, 12)
+    times = ["2024-03-29T23:00:00", *(f"2024-03-30T0{h}:{m}:00" for h in range(3) for m in (10, 15, 40)), "2024-03-30T05:00:00"]
+    runs = spark.createDataFrame([(i, ts(t), ts(t)) for i, t in enumerate(times)], "run_id bigint, scheduled_for timestamp, as_of timestamp")
+    # A made-up subscription of one global recipient.
+    subs = spark.createDataFrame([(1, None, "a@x.example", "mon@x.example")],
+                                 "subscription_id bigint, project_id string, recipients string, sender string")
+
+    def step(some):
+        land(spark, landing, some)
+        monitor.stream_monitor(spark, base, landing, runs.where(F.col("run_id") < 10), subs, out, progress,
+                               max_files_per_trigger=4).awaitTermination()
+
+    step(polls[:5])
+    step(polls[5:])
+    monitor.finish_runs(spark, base, runs.where(F.col("run_id") < 10), subs, out)
+    first = rows_of(monitor.monitor_results(spark, out))
+    expected = replay_metrics(base, flatten_events(polls_df(spark, polls), "landed_at"), runs)
+    cols = ["run_id", "sent_7d", "bounced_7d", "sent_all", "bounced_all", "bounced_16m"]
+    before_last = expected.where(F.col("run_id") < 10).select(*cols)
+    assert rows_of(monitor.monitor_results(spark, out).select(*cols)) == rows_of(before_last)
+
+    late = (20, "2024-03-30T04:00:00", {"events": [{"id": "new", "name": "email.bounce", "emailId": "m9"}]})
+    step([late])
+    assert rows_of(monitor.monitor_results(spark, out)) == first
+    monitor.finish_runs(spark, base, runs, subs, out)
+    results = monitor.monitor_results(spark, out)
+    assert rows_of(results.where(F.col("run_id") < 10)) == first
+    assert results.count() == len(times)
+    reports = {r.run_id: r.body for r in monitor.monitor_reports(spark, out).collect()}
+    for run in runs.where(F.col("run_id").isin(0, 5, 10)).collect():
+        seen = [p for p in [*polls, late] if ts(p[1]) <= run.as_of.astimezone(UTC)]
+        table = ingest_polls(base, polls_df(spark, seen)) if seen else base
+        assert [r.body for r in global_report(table, F.lit(run.as_of)).collect()] == [reports[run.run_id]]
+
+
 def test_stream_dedup_keeps_first_sighting(spark):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(scratch, "landing")
@@ -113,10 +215,6 @@ def test_stream_windows_follow_updates(spark):
 
 
 def test_stream_monitor_equals_batch_replay(spark):
-    from mailpulse.operators.flatten import flatten_events
-    from mailpulse.operators.replay import replay_metrics
-    from mailpulse.streaming import monitor
-
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
@@ -159,8 +257,6 @@ def test_stream_monitor_equals_batch_replay(spark):
 
 
 def test_stream_monitor_outbox_empty_when_no_run_alerts(spark):
-    from mailpulse.streaming import monitor
-
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
@@ -185,8 +281,6 @@ def test_wall_clock_monitor_uses_its_clock(spark):
     from helpers import UTC
     from mailpulse.operators.metrics import bounce_counts
     from mailpulse.plans.monitor import ingest_polls
-    from mailpulse.streaming import monitor
-
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
