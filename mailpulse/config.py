@@ -26,6 +26,11 @@ DELIVERY = "email.delivery"
 OPEN = "email.open"
 CLICK = "email.click"
 COMPLAINT = "email.complaint"
+SUBSCRIBED = "contact.subscribed"
+UNSUBSCRIBED = "contact.unsubscribed"
+
+# An alert that stays the same is repeated after so long.
+ALERT_COOLDOWN = timedelta(hours=24)
 
 # Report and message texts.
 REPORT_HEADING = "ACHTUNG: {label} Bounce-Rate Warnung/Critical"

@@ -7,12 +7,13 @@ joined null-safely: a NULL project is a group of its own.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailpulse.config import DEFAULT, MonitorConfig
+from mailpulse.config import ALERT_COOLDOWN, DEFAULT, MonitorConfig
 from mailpulse.functions.addresses import recipient_array
 from mailpulse.functions.text import html_body, or_none, percent, threshold_text, timestamp_text
 
@@ -276,3 +277,54 @@ def subscriber_coverage(events: DataFrame, subscriptions: DataFrame, alerting_gr
             F.coalesce("alerting", F.lit(False)).alias("alerting"),
         )
     )
+
+
+def after_cooldown(alerts: DataFrame, runs: DataFrame, by=("project_id",), cooldown: timedelta = ALERT_COOLDOWN) -> DataFrame:
+    """The alerts that say something new, or remind of what has lasted for the cooldown.
+
+    An alert is compared with the last one emitted for its group and rule: another severity
+    is a ``change``, an equal one a ``reminder`` once ``cooldown`` has passed. Each decision
+    depends on the one before, so the alerts of a group and rule are folded in the order of
+    their runs; there is at most one per run, and only its time and severity are folded.
+    ``suppressed`` counts those held back since the last one emitted.
+    """
+    key = [*by, "rule"]
+    timed = alerts.join(runs.select("run_id", "as_of"), "run_id")
+    step = F.struct("as_of", "run_id", "severity")
+    start = F.struct(
+        F.lit(None).cast("timestamp").alias("as_of"),
+        F.lit(None).cast("string").alias("severity"),
+        F.lit(0).cast("bigint").alias("suppressed"),
+        F.array().cast("array<struct<run_id: bigint, kind: string, suppressed: bigint>>").alias("emitted"),
+    )
+
+    def decide(state: Column, alert: Column) -> Column:
+        kind = F.when(~state.severity.eqNullSafe(alert.severity), F.lit("change")).when(
+            alert.as_of >= state.as_of + F.lit(cooldown), F.lit("reminder")
+        )
+        entry = F.struct(alert.run_id.alias("run_id"), kind.alias("kind"), state.suppressed.alias("suppressed"))
+        return F.when(
+            kind.isNotNull(),
+            F.struct(
+                alert.as_of.alias("as_of"),
+                alert.severity.alias("severity"),
+                F.lit(0).cast("bigint").alias("suppressed"),
+                F.concat(state.emitted, F.array(entry)).alias("emitted"),
+            ),
+        ).otherwise(
+            F.struct(
+                state.as_of.alias("as_of"),
+                state.severity.alias("severity"),
+                (state.suppressed + 1).alias("suppressed"),
+                state.emitted.alias("emitted"),
+            )
+        )
+
+    emitted = (
+        timed.groupBy(*key)
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .select(*key, F.inline(F.aggregate("steps", start, decide, lambda state: state.emitted)))
+    )
+    return null_safe_join(timed, emitted, ["run_id", *key]).select(
+        "run_id", "as_of", *key, "severity", "message", "kind", "suppressed"
+    )

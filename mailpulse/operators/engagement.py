@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailpulse.config import BOUNCE, CLICK, COMPLAINT, DELIVERY, OPEN, SENT
+from mailpulse.config import BOUNCE, CLICK, COMPLAINT, DELIVERY, OPEN, SENT, SUBSCRIBED, UNSUBSCRIBED
 from mailpulse.functions.addresses import normalized_email
 from mailpulse.operators.metrics import filter_event_name, rate
 from mailpulse.schema import EVENT_COLUMNS
@@ -210,3 +210,49 @@ def sends_after_hard_bounce(events: DataFrame) -> DataFrame:
         F.count_distinct("project_id").alias("projects"),
         F.max("timestamp").alias("last_send"),
     )
+
+
+def sends_after_unsubscribe(events: DataFrame) -> DataFrame:
+    """Contacts that a project mailed after they had unsubscribed from it.
+
+    A send counts when the latest subscription event before it is an unsubscription, also
+    where both kinds share that time. That event is looked up among those of the send's own
+    day, else in the last state of an earlier day, so no sort holds more of a contact than a
+    day's events and one row per day. Only pairs with an unsubscription are looked at.
+    """
+    pair = ["project_id", "contact_id"]
+    left = F.col("name") == UNSUBSCRIBED
+    rows = filter_event_name(events, SENT, SUBSCRIBED, UNSUBSCRIBED).where(
+        F.col("project_id").isNotNull() & F.col("contact_id").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    unsubscribed = rows.where(left).select(*pair, F.col("timestamp").alias("left_at")).distinct()
+    state = F.when(F.col("name") != SENT, F.struct("timestamp", left.alias("left")))
+    rows = (
+        rows.where((F.col("name") != SENT) | F.col("email_id").isNotNull())
+        .join(unsubscribed.select(*pair).distinct(), pair, "left_semi")
+        .select(*pair, "email_id", "timestamp", "name", F.to_date("timestamp").alias("day"), state.alias("state"))
+    )
+    earlier_days = Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*pair, "day").agg(F.max("state").alias("last")).select(
+        *pair, "day", F.max("last").over(earlier_days).alias("carried")
+    )
+    same_day = Window.partitionBy(*pair, "day").orderBy(F.unix_micros("timestamp")).rangeBetween(Window.unboundedPreceding, -1)
+    late = (
+        rows.withColumn("before", F.max("state").over(same_day))
+        .where(F.col("name") == SENT)
+        .join(days, [*pair, "day"])
+        .where(F.coalesce("before", "carried").getField("left"))
+        .groupBy(*pair)
+        .agg(
+            F.count_distinct("email_id").alias("messages"),
+            F.min("timestamp").alias("first_send"),
+            F.max("timestamp").alias("last_send"),
+        )
+    )
+    latest = (
+        unsubscribed.join(late.select(*pair, "last_send"), pair)
+        .where(F.col("left_at") < F.col("last_send"))
+        .groupBy(*pair)
+        .agg(F.max("left_at").alias("unsubscribed_at"))
+    )
+    return late.join(latest, pair).select(*pair, "unsubscribed_at", "messages", "first_send", "last_send")

@@ -26,7 +26,7 @@ FIELD_PATHS = {
     "contact_email": "$.contact.email",
 }
 
-_TIMESTAMP_COLUMNS = {"created_at", "timestamp", "data_bounced_at"}
+TIMESTAMP_COLUMNS = {"created_at", "timestamp", "data_bounced_at"}
 
 
 # A whole date and time; a bare year or time of day would also cast to some timestamp.
@@ -58,7 +58,7 @@ def event_columns(value: Column) -> list[Column]:
     cols = []
     for name in EVENT_COLUMNS[:-1]:
         text = F.try_variant_get(value, FIELD_PATHS[name], "string")
-        if name in _TIMESTAMP_COLUMNS:
+        if name in TIMESTAMP_COLUMNS:
             text = instant(text)
         cols.append(text.alias(name))
     cols.append(F.to_json(value).alias("raw_json"))

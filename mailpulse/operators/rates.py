@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailpulse.config import BOUNCE, DEFAULT, SENT
 from mailpulse.functions.addresses import mail_domain, normalized_email
 from mailpulse.operators.alerts import null_safe_join
 from mailpulse.operators.metrics import cutoff, filter_event_name, rate
+from mailpulse.operators.runs import aligned_blocks
 from mailpulse.session import reliable_checkpoint
 
 
@@ -249,3 +250,50 @@ def hourly_event_counts(events: DataFrame) -> DataFrame:
             F.count_distinct("contact_id").alias("contacts"),
         )
     )
+
+
+def daily_message_sketches(events: DataFrame, precision: int = 12) -> DataFrame:
+    """One small summary per project and UTC day: mergeable sketches of its sent and bounced messages."""
+    rows = filter_event_name(events, SENT, BOUNCE).where(F.col("email_id").isNotNull() & F.col("timestamp").isNotNull())
+
+    def sketch(name: str) -> Column:
+        return F.hll_sketch_agg(F.when(F.col("name") == name, F.col("email_id")), precision)
+
+    return rows.groupBy("project_id", F.to_date("timestamp").alias("day")).agg(
+        sketch(SENT).alias("sent"), sketch(BOUNCE).alias("bounced")
+    )
+
+
+def rates_from_sketches(summaries: DataFrame, days: int = 7) -> DataFrame:
+    """Estimated counts and rates of each project's days, over the last ``days`` days and all time.
+
+    Sketches are also merged over aligned blocks of 2, 4, 8, ... days. A window is the union
+    of a few blocks, however long it is. With 4096 registers a count is off by 1.6 % on average.
+    """
+    since = summaries.select(F.min("day")).scalar()
+    numbered = summaries.withColumn("at", F.date_diff("day", since).cast("bigint"))
+    levels = max(numbered.select(F.max("at")).first()[0] or 0, 1).bit_length() + 1
+    blocks = (
+        numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"))
+        .groupBy("project_id", "level", F.call_function("shiftright", F.col("at"), F.col("level")).alias("block"))
+        .agg(F.hll_union_agg("sent").alias("sent"), F.hll_union_agg("bounced").alias("bounced"))
+    )
+    start, end = F.greatest(F.col("at") - (days - 1), F.lit(0)), F.col("at") + 1
+    windows = F.array(
+        F.struct(F.lit("7d").alias("period"), aligned_blocks(start, end, levels).alias("blocks")),
+        F.struct(F.lit("all").alias("period"), aligned_blocks(F.lit(0), end, levels).alias("blocks")),
+    )
+    asked = numbered.select("project_id", "day", F.inline(windows)).select("project_id", "day", "period", F.inline("blocks"))
+
+    def estimate(column: str, period: str) -> Column:
+        of_period = F.when(F.col("period") == period, F.col(column))
+        return F.hll_sketch_estimate(F.hll_union_agg(of_period)).alias(f"{column}_{period}")
+
+    counts = null_safe_join(asked, blocks, ["project_id", "level", "block"]).groupBy("project_id", "day").agg(
+        *(estimate(c, p) for p in ("7d", "all") for c in ("sent", "bounced"))
+    )
+    return counts.select(
+        "project_id", "day",
+        "sent_7d", "bounced_7d", rate(F.col("bounced_7d"), F.col("sent_7d")).alias("rate_7d"),
+        "sent_all", "bounced_all", rate(F.col("bounced_all"), F.col("sent_all")).alias("rate_all"),
+    )

@@ -18,12 +18,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailpulse.config import BOUNCE, DEFAULT, SENT, MonitorConfig
-from mailpulse.operators.metrics import latest_first, recent_bounces, with_rates
-from mailpulse.operators.runs import covered_counts, indexed_runs, merge_overlaps, micros, with_run_position
+from mailpulse.operators.merge import fold_polls, merge_events
+from mailpulse.operators.metrics import filter_trailing_window, latest_first, recent_bounces, with_rates
+from mailpulse.operators.runs import aligned_blocks, covered_counts, indexed_runs, merge_overlaps, micros, with_run_position
 
 COUNT_METRICS = ["sent_7d", "bounced_7d", "sent_all", "bounced_all", "bounced_16m"]
 
@@ -129,18 +130,6 @@ def message_intervals(figures: DataFrame, config: MonitorConfig = DEFAULT) -> Da
     return messages.select("email_id", F.inline(rows)).where(F.col("metric").isNotNull()).select("metric", "email_id", "start", "end")
 
 
-def run_blocks(first: Column, until: Column, levels: int) -> Column:
-    """The fewest aligned blocks of 1, 2, 4, ... runs that make up the runs from ``first`` up to ``until``."""
-    blocks = []
-    for level in range(levels):
-        size = 1 << level
-        low, high = F.ceil(first / size).cast("bigint"), F.floor(until / size).cast("bigint")
-        for odd, block in ((low, low), (high, high - 1)):
-            here = (low < high) & (odd % 2 == 1)
-            blocks.append(F.when(here, F.struct(F.lit(level).alias("level"), block.alias("block"))))
-    return F.array_compact(F.array(*blocks))
-
-
 def recent_bounces_at_runs(stored: DataFrame, flat: DataFrame, runs: DataFrame, k: int) -> DataFrame:
     """The ``k`` latest bounces that the table holds at each run: ``run_id``, ``position`` and their figures.
 
@@ -159,7 +148,7 @@ def recent_bounces_at_runs(stored: DataFrame, flat: DataFrame, runs: DataFrame,
     placed = with_run_position(candidates, "valid_from", runs_ix, F.lit(total)).withColumnRenamed("pos", "first")
     placed = with_run_position(placed, "valid_to", runs_ix, F.lit(total))
     until = F.when(F.col("valid_to").isNull(), F.lit(total)).otherwise(F.col("pos"))
-    in_blocks = placed.select("*", F.inline(run_blocks(F.col("first"), until, levels)))
+    in_blocks = placed.select("*", F.inline(aligned_blocks(F.col("first"), until, levels)))
     best = Window.partitionBy("level", "block").orderBy(*latest_first())
     kept = in_blocks.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
     of_runs = runs_ix.select("run_id", "idx", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")).select(
@@ -193,3 +182,29 @@ def metrics_at_runs(intervals: DataFrame, runs: DataFrame, by=()) -> DataFrame:
         "run_id", "as_of", *by, *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in COUNT_METRICS]
     )
     return with_rates(filled, "run_id", "as_of", *by)
+
+
+def unalerted_bounces(stored: DataFrame, flat: DataFrame, runs: DataFrame, config: MonitorConfig = DEFAULT) -> DataFrame:
+    """Bounced messages that no run ever counted as recent, though they bounced after the first run's window began.
+
+    A message counts as recent in some intervals of the clock. It was reported if a run lies
+    in one of them, that is, if more runs lie before its end than before its start.
+    """
+    first, last = runs.agg(F.min("as_of"), F.max("as_of")).first()
+    landed = flat.where(F.col("landed_at") <= F.lit(last))
+    intervals = metric_intervals(event_versions(stored, landed), (), config).where(F.col("metric") == "bounced_16m")
+    runs_ix, total = indexed_runs(runs), F.lit(runs.count())
+    placed = with_run_position(intervals, "start", runs_ix, total).withColumnRenamed("pos", "first")
+    placed = with_run_position(placed, "end", runs_ix, total)
+    reported = placed.where(F.when(F.col("end").isNull(), total).otherwise(F.col("pos")) > F.col("first"))
+    bounces = merge_events(stored, fold_polls(landed)).where((F.col("name") == BOUNCE) & F.col("email_id").isNotNull())
+    return (
+        filter_trailing_window(bounces, first, config.span_recent)
+        .groupBy("email_id")
+        .agg(
+            F.min("project_id").alias("project_id"),
+            F.min("timestamp").alias("first_bounce"),
+            F.max("timestamp").alias("last_bounce"),
+        )
+        .join(reported.select("email_id"), "email_id", "left_anti")
+    )

@@ -128,3 +128,15 @@ def covered_counts(
     return segments.join(runs_ix.select("idx", "run_id"), "idx").select(
         "run_id", *by, *[F.col(m).cast("bigint").alias(m) for m in metrics]
     )
+
+
+def aligned_blocks(first: Column, until: Column, levels: int) -> Column:
+    """The fewest aligned blocks of 1, 2, 4, ... places that make up those from ``first`` up to ``until``, as (level, block)."""
+    blocks = []
+    for level in range(levels):
+        size = 1 << level
+        low, high = F.ceil(first / size).cast("bigint"), F.floor(until / size).cast("bigint")
+        for odd, block in ((low, low), (high, high - 1)):
+            here = (low < high) & (odd % 2 == 1)
+            blocks.append(F.when(here, F.struct(F.lit(level).alias("level"), block.alias("block"))))
+    return F.array_compact(F.array(*blocks))

@@ -14,8 +14,10 @@ from mailpulse.operators import merge as mg
 from mailpulse.operators import metrics as mt
 from mailpulse.operators import quality as qa
 from mailpulse.operators import rates as rt
+from mailpulse.operators import replay as rp
 from mailpulse.operators.flatten import flatten_events, unnest_event_batch
 from mailpulse.operators.merge import POLL_ORDER
+from mailpulse.operators.repair import repaired_events
 from mailpulse.operators.replay import replay_metrics
 from mailpulse.plans import daily
 from mailpulse.plans import monitor as mon
@@ -200,6 +202,13 @@ def poll_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.persist_event_table(spark, merged, source_paths=(t.path("mail_events"),))
 
 
+def event_table_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged event table with the columns that merging leaves stale taken from the raw events."""
+    t = Tables(spark, tables_dir)
+    repaired = repaired_events(mon.ingest_polls(t.events, t.polls))
+    return mon.persist_event_table(spark, repaired, source_paths=(t.path("mail_events"),), name="repaired_table")
+
+
 def event_table_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored event table rewritten partitioned by UTC event date, read back."""
     t = Tables(spark, tables_dir)
@@ -267,6 +276,17 @@ def alert_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.alert_transitions(alert_history(spark, tables_dir), t.runs)
 
 
+def project_alert_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changes and daily reminders among all alerts of each project."""
+    return al.after_cooldown(project_alert_history(spark, tables_dir), Tables(spark, tables_dir).runs)
+
+
+def unalerted_bounces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounced messages that no scheduled run reported as recent."""
+    t = Tables(spark, tables_dir)
+    return rp.unalerted_bounces(t.events, reliable_checkpoint(flatten_events(t.polls, "landed_at")), t.runs)
+
+
 # --- data quality -----------------------------------------------------------------
 
 
@@ -333,6 +353,13 @@ def daily_bounce_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.daily_bounce_rates(Tables(spark, tables_dir).events)
 
 
+def rates_from_daily_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated bounce rates of every project and day, from stored daily summaries alone."""
+    path = work_path(spark, "daily_summaries")
+    rt.daily_message_sketches(Tables(spark, tables_dir).events).write.parquet(path)
+    return rt.rates_from_sketches(spark.read.parquet(path))
+
+
 def rolling_7d_bounce_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven-day bounce rate at the end of each day of history."""
     return rt.rolling_7d_bounce_rate(Tables(spark, tables_dir).events)
@@ -440,3 +467,8 @@ def incremental_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sends_after_hard_bounce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses mailed again after their first permanent bounce."""
     return eng.sends_after_hard_bounce(Tables(spark, tables_dir).events)
+
+
+def sends_after_unsubscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts that a project kept mailing after they had unsubscribed from it."""
+    return eng.sends_after_unsubscribe(Tables(spark, tables_dir).events)

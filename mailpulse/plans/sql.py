@@ -651,3 +651,32 @@ SELECT m.run_id, s.recipient, s.sender, 'Email Alert: Bounce Rates Exceeded' AS
 FROM m, s WHERE m.alerted AND s.project_id IS NULL
 GROUP BY m.run_id, s.recipient, s.sender
 """
+
+UNALERTED_BOUNCES_SQL = "WITH " + RUN_TABLES_CTE + """,
+bounces AS (SELECT * FROM tbl WHERE name = 'email.bounce' AND email_id IS NOT NULL),
+reported AS (SELECT email_id FROM bounces WHERE timestamp >= as_of - INTERVAL 16 MINUTE)
+SELECT email_id, min(project_id) AS project_id, min(timestamp) AS first_bounce, max(timestamp) AS last_bounce
+FROM bounces
+WHERE run_id = (SELECT run_id FROM monitor_runs ORDER BY as_of DESC LIMIT 1)
+  AND timestamp >= (SELECT min(as_of) FROM monitor_runs) - INTERVAL 16 MINUTE
+  AND email_id NOT IN (SELECT email_id FROM reported)
+GROUP BY email_id
+"""
+
+SENDS_AFTER_UNSUBSCRIBE_SQL = """
+WITH rows AS (SELECT * FROM mail_events
+  WHERE project_id IS NOT NULL AND contact_id IS NOT NULL AND timestamp IS NOT NULL),
+states AS (SELECT project_id, contact_id, timestamp, bool_or(name = 'contact.unsubscribed') AS gone
+  FROM rows WHERE name IN ('contact.subscribed', 'contact.unsubscribed') GROUP BY ALL),
+sends AS (SELECT s.project_id, s.contact_id, s.email_id, s.timestamp, arg_max(t.gone, t.timestamp) AS gone
+  FROM (SELECT DISTINCT project_id, contact_id, email_id, timestamp FROM rows WHERE name = 'email.sent' AND email_id IS NOT NULL) s
+  JOIN states t ON t.project_id = s.project_id AND t.contact_id = s.contact_id AND t.timestamp < s.timestamp
+  GROUP BY s.project_id, s.contact_id, s.email_id, s.timestamp),
+late AS (SELECT project_id, contact_id, count(DISTINCT email_id) AS messages, min(timestamp) AS first_send,
+    max(timestamp) AS last_send FROM sends WHERE gone GROUP BY project_id, contact_id)
+SELECT l.project_id, l.contact_id, max(u.timestamp) AS unsubscribed_at, any_value(l.messages) AS messages,
+  any_value(l.first_send) AS first_send, any_value(l.last_send) AS last_send
+FROM late l JOIN states u ON u.project_id = l.project_id AND u.contact_id = l.contact_id
+  AND u.gone AND u.timestamp < l.last_send
+GROUP BY l.project_id, l.contact_id
+"""

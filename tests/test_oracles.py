@@ -57,6 +57,8 @@ CASES = [
     (jobs.project_rate_outliers, ref.PROJECT_RATE_OUTLIERS_SQL),
     (jobs.alert_transitions, ref.ALERT_TRANSITIONS_SQL),
     (jobs.sends_after_hard_bounce, ref.SENDS_AFTER_HARD_BOUNCE_SQL),
+    (jobs.sends_after_unsubscribe, ref.SENDS_AFTER_UNSUBSCRIBE_SQL),
+    (jobs.unalerted_bounces, ref.UNALERTED_BOUNCES_SQL),
     (jobs.poll_quarantine, ref.POLL_QUARANTINE_SQL),
 ]
 
