@@ -1,8 +1,10 @@
 """Licence notices in texts, found by likeness to known notices.
 
-The lines and paragraphs of a text are normalised as the matching guidelines for
-licence lists advise (case, punctuation and copyright lines do not count) and
-compared with each template by the Dice coefficient over sets of word pairs. Two
+The lines, sentences and paragraphs of a text are normalised as the matching guidelines
+for licence lists advise (case, punctuation, comment marks and copyright statements do not
+count) and compared with each template by the Dice coefficient over sets of word pairs. A
+template is a sentence or two that tell a licence from others, so a full licence text has
+one as well; of licences with much the same wording, the nearest one counts. Two
 sets of very different size cannot reach the threshold, so a candidate's size rules
 most templates out before any pair is compared. Everything is one column expression:
 no row leaves its partition.
@@ -32,7 +34,7 @@ _APACHE = (
     "compliance with the License. You may obtain a copy of the License at"
 )
 _GPL = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
     "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
     "option) any later version."
 )
@@ -56,11 +58,21 @@ TEMPLATES = [
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", _APACHE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", _GPL.format(3)),
+    ("GPL-3.0", _GPL.format("", 3)),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", _GPL.format(2)),
+    ("GPL-2.0", _GPL.format("", 2)),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", _GPL.format("Lesser ", 3)),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", _GPL.format("Lesser ", "2.1").replace("program", "library")),
+    ("AGPL-3.0", _GPL.format("Affero ", 3)),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("BSD", _BSD),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
     ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("ISC", _ISC),
     ("MPL-2.0", _MPL),
@@ -68,11 +80,20 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("all-rights-reserved", "All rights reserved."),
 ]
 
 
+#: A statement such as "Copyright (c) 2024 Some Name", up to the end of its sentence or line, or to a notice.
+_OPENINGS = "|".join(sorted({r"\s+".join(map(re.escape, text.split()[:2])) for _, text in TEMPLATES}))
+_COPYRIGHT = rf"(?i)(?:copyright|\(c\)|©)[ \t]*(?:\(c\)|©)?[ \t]*\d{{4}}[^\n]*?(?={_OPENINGS}|\.\s|\n|$)"
+#: Paragraphs end at lines without letters and digits, sentences there too.
+_PARAGRAPH = r"\n[^\p{L}\p{N}\n]*\n"
+_SENTENCE = rf"(?<=[.!?])\s+|{_PARAGRAPH}"
+
+
 def normalized_words(text: Column) -> Column:
     """Lower-case words of letters and digits, with the white space and punctuation between them gone."""
     return F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
@@ -110,6 +131,10 @@ def _templates(templates: list[tuple[str, str]]) -> Column:
     )
 
 
+def _without_copyright(text_column: str) -> Column:
+    return F.regexp_replace(F.coalesce(text_column, F.lit("")), _COPYRIGHT, "")
+
+
 def license_matches(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -119,8 +144,8 @@ def license_matches(
 ) -> DataFrame:
     """Licence notices in every document.
 
-    Each line and each paragraph (lines up to an empty one) of a text is compared with
-    the templates; its best one counts if its coefficient reaches ``min_dice``. A NULL or
+    Each line, sentence and paragraph of a text is compared with the templates; its best
+    one counts if its coefficient reaches ``min_dice``. A NULL or
     empty text has no notice. Repeated rows and ids give repeated results.
 
     Returns one row per input row: ``<id_column>``, ``licenses`` (sorted, distinct
@@ -152,14 +177,16 @@ def license_matches(
         return F.size(words) - 1 >= smallest
 
     text = F.col("__text")
-    units = F.concat(F.split(text, "\n"), F.filter(F.split(text, r"\n\s*\n"), lambda p: p.contains("\n")))
+    # A sentence that is a line of its own is there already.
+    parts = F.concat(F.split(text, _SENTENCE), F.filter(F.split(text, _PARAGRAPH), lambda p: p.contains("\n")))
+    units = F.array_union(F.split(text, "\n"), parts)
     pairs = F.filter(
         F.transform(F.filter(F.transform(units, normalized_words), fits), word_pairs),
         lambda p: F.size(p) <= largest,
     )
     found = F.filter(F.transform(pairs, compare), lambda best: best["dice"] >= min_dice)
     return (
-        docs.select(id_column, F.coalesce(text_column, F.lit("")).alias("__text"), _templates(templates).alias("__templates"))
+        docs.select(id_column, _without_copyright(text_column).alias("__text"), _templates(templates).alias("__templates"))
         .select(id_column, let(found, lambda f: F.struct(f.alias("all"), F.array_max(f).alias("best"))).alias("f"))
         .select(
             id_column,

@@ -8,7 +8,8 @@ Arrow's file systems reach (``file:``, ``hdfs:``, ``s3:``, ``gs:`` ...).
 * Filters on ``record_type``, ``record_id``, ``target_uri``, ``payload_digest`` and
   ``refers_to`` are checked against a record's headers, which are parsed first. Spark
   offers filters to Python sources when ``spark.sql.python.filterPushdown.enabled`` is on.
-* A payload is decoded only if the schema asks for the column ``payload``.
+* A payload is decoded only if the schema asks for the column ``payload``. Archives of this
+  module say in each gzip header how long the record is, so it is not even inflated.
 
 The writer gives each attempt of a task a file of its own and lists the files of the
 successful ones in ``_manifest.json``, so a lost executor leaves no record twice.
@@ -19,8 +20,10 @@ but not the payload; ``refers_to`` names the response that has it.
 
 from __future__ import annotations
 
+import io
 import json
 import posixpath
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -45,6 +48,9 @@ from pyspark.sql.types import StructType
 MANIFEST = "_manifest.json"
 PARTITION_BYTES = 64 << 20
 CHUNK = 1 << 16
+#: A gzip header with one extra field, "LN", that holds the size of the whole member.
+MEMBER = struct.Struct("<4s6sH2sHQ")
+MEMBER_HEAD = [b"\x1f\x8b\x08\x04", b"\0\0\0\0\x04\xff", 12, b"LN", 8]
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 SCHEMA = (
@@ -86,8 +92,11 @@ def record_bytes(row: dict) -> bytes:
         + "Content-Type: application/http; msgtype=response\r\n"
         + f"Content-Length: {len(block)}\r\n\r\n"
     )
-    member = zlib.compressobj(1, zlib.DEFLATED, 31)
-    return member.compress(head.encode() + block + b"\r\n\r\n") + member.flush()
+    content = head.encode() + block + b"\r\n\r\n"
+    deflate = zlib.compressobj(1, zlib.DEFLATED, -15)
+    body = deflate.compress(content) + deflate.flush()
+    size = MEMBER.size + len(body) + 8
+    return MEMBER.pack(*MEMBER_HEAD, size) + body + struct.pack("<II", zlib.crc32(content), len(content) & 0xFFFFFFFF)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -95,48 +104,86 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
 
 
-def members(stream) -> Iterator[Iterator[bytes]]:
-    """The gzip members of a file, each as the chunks of its content."""
-    rest = stream.read(CHUNK)
-    while rest:
-        member = zlib.decompressobj(31)
+def members(stream: io.BufferedReader) -> Iterator[Iterator[bytes]]:
+    """The gzip members of a file, each as the chunks of its content.
+
+    What the reader does not want of a member that tells its size is skipped unread.
+    """
+    start = 0
+    while True:
+        stream.seek(start)
+        head = stream.read(MEMBER.size)
+        if not head:
+            return
+        *fixed, size = MEMBER.unpack(head) if len(head) == MEMBER.size else (None, 0)
+        member, used = zlib.decompressobj(31), 0
 
         def chunks() -> Iterator[bytes]:
-            nonlocal rest
+            nonlocal used
+            data = head
             while not member.eof:
-                if not rest and not (rest := stream.read(CHUNK)):
+                if not data and not (data := stream.read(CHUNK)):
                     raise EOFError("an archive ends within a record")
-                out = member.decompress(rest)
-                rest = member.unused_data
+                out = member.decompress(data)
+                used += len(data) - len(member.unused_data)
+                data = b""
                 if out:
                     yield out
 
         own = chunks()
         yield own
-        for _ in own:  # what the reader did not want
-            pass
-        rest = rest or stream.read(CHUNK)
+        if fixed == MEMBER_HEAD:
+            start += size
+        else:
+            for _ in own:
+                pass
+            start += used
+
+
+def _dechunked(body: bytes) -> bytes:
+    """The content of an HTTP body that was sent in chunks."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = int(body[at:end].split(b";")[0].strip() or b"0", 16)
+        if not size:
+            break
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 2 + size + 2
+    return b"".join(parts)
 
 
 def read_records(stream, keep, payload: bool) -> Iterator[dict]:
-    """The records whose headers ``keep`` accepts; without ``payload``, its bytes are passed over."""
+    """The records whose headers ``keep`` accepts; without ``payload``, its bytes are passed over.
+
+    The payload of an HTTP message is its body, that of any other record its whole content.
+    """
     for chunks in members(stream):
         content = b""
-        while b"\r\n\r\n" not in content:
-            content += next(chunks)
-        head, _, content = content.partition(b"\r\n\r\n")
-        fields = _fields(head)
+
+        def until_blank_line() -> bytes:
+            nonlocal content
+            while b"\r\n\r\n" not in content:
+                content += next(chunks)
+            head, _, content = content.partition(b"\r\n\r\n")
+            return head
+
+        fields = _fields(until_blank_line())
         if not keep(fields):
             continue
-        while b"\r\n\r\n" not in content:
-            content += next(chunks)
-        http, _, content = content.partition(b"\r\n\r\n")
-        length = int(_fields(http).get("content-length", 0))
-        row = {column: fields.get(name) for column, name in HEADERS.items()} | {"payload_length": length}
-        if payload:
-            held = int(fields["content-length"]) - len(http) - 4
-            row["payload"] = b"".join((content, *chunks))[:held] if held else None
-        yield row
+        held, http = int(fields.get("content-length", 0)), {}
+        if held and fields.get("content-type", "").lower().startswith("application/http"):
+            head = until_blank_line()
+            http = _fields(head)
+            held -= len(head) + 4
+        chunked = http.get("transfer-encoding", "").lower() == "chunked" and held > 0
+        body = b"".join((content, *chunks))[:held] if held and (payload or chunked) else None
+        if chunked:
+            body = _dechunked(body)
+            held = len(body)
+        if fields.get("warc-type") == "revisit":
+            held = int(http.get("content-length", held))
+        row = {column: fields.get(name) for column, name in HEADERS.items()} | {"payload_length": held}
+        yield row | ({"payload": body} if payload else {})
 
 
 @dataclass
@@ -191,7 +238,7 @@ class WarcReader(DataSourceReader):
         system, _ = open_folder(self.folder)
         schema, rows, size = to_arrow_schema(self.schema), [], 0
         for path in partition.paths:
-            with system.open_input_stream(path, compression=None) as stream:
+            with io.BufferedReader(system.open_input_file(path), 4 * CHUNK) as stream:
                 for row in read_records(stream, keep, "payload" in schema.names):
                     rows.append(row)
                     size += 500 + len(row.get("payload") or b"")

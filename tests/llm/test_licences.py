@@ -29,6 +29,49 @@ def test_best_template_is_that_of_all_pairs(documents):
     assert {r.doc_id: (r.best_dice, r.best_license) for r in found} == {i: best(x) for i, x in enumerate(lines)}
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2024 Made Up Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+
+
+def commented(text, mark):
+    return "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n")) + "\nimport os\n"
+
+
+def test_notices_as_they_stand_in_files_and_pages(documents):
+    gpl = next(t for n, t in TEMPLATES if n == "GPL-3.0")
+    wrapped = gpl[:80] + "\n" + gpl[80:160] + "\n" + gpl[160:]
+    cases = [
+        (MIT_TEXT, ["MIT"]),
+        (MIT_TEXT.replace("\n", " "), ["MIT"]),
+        (commented(MIT_TEXT, "#"), ["MIT"]),
+        (commented(MIT_TEXT, " *"), ["MIT"]),
+        (commented(f"Copyright 2024 Made Up Author\n\n{wrapped}\n\nThis program is distributed in the hope.", "#"), ["GPL-3.0"]),
+        (gpl.replace("GNU General", "GNU Lesser General"), ["LGPL-3.0"]),
+        (gpl.replace("GNU General", "GNU Affero General"), ["AGPL-3.0"]),
+        ("Copyright 2024 Acme Inc. All rights reserved.", ["all-rights-reserved"]),
+        ("© 2019-2024 Made Up Press, all rights reserved", ["all-rights-reserved"]),
+        ("Some tool. Released under the MIT License. See the manual for more.", ["MIT"]),
+        ("He had the right to a license. They reserved all tables in 2024.", []),
+    ]
+    found = {r.doc_id: r.licenses for r in license_matches(documents([(i, t) for i, (t, _) in enumerate(cases)])).collect()}
+    assert found == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_odd_rows(odd_documents):
     found = license_matches(odd_documents).collect()
     assert len(found) == len(ODD) and all(r.licenses == [] and r.best_license is None for r in found)

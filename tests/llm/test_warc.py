@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import io
 
 import pytest
 
@@ -71,3 +72,43 @@ def test_appends_keep_earlier_archives(spark, tmp_path):
     warc.archive_records(pages).write.format("warc").mode("append").save(str(tmp_path / "other"))
     assert sorted(r.page_id for r in warc.archived_pages(spark, str(folder)).collect()) == [0, 1, 2]
     assert sorted(r.page_id for r in warc.archived_pages(spark, str(tmp_path / "other")).collect()) == [0, 2]
+
+
+def test_archives_of_other_programs(spark, tmp_path):
+    """Made-up records of several kinds, in plain gzip members."""
+    http = "application/http; msgtype=response"
+    records = [
+        ("warcinfo", "application/warc-fields", b"software: made up\r\n\r\nmore", b"software: made up\r\n\r\nmore"),
+        ("resource", "text/plain", b"a text\r\n\r\nof two parts", b"a text\r\n\r\nof two parts"),
+        ("metadata", "application/json", b"{}", b"{}"),
+        ("response", http, b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\nwithout size", b"without size"),
+        ("response", http, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\nWiki\r\n5;x=1\r\npedia\r\n0\r\n\r\n", b"Wikipedia"),
+        ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: made.example\r\n\r\n", None),
+        ("resource", "text/plain", b"", None),
+    ]
+    (tmp_path / "other").mkdir()
+    with open(tmp_path / "other" / "theirs.warc.gz", "wb") as f:
+        for i, (kind, content_type, block, _) in enumerate(records):
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{i}>\r\nContent-Type: {content_type}\r\nContent-Length: {len(block)}"
+            f.write(gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"))
+    warc.register(spark)
+    rows = spark.read.format("warc").load(str(tmp_path / "other"))
+    found = sorted((r.record_id, r.record_type, r.payload and bytes(r.payload), r.payload_length) for r in rows.collect())
+    assert found == [(f"<{i}>", kind, payload, len(payload or b"")) for i, (kind, _, _, payload) in enumerate(records)]
+    lengths = sorted((r.record_id, r.payload_length) for r in rows.drop("payload").collect())
+    assert lengths == [(r[0], r[3]) for r in found]
+
+
+def test_payloads_are_skipped_unread(archive, tmp_path):
+    for path in (tmp_path / "archive").glob("*.warc.gz"):
+        with open(path, "rb") as f:
+            whole = [*warc.read_records(f, lambda fields: True, True)]
+        damaged = bytearray(path.read_bytes())
+        at = 0
+        while at < len(damaged):
+            size = warc.MEMBER.unpack_from(damaged, at)[-1]
+            if size > 2 * warc.CHUNK:
+                damaged[at + warc.CHUNK + 1_000 : at + size - 8] = b"?" * (size - warc.CHUNK - 1_008)
+            at += size
+        read = [*warc.read_records(io.BufferedReader(io.BytesIO(bytes(damaged))), lambda fields: True, False)]
+        assert read == [{k: v for k, v in row.items() if k != "payload"} for row in whole]
