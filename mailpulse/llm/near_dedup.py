@@ -204,6 +204,11 @@ def _with_suffix(rows: DataFrame, *same: str) -> DataFrame:
     return rows.select(*(F.col(c) if c in same else F.col(c).alias(f"{c}_2") for c in rows.columns))
 
 
+def _size_band(n: Column | str) -> Column:
+    """Texts of one band differ in size by 5 % at most."""
+    return F.floor(F.log(1.05, n) + 1e-9).cast("int")
+
+
 def pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
     """All pairs ``a, b`` of different ``root`` that can be similar; ``texts`` has ``key, text, root``.
 
@@ -212,16 +217,39 @@ def pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
     own, which come first, so a text with too many edits meets no other. A pair comes up once
     for its first common shingle; later ones mostly follow another common one and are passed
     over.
+
+    A shingle may be in very many texts, so the join itself forms few other pairs. What is
+    left after a shingle bounds the size of a partner (``largest``), and only the smaller text
+    of a pair looks for bands of sizes, up to its bound: pages of one template with too much
+    text of their own look for none. Of the root that most texts of a shingle have, none
+    are paired with each other.
     """
     rare = reliable_checkpoint(_rare_shingles(texts, _counted(texts), least))
-    several_roots = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rare = rare.join(several_roots.select("shingle"), "shingle")
-    needed = least / (1 + least) * (F.col("n") + F.col("n_2")) - 1e-9
+    usual = (
+        rare.groupBy("shingle", "root")
+        .agg(F.count("*").alias("texts"))
+        .groupBy("shingle")
+        .agg(F.max_by("root", F.struct("texts", "root")).alias("usual"), F.count("*").alias("roots"))
+        .where("roots > 1")
+    )
+    largest = F.floor(F.col("left") * ((1 + least) / least) - F.col("n") + 1e-6)
+    rare = (
+        rare.join(usual.select("shingle", "usual"), "shingle")
+        .select("key", "root", "n", "shingle", "previous", largest.alias("largest"), (F.col("root") == F.col("usual")).alias("usual"))
+        .where(F.col("largest") >= least * F.col("n") - 1e-6)
+    )
+    # Side 0 joins smaller texts of other roots with all texts, side 1 those of the usual root with the others.
+    top = F.least(F.col("largest"), F.floor(F.col("n") / least + 1e-6))
+    smaller = rare.where("largest >= n").select(
+        "*", F.col("usual").cast("int").alias("side"), F.explode(F.sequence(_size_band("n"), _size_band(top))).alias("band")
+    )
+    sides = F.when(F.col("usual"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
+    larger = rare.select("*", F.explode(sides).alias("side"), _size_band("n").alias("band"))
     return (
-        rare.join(_with_suffix(rare, "shingle"), "shingle")
-        .where("key < key_2 and root != root_2 and coalesce(previous != previous_2, true)")
-        .where(F.least("left", "left_2") >= needed)
-        .select(F.col("key").alias("a"), F.col("key_2").alias("b"))
+        smaller.join(_with_suffix(larger, "shingle", "side", "band"), ["shingle", "side", "band"])
+        .where("(n < n_2 or (n = n_2 and key < key_2)) and n_2 <= largest and n <= largest_2")
+        .where("root != root_2 and coalesce(previous != previous_2, true)")
+        .select(F.least("key", "key_2").alias("a"), F.greatest("key", "key_2").alias("b"))
     )
 
 

@@ -83,6 +83,19 @@ def test_a_large_group_of_near_copies(documents):
     assert kept.columns == documents(rows).columns
 
 
+def test_pages_of_one_template(documents):
+    """More pages than a sketch may pair share a template; those with little text of their own are alike."""
+    rng, rows = random.Random(8), []
+    template = [f"t{i}" for i in range(70)]
+    for i in range(130):
+        page = [*template]
+        for k in range(1 + i % 5):
+            page[6 + 12 * k : 6 + 12 * k] = [f"own{i}x{k}"] * rng.randrange(1, 3)
+        rows.append((i, " ".join(page[: rng.choice([70, 75, 90])])))
+    found = near_duplicates(documents(rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == expected_classes(rows)
+
+
 def test_odd_rows(odd_documents):
     found = near_duplicates(odd_documents).collect()
     assert len(found) == len(ODD)
