@@ -35,6 +35,7 @@ ALERT_COOLDOWN = timedelta(hours=24)
 # Report and message texts.
 REPORT_HEADING = "ACHTUNG: {label} Bounce-Rate Warnung/Critical"
 SUBJECT = "{label} Alert: Bounce Rates Exceeded"
+DIGEST_SUBJECT = "{label} Alerts of"
 DEFAULT_LABEL = "Email"
 
 
@@ -59,5 +60,9 @@ class MonitorConfig:
     def subject(self) -> str:
         return SUBJECT.format(label=self.label)
 
+    @property
+    def digest_subject(self) -> str:
+        return DIGEST_SUBJECT.format(label=self.label)
+
 
 DEFAULT = MonitorConfig()

@@ -80,6 +80,18 @@ def alert_messages(metrics: DataFrame, keys=(), config: MonitorConfig = DEFAULT)
     return metrics.select(*keys, F.inline(rules)).where(F.col("severity").isNotNull())
 
 
+def rule_states(metrics: DataFrame, keys=(), config: MonitorConfig = DEFAULT) -> DataFrame:
+    """One row per rule, fired or not: ``*keys, rule, severity`` (NULL if it did not fire) and the ``value`` it judges."""
+    values = {"7d": F.col("rate_7d"), "all": F.col("rate_all"), "recent": F.col("bounced_16m").cast("double")}
+    rules = F.array(
+        *(
+            F.struct(F.lit(rule).alias("rule"), sev.alias("severity"), values[rule].alias("value"))
+            for _, rule, sev, _ in _rules(config)
+        )
+    )
+    return metrics.select(*keys, F.inline(rules))
+
+
 def alert_lines(config: MonitorConfig = DEFAULT) -> Column:
     """The messages of the fired rules of a metrics row, in rule order, as an array."""
     fired = F.array(*[F.when(sev.isNotNull(), msg) for _, _, sev, msg in _rules(config)])

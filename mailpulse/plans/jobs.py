@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse.config import DEFAULT
 from mailpulse.operators import alerts as al
+from mailpulse.operators import digest as dg
 from mailpulse.operators import engagement as eng
 from mailpulse.operators import merge as mg
 from mailpulse.operators import metrics as mt
@@ -16,7 +18,9 @@ from mailpulse.operators import quality as qa
 from mailpulse.operators import rates as rt
 from mailpulse.operators import replay as rp
 from mailpulse.operators.flatten import flatten_events, unnest_event_batch
+from mailpulse.operators.hindsight import alert_hindsight as hindsight
 from mailpulse.operators.merge import POLL_ORDER
+from mailpulse.operators.pseudonyms import pseudonymised
 from mailpulse.operators.repair import repaired_events
 from mailpulse.operators.replay import replay_metrics
 from mailpulse.plans import daily
@@ -29,6 +33,9 @@ from mailpulse.sources.writers import read_event_table, write_event_table, write
 
 PROJECT = ("project_id",)
 
+#: Session setting with the secret behind pseudonyms; without it each copy gets one of its own.
+PSEUDONYM_SECRET = "mailpulse.pseudonyms.secret"
+
 
 # --- metrics of the stored table -------------------------------------------------
 
@@ -217,6 +224,14 @@ def event_table_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_event_table(spark, path, with_date=True).select(*EVENT_COLUMNS, "event_date")
 
 
+def event_table_pseudonymised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of the stored table for outside analysts, with stable pseudonyms for recipients."""
+    t = Tables(spark, tables_dir)
+    secret = spark.conf.get(PSEUDONYM_SECRET, None) or secrets.token_hex(32)
+    copy = pseudonymised(t.events, secret)
+    return mon.persist_event_table(spark, copy, source_paths=(t.path("mail_events"),), name="pseudonymised_table")
+
+
 # --- monitor cycles ---------------------------------------------------------------
 
 
@@ -281,6 +296,26 @@ def project_alert_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.after_cooldown(project_alert_history(spark, tables_dir), Tables(spark, tables_dir).runs)
 
 
+def daily_alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recipient's alerts of each day, summed up and written as one message a day."""
+    t = Tables(spark, tables_dir)
+    path = work_path(spark, "digests")
+    history = alert_history(spark, tables_dir), project_alert_history(spark, tables_dir)
+    dg.daily_alerts(*history, t.runs, t.subscriptions).write.parquet(f"{path}/alerts")
+    alerts = spark.read.parquet(f"{path}/alerts")
+    write_outbox(dg.digest_messages(alerts), f"{path}/outbox")
+    return alerts.select(
+        "day", "recipient", "project_id", "rule", "severity", "runs", "first_as_of", "last_as_of", "message"
+    )
+
+
+def alert_hindsight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missed, false and differing alerts of every run, judged by all events that arrived later."""
+    t = Tables(spark, tables_dir)
+    flat = flatten_events(t.polls, "landed_at").select(*POLL_ORDER, "id", "project_id", "timestamp", "name", "email_id")
+    return hindsight(t.events, reliable_checkpoint(flat), t.runs)
+
+
 def unalerted_bounces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounced messages that no scheduled run reported as recent."""
     t = Tables(spark, tables_dir)

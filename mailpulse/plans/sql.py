@@ -232,8 +232,8 @@ WHERE timestamp IS NOT NULL AND name IN ('email.sent', 'email.bounce') AND email
 GROUP BY 1
 """
 
-# The daily table after merging every landed poll (brute force over the merged table).
-MERGED_DAILY_RATES_SQL = "WITH " + FLAT_POLLS_CTE + """,
+# The event table after merging every landed poll.
+MERGED_TABLE_CTE = FLAT_POLLS_CTE + """,
 ranked AS (SELECT *,
     row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, poll_id DESC, pos DESC) AS rl,
     row_number() OVER (PARTITION BY id ORDER BY landed_at, poll_id, pos) AS rf
@@ -249,6 +249,9 @@ merged AS (
   WHERE f.id NOT IN (SELECT id FROM mail_events WHERE id IS NOT NULL)
   UNION ALL
   SELECT timestamp, name, email_id FROM flat WHERE id IS NULL)
+"""
+
+MERGED_DAILY_RATES_SQL = "WITH " + MERGED_TABLE_CTE + """
 SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day,
   count(DISTINCT email_id) FILTER (WHERE name = 'email.sent') AS sent,
   count(DISTINCT email_id) FILTER (WHERE name = 'email.bounce') AS bounced,
@@ -680,3 +683,39 @@ FROM late l JOIN states u ON u.project_id = l.project_id AND u.contact_id = l.co
   AND u.gone AND u.timestamp < l.last_send
 GROUP BY l.project_id, l.contact_id
 """
+
+# The rules over the merged table as each run would have seen it, had all events come in time.
+_FINAL_METRICS_SQL = f"""
+WITH {MERGED_TABLE_CTE},
+t AS (SELECT r.run_id, r.as_of, m.* FROM monitor_runs r LEFT JOIN merged m ON coalesce(m.timestamp <= r.as_of, true)),
+c AS (SELECT run_id, {_RUN_COUNTS} FROM t GROUP BY run_id)
+SELECT run_id, {_RATES} FROM c
+"""
+
+ALERT_HINDSIGHT_SQL = f"""
+WITH a AS ({MONITOR_RUNS_REPLAY_SQL}), b AS ({_FINAL_METRICS_SQL}),
+reported AS ({ALERT_HISTORY_SQL}), final AS ({_alert_rows(_FINAL_METRICS_SQL, "run_id")}),
+rules AS (SELECT a.run_id, a.as_of, unnest(['7d', 'all', 'recent']) AS rule,
+            unnest([a.rate_7d, a.rate_all, a.bounced_16m::DOUBLE]) AS reported_value,
+            unnest([b.rate_7d, b.rate_all, b.bounced_16m::DOUBLE]) AS final_value
+          FROM a JOIN b USING (run_id))
+SELECT run_id, as_of, rule, r.severity AS reported_severity, f.severity AS final_severity, reported_value, final_value
+FROM rules LEFT JOIN reported r USING (run_id, rule) LEFT JOIN final f USING (run_id, rule)
+WHERE r.severity IS DISTINCT FROM f.severity
+"""
+
+DAILY_ALERT_DIGEST_SQL = f"""
+WITH alerts AS (
+  SELECT run_id, NULL AS project_id, rule, severity, message FROM ({ALERT_HISTORY_SQL})
+  UNION ALL
+  SELECT run_id, project_id, rule, severity, message FROM ({PROJECT_ALERT_HISTORY_SQL}) WHERE project_id IS NOT NULL),
+people AS (SELECT DISTINCT project_id, lower(recipient) AS recipient FROM ({RECIPIENT_LISTS_SQL})),
+sent AS (SELECT CAST(timezone('UTC', r.as_of) AS DATE) AS day, r.as_of, p.recipient, a.*
+         FROM alerts a JOIN monitor_runs r USING (run_id) JOIN people p ON p.project_id IS NOT DISTINCT FROM a.project_id)
+SELECT day, recipient, project_id, rule,
+  CASE WHEN bool_or(severity = 'CRITICAL') THEN 'CRITICAL' WHEN bool_or(severity = 'WARNING') THEN 'WARNING' ELSE 'INFO' END
+    AS severity,
+  count(*) AS runs, min(as_of) AS first_as_of, max(as_of) AS last_as_of,
+  last(message ORDER BY as_of, run_id) AS message
+FROM sent GROUP BY day, recipient, project_id, rule
+"""

@@ -59,6 +59,8 @@ CASES = [
     (jobs.sends_after_hard_bounce, ref.SENDS_AFTER_HARD_BOUNCE_SQL),
     (jobs.sends_after_unsubscribe, ref.SENDS_AFTER_UNSUBSCRIBE_SQL),
     (jobs.unalerted_bounces, ref.UNALERTED_BOUNCES_SQL),
+    (jobs.alert_hindsight, ref.ALERT_HINDSIGHT_SQL),
+    (jobs.daily_alert_digest, ref.DAILY_ALERT_DIGEST_SQL),
     (jobs.poll_quarantine, ref.POLL_QUARANTINE_SQL),
 ]
 
