@@ -23,6 +23,7 @@ from mailpulse.operators.merge import POLL_ORDER
 from mailpulse.operators.pseudonyms import pseudonymised
 from mailpulse.operators.repair import repaired_events
 from mailpulse.operators.replay import replay_metrics
+from mailpulse.operators.risk import bounce_risks
 from mailpulse.plans import daily
 from mailpulse.plans import monitor as mon
 from mailpulse.schema import EVENT_COLUMNS
@@ -507,3 +508,10 @@ def sends_after_hard_bounce(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sends_after_unsubscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contacts that a project kept mailing after they had unsubscribed from it."""
     return eng.sends_after_unsubscribe(Tables(spark, tables_dir).events)
+
+
+def bounce_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk to bounce of each message of the last seven days, learned from those before."""
+    t = Tables(spark, tables_dir)
+    latest = t.runs.select(F.max("as_of") - F.lit(DEFAULT.span_7d)).first()[0]
+    return bounce_risks(t.events, latest)
