@@ -4,7 +4,9 @@ A poll can rename an event or move it to another message, so the figures of a me
 follow from all events that are its own now. A micro-batch works them out anew for the
 messages that its events name or named, and for no others. It finds their stored events
 in two copies of the stored table, made once: one laid out in buckets of event ids, one in
-buckets of messages. Only the buckets in question are read.
+buckets of messages. Only the buckets in question are read. The copies have no more than
+figures and lists of bounces need: other columns read as NULL, and ``raw_json``, most of
+an event, is there for bounces only, which it puts in order.
 
 Each micro-batch appends the figures of its messages; the newest ones of a message hold.
 The bounces among the events are kept in the same way, for the list of latest bounces.
@@ -31,6 +33,11 @@ from mailpulse.streaming.polled import append_polls, polled_events
 BUCKET_ROWS = 100_000
 MOST_BUCKETS = 4096
 
+#: What the copy by message has: the figures of an event, and its id to find the rest.
+FIGURE_COLUMNS = ["id", "name", "project_id", "email_id", "timestamp"]
+#: What lists of bounces show besides. Polls can make any event a bounce.
+BOUNCE_COLUMNS = ["data_subject", "data_bounced_at", "contact_email"]
+
 EVENT_TYPES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
 FIGURES = (
     "email_id string, version bigint, "
@@ -79,9 +86,11 @@ class MessageFigures:
         if not read_or_empty(self.spark, f"{self.out}/figures", FIGURES).isEmpty():
             return
         messages = self.base.where(F.col("name").isin(SENT, BOUNCE) & F.col("email_id").isNotNull())
-        for rows, key, name in ((self.base.where(F.col("id").isNotNull()), "id", "by_id"), (messages, "email_id", "by_message")):
+        raw_json = F.when(F.col("name") == BOUNCE, F.col("raw_json")).alias("raw_json")
+        events = self.base.where(F.col("id").isNotNull()).select(*FIGURE_COLUMNS, *BOUNCE_COLUMNS, raw_json)
+        for rows, key, name in ((events, "id", "by_id"), (messages.select(*FIGURE_COLUMNS), "email_id", "by_message")):
             (
-                rows.select(*EVENT_COLUMNS, self._bucket(key).alias("bucket"))
+                rows.withColumn("bucket", self._bucket(key))
                 .hint("rebalance", "bucket")
                 .write.mode("overwrite")
                 .partitionBy("bucket")

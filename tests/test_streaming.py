@@ -140,6 +140,14 @@ def test_message_figures_are_current_after_each_micro_batch(spark, tmp_path, mon
         assert rows_of(recent_bounces(latest, 5)) == rows_of(recent_bounces(table, 5))
 
 
+def test_copies_of_the_stored_table_hold_the_texts_of_bounces_only(spark, tmp_path):
+    figures.MessageFigures(spark, events_df(spark, stored_events()), str(tmp_path)).prepare()
+    copy = spark.read.parquet(f"{tmp_path}/by_id")
+    assert copy.where((F.col("name") == "email.bounce") != F.col("raw_json").isNotNull()).count() == 0
+    assert copy.where("raw_json is not null").count() > 0
+    assert "raw_json" not in spark.read.parquet(f"{tmp_path}/by_message").columns
+
+
 def test_windows_go_when_their_bounces_do(spark, tmp_path):
     event = {"id": "a", "name": "email.bounce", "emailId": "m", "createdAt": "2024-03-29T01:00:00Z"}
     for batch, name in enumerate(["email.bounce", "email.delivery"]):
