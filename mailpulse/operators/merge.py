@@ -9,12 +9,14 @@ left join can broadcast a small batch, and the anti join reads only the table's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailpulse.schema import EVENT_COLUMNS, KEPT_COLUMNS, UPDATED_COLUMNS
 
 POLL_ORDER = ("landed_at", "poll_id", "position")
+#: Rows of one date that go to the same task, about.
+PART_ROWS = 100_000
 
 
 def fold_polls(flat: DataFrame, order: tuple[str, ...] = POLL_ORDER) -> DataFrame:
@@ -86,6 +88,43 @@ def merge_events(target: DataFrame, batch: DataFrame) -> DataFrame:
     return merge_update_matched(target, batch).unionByName(merge_insert_new(target, batch))
 
 
+def merge_within_dates(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """:func:`merge_events` with its rows dealt out by ``event_date``, which is added, for writing.
+
+    An update leaves a row's timestamp as it is. Once each update knows the dates of its stored
+    rows, whole rows move only once, to the task of their date. Large dates get several tasks.
+    """
+    date = F.to_date("timestamp")
+    named = F.col("id").isNotNull()
+    known = target.where(named).select("id", date.alias("known_date")).distinct().withColumn("is_update", F.lit(True))
+    is_update = F.coalesce("is_update", F.lit(False))
+    met = batch.where(named).join(known, "id", "left").select(
+        *EVENT_COLUMNS, F.when(is_update, F.col("known_date")).otherwise(date).alias("event_date"), is_update.alias("is_update")
+    )
+    others = target.select(*EVENT_COLUMNS).unionByName(batch.where(~named).select(*EVENT_COLUMNS))
+    rows = met.unionByName(others.select("*", date.alias("event_date"), F.lit(False).alias("is_update")))
+
+    large = (
+        target.select("timestamp").unionByName(batch.select("timestamp"))
+        .groupBy(date.alias("large_date"))
+        .agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
+        .where("parts > 1")
+    )
+    # Rows without an id match nothing, so they need not meet.
+    key = F.when(named, F.xxhash64("id")).otherwise(F.xxhash64(*EVENT_COLUMNS))
+    dealt = (
+        rows.join(F.broadcast(large), F.col("event_date").eqNullSafe(F.col("large_date")), "left")
+        .withColumn("part", F.pmod(key, F.coalesce("parts", F.lit(1))))
+        .drop("large_date", "parts")
+        .repartition("event_date", "part")
+    )
+    same_id = Window.partitionBy("event_date", "part", key, "id")
+    update = F.first(F.when(F.col("is_update"), F.struct(*UPDATED_COLUMNS)), ignorenulls=True).over(same_id)
+    new = {c: F.when(F.col("update").isNotNull(), F.col(f"update.{c}")).otherwise(F.col(c)) for c in UPDATED_COLUMNS}
+    merged = dealt.withColumn("update", update).where(~F.col("is_update"))
+    return merged.select(*(new.get(c, F.col(c)).alias(c) for c in EVENT_COLUMNS), "event_date")
+
+
 def merge_poll_strict(target: DataFrame, flat: DataFrame) -> DataFrame:
     """Merge one poll's events without folding them first.
 

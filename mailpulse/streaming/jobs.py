@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailpulse.session import work_path
 from mailpulse.sources.tables import Tables
-from mailpulse.sources.writers import read_event_table, write_event_table
+from mailpulse.sources.writers import read_event_table
 from mailpulse.streaming import dedup, figures, ingest, monitor, polled, windows
 
 #: Poll files of a micro-batch.
@@ -33,7 +33,7 @@ def _ingested(spark: SparkSession, tables_dir: str) -> tuple[Tables, str]:
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event table after streaming all landed polls into it, written as the base of the next stream."""
     t, out = _ingested(spark, tables_dir)
-    write_event_table(polled.current_table(spark, t.events, out), f"{out}/table")
+    polled.write_current_table(spark, t.events, out, f"{out}/table")
     return read_event_table(spark, f"{out}/table")
 
 

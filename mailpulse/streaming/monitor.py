@@ -36,10 +36,9 @@ from mailpulse.operators.replay import (
     recent_bounces_at_runs,
 )
 from mailpulse.sources.tables import read_or_empty
-from mailpulse.sources.writers import write_event_table
 from mailpulse.streaming.figures import MessageFigures, message_figures
 from mailpulse.streaming.ingest import start_stream
-from mailpulse.streaming.polled import append_polls, current_table, polled_events, polled_files
+from mailpulse.streaming.polled import append_polls, current_table, polled_events, polled_files, write_current_table
 
 #: The outbox and the reports as read back; run_id is the folder of each run's messages.
 OUTBOX_SCHEMA = "recipient string, subject string, body string, sender string, run_id bigint"
@@ -139,7 +138,7 @@ def finish_runs(
     Call it when all polls that these runs should see have been streamed.
     """
     following = polled_files(spark, out).select(F.max("batch")).first()[0] + 1
-    write_event_table(current_table(spark, base, out), f"{out}/tables/batch={following - 1}", mode="overwrite")
+    write_current_table(spark, base, out, f"{out}/tables/batch={following - 1}")
     label = f"open-{following:012d}"
     still_open = open_runs(runs, out, label)
     if still_open.isEmpty():

@@ -5,7 +5,7 @@ and the polls themselves into folders of its own, which a replay writes again. T
 current event table is the stored one merged with all of them. Neither the grouping of
 polls into micro-batches nor the order in which they come changes it. When the events
 since the stored table have become many, write the current table anew with
-``write_event_table`` and start a stream on top of it.
+``write_current_table`` and start a stream on top of it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailpulse.operators.flatten import flatten_events
-from mailpulse.operators.merge import POLL_ORDER, fold_polls, merge_events
+from mailpulse.operators.merge import POLL_ORDER, fold_polls, merge_events, merge_within_dates
 from mailpulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 POLLED_SCHEMA = (
@@ -45,6 +45,12 @@ def current_table(spark: SparkSession, base: DataFrame, out: str) -> DataFrame:
     return merge_events(base, fold_polls(polled_events(spark, out)))
 
 
+def write_current_table(spark: SparkSession, base: DataFrame, out: str, path: str) -> None:
+    """Write the event table after the newest micro-batch, partitioned by UTC event date."""
+    merged = merge_within_dates(base, fold_polls(polled_events(spark, out)))
+    merged.write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+
 def merge_log(spark: SparkSession, base: DataFrame, out: str) -> DataFrame:
     """What each poll did to the table: events, rows inserted and matched, and the rows there are then.
 

@@ -5,9 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from helpers import events_df, polls_df, rows_of, ts
 from mailpulse.operators.flatten import flatten_events
+from mailpulse.operators import merge
 from mailpulse.operators.merge import fold_polls, merge_events, merge_insert_new, merge_poll_strict, merge_update_matched
 from mailpulse.schema import EVENT_COLUMNS
 
@@ -43,6 +45,28 @@ def test_insert_new_keeps_null_ids(spark):
     assert ids == ["", "e9"]
 
 
+def test_merge_within_dates_moves_whole_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(merge, "PART_ROWS", 3)
+    # Made-up rows: an id on two dates, without a timestamp or often on one date; updates name other dates.
+    days = [ts("2024-03-01T00:00:00"), ts("2024-03-02T23:00:00"), None]
+    target = events_df(spark, [
+        *STORED, *(dict(id="e3", name="email.open", timestamp=t, contact_email="kept") for t in days),
+        *(dict(id=f"h{i % 9}", name="email.sent", timestamp=days[1]) for i in range(20)),
+    ])
+    batch = events_df(spark, [
+        *(dict(id=i, name="email.bounce", timestamp=ts("2024-03-09T00:00:00"), contact_email="new") for i in ("e1", "e3", "h4", "n1")),
+        dict(id="h5", name=None), dict(id="n2", name="email.sent"), *[dict(id=None, name="email.bounce")] * 2,
+    ])
+    merged = merge.merge_within_dates(target, batch)
+    assert rows_of(merged.drop("event_date")) == rows_of(merge_events(target, batch))
+    assert merged.where("event_date is distinct from to_date(timestamp)").count() == 0
+    monkeypatch.setattr(merge, "PART_ROWS", 100)
+    rows = [r.id for r in spark.range(30).select(F.format_string("i%d", "id").alias("id")).collect()]
+    stored = events_df(spark, [dict(id=i, timestamp=days[0]) for i in rows]).repartition(4)
+    places = merge.merge_within_dates(stored, batch).where("event_date = '2024-03-01'").select(F.spark_partition_id())
+    assert places.distinct().count() == 1
+
+
 def test_fold_keeps_first_kept_and_last_mutable(spark):
     polls = polls_df(spark, [
         poll(1, "2024-03-30T00:00:00", [{"id": "n1", "name": "email.sent", "projectId": "pA", "emailId": "m5",
