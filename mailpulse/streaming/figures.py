@@ -93,6 +93,7 @@ class MessageFigures:
                 rows.withColumn("bucket", self._bucket(key))
                 .hint("rebalance", "bucket")
                 .write.mode("overwrite")
+                .option("compression", "zstd")
                 .partitionBy("bucket")
                 .parquet(f"{self.out}/{name}")
             )

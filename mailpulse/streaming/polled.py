@@ -48,7 +48,7 @@ def current_table(spark: SparkSession, base: DataFrame, out: str) -> DataFrame:
 def write_current_table(spark: SparkSession, base: DataFrame, out: str, path: str) -> None:
     """Write the event table after the newest micro-batch, partitioned by UTC event date."""
     merged = merge_within_dates(base, fold_polls(polled_events(spark, out)))
-    merged.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    merged.write.mode("overwrite").option("compression", "zstd").partitionBy("event_date").parquet(path)
 
 
 def merge_log(spark: SparkSession, base: DataFrame, out: str) -> DataFrame:
