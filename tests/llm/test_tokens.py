@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from mailpulse.llm.byte_pairs import encoder, round_trips
+from mailpulse.llm.byte_pairs import BytePairEncoder, encoder, round_trips
 from mailpulse.llm.token_counts import counter, token_counts
 
 TEXTS = st.text(st.one_of(st.sampled_from("ab c's .,\n\t 1é漢😀▁"), st.characters(exclude_categories=["Cs"])), max_size=60)
@@ -40,6 +40,14 @@ def test_byte_pairs_of_any_text(vocabulary):
     check()
 
 
+def test_words_of_a_large_corpus_are_merged_once(vocabulary, monkeypatch):
+    own = BytePairEncoder(vocabulary("byte_bpe_50k.json"))
+    texts = [" ".join(f"w{i}" for i in range(at, at + 40_000)) for at in range(0, 400_000, 40_000)]
+    first = [own.encode_batch([t])[0].tolist() for t in texts]
+    monkeypatch.setattr(own, "merge_words", None)
+    assert [own.encode_batch([t])[0].tolist() for t in texts] == first
+
+
 def test_token_counts_of_odd_rows(odd_documents, vocabulary):
     path = vocabulary("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
